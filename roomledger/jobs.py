@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomledger.plans import billing, checks
+from roomledger.plans import billing, catalog, checks, reports
 from roomledger.session import new_run_dir
 from roomledger.sources.tables import Tables
 
@@ -126,3 +126,108 @@ def duplicate_passports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guest_violation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.guest_violation_report(_tables(spark, data_dir))
+
+
+# --- catalog changes ------------------------------------------------------------------
+
+def used_service_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.used_service_ids(_tables(spark, data_dir))
+
+
+def unused_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.unused_services(_tables(spark, data_dir))
+
+
+def purge_unused_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purge unused services in report mode; returns the services that remain.
+
+    Remaining, deleted and blocked services are written to a new run folder.
+    """
+    out = new_run_dir(spark, "purge_unused_services")
+    return catalog.purge_unused_services(_tables(spark, data_dir), out_dir=out)["remaining"]
+
+
+def bookings_per_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.bookings_per_room_type(_tables(spark, data_dir))
+
+
+def most_booked_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.most_booked_room_type(_tables(spark, data_dir))
+
+
+def reprice_most_booked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raise the most booked room type's rate by 15% and write the new room types."""
+    out = new_run_dir(spark, "reprice_most_booked") + "/room_types"
+    return catalog.reprice_most_booked(_tables(spark, data_dir), out_path=out)
+
+
+def reprice_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.reprice_rounds(_tables(spark, data_dir), k=3)
+
+
+def reprice_then_bill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.reprice_then_bill(_tables(spark, data_dir))
+
+
+def price_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the update batch as one statement; write services, history and rejects together."""
+    out = new_run_dir(spark, "price_change_audit")
+    parts = catalog.price_change_audit(_tables(spark, data_dir))
+    return catalog.write_change_set(parts, out, spark)["history"]
+
+
+def audited_service_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the latest update per service; write services, history and rejects together."""
+    out = new_run_dir(spark, "audited_service_update")
+    parts = catalog.audited_service_update(_tables(spark, data_dir))
+    return catalog.write_change_set(parts, out, spark)["services"]
+
+
+# --- lookups and reports --------------------------------------------------------------
+
+def find_guests_by_first_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.find_guests_by_first_name(_tables(spark, data_dir))
+
+
+def rooms_of_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.rooms_of_types(_tables(spark, data_dir))
+
+
+def resolve_agent_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.resolve_agent_employees(_tables(spark, data_dir))
+
+
+def bookings_per_employee(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.bookings_per_employee(_tables(spark, data_dir))
+
+
+def booking_status_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.booking_status_by_channel(_tables(spark, data_dir))
+
+
+def booking_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.booking_lead_times(_tables(spark, data_dir))
+
+
+def service_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.service_revenue_by_category(_tables(spark, data_dir))
+
+
+def price_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.price_history_summary(_tables(spark, data_dir))
+
+
+def price_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.price_drift_check(_tables(spark, data_dir))
+
+
+def approx_distinct_guests_per_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_distinct_guests_per_room_type(_tables(spark, data_dir))
+
+
+def approx_bill_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_bill_quantiles(_tables(spark, data_dir))
+
+
+def approx_top_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_top_services(_tables(spark, data_dir))

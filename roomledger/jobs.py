@@ -8,9 +8,13 @@ back from storage, so the result is computed exactly once.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from roomledger.plans import billing, catalog, checks, reports
+from roomledger.plans import accounts, billing, catalog, checks, keys, loads, reports
+from roomledger.sources import snapshot
+from roomledger.sources.schemas import HOTEL_TABLES
 from roomledger.session import new_run_dir
 from roomledger.sources.tables import Tables
 
@@ -231,3 +235,114 @@ def approx_bill_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_services(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_top_services(_tables(spark, data_dir))
+
+
+# --- loading --------------------------------------------------------------------------
+
+def load_guests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the guest register; accepted guests and the quarantine are written together."""
+    out = new_run_dir(spark, "load_guests")
+    return loads.load_guests(_tables(spark, data_dir), out)[0]
+
+
+def load_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "load_employees")
+    return loads.load_employees(_tables(spark, data_dir), out)[0]
+
+
+def load_room_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "load_room_catalog")
+    return loads.load_room_catalog(_tables(spark, data_dir), out)["room_catalog"]
+
+
+def load_service_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "load_service_catalog")
+    return loads.load_service_catalog(_tables(spark, data_dir), out)["services"]
+
+
+def load_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "load_reservations")
+    return loads.load_reservations(_tables(spark, data_dir), out)["reservations"]
+
+
+def load_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "load_stays")
+    return loads.load_stays(_tables(spark, data_dir), out)["registration_cards"]
+
+
+def load_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "load_price_history")
+    return loads.load_price_history(_tables(spark, data_dir), out)[0]
+
+
+# --- keys and defaults ----------------------------------------------------------------
+
+def add_room_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the two literal room types after the high-water mark and store the new mark."""
+    out = new_run_dir(spark, "add_room_types")
+    return keys.add_room_types(_tables(spark, data_dir), mark_path=f"{out}/mark",
+                               out_path=f"{out}/room_types")
+
+
+def assign_stay_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "assign_stay_ids")
+    return keys.assign_stay_ids(_tables(spark, data_dir), high_water=0, mark_path=f"{out}/mark")
+
+
+def assign_employee_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "assign_employee_ids")
+    return keys.assign_employee_ids(_tables(spark, data_dir), out_path=f"{out}/employees")
+
+
+# --- accounts and encryption ----------------------------------------------------------
+# The key normally comes from the caller's key store; without one a fresh random
+# key is made for the run (it never leaves the process).
+
+def generate_accounts(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    out = new_run_dir(spark, "generate_accounts")
+    return accounts.generate_accounts(_tables(spark, data_dir), key or os.urandom(32),
+                                      out_path=f"{out}/users")
+
+
+def decrypt_report(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    key = key or os.urandom(32)
+    out = new_run_dir(spark, "decrypt_report")
+    users = accounts.generate_accounts(_tables(spark, data_dir), key, out_path=f"{out}/users")
+    return accounts.decrypt_report(users, key)
+
+
+def encrypt_guest_documents(spark: SparkSession, data_dir: str,
+                            key: bytes | None = None) -> DataFrame:
+    out = new_run_dir(spark, "encrypt_guest_documents") + "/guest_documents"
+    accounts.encrypt_guest_documents(_tables(spark, data_dir), key or os.urandom(32)) \
+        .write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
+def decrypt_guest_documents(spark: SparkSession, data_dir: str,
+                            key: bytes | None = None) -> DataFrame:
+    key = key or os.urandom(32)
+    out = new_run_dir(spark, "decrypt_guest_documents") + "/guest_documents"
+    accounts.encrypt_guest_documents(_tables(spark, data_dir), key) \
+        .write.mode("errorifexists").parquet(out)
+    return accounts.decrypt_guest_documents(spark.read.parquet(out), key)
+
+
+# --- snapshots ------------------------------------------------------------------------
+
+def _hotel_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    t = _tables(spark, data_dir)
+    return {name: t[name] for name in HOTEL_TABLES}
+
+
+def snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back up the hotel tables to a new folder; returns the manifest."""
+    dest = new_run_dir(spark, "snapshot") + "/snapshot"
+    return snapshot.export_snapshot(spark, _hotel_tables(spark, data_dir), dest)
+
+
+def snapshot_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back up the hotel tables, then restore them into a new folder, verifying each."""
+    run = new_run_dir(spark, "snapshot")
+    snapshot.export_snapshot(spark, _hotel_tables(spark, data_dir), f"{run}/snapshot")
+    return snapshot.restore_snapshot(spark, f"{run}/snapshot", f"{run}/restored")

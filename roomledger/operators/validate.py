@@ -31,6 +31,14 @@ class Failure:
     fields: dict[str, Column]
 
 
+def any_true(conds: Sequence[Column]) -> Column:
+    """True when any condition is true (NULL counts as false)."""
+    out = F.lit(False)
+    for c in conds:
+        out = out | F.coalesce(c, F.lit(False))
+    return out
+
+
 def explode_failures(df: DataFrame, failures: Sequence[Failure]) -> DataFrame:
     """One output row per (input row, failed rule), all rules in one pass.
 

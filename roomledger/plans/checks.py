@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.functions import text
-from roomledger.operators.validate import (Failure, explode_failures, key_violations,
+from roomledger.operators.validate import (Failure, any_true, explode_failures, key_violations,
                                            missing_parents, rows_differ_by_key)
 from roomledger.sources import schemas as S
 from roomledger.sources.tables import Tables
@@ -247,11 +247,11 @@ def guest_rules() -> dict[str, Column]:
     """Guest row rules by name (duplicate ids are a key rule, handled apart)."""
     lengths = S.MAX_LENGTHS["guests"]
     return {
-        "not_null": F.greatest(*[F.col(c).isNull() for c in S.required_columns("guests")]),
+        "not_null": any_true([F.col(c).isNull() for c in S.required_columns("guests")]),
         "phone": ~text.phone_ok("phone"),
         "passport_series": ~text.digits_ok("passport_series", 4),
         "passport_number": ~text.digits_ok("passport_number", 6),
-        "max_length": F.greatest(*[text.too_long(c, n) for c, n in lengths.items()]),
+        "max_length": any_true([text.too_long(c, n) for c, n in lengths.items()]),
     }
 
 

@@ -13,7 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from roomledger.plans import accounts, billing, catalog, checks, keys, loads, reports
+from roomledger.plans.end_of_day import end_of_day_run as _end_of_day
 from roomledger.sources import snapshot
+from roomledger.streaming import price_feed
 from roomledger.sources.schemas import HOTEL_TABLES
 from roomledger.session import new_run_dir
 from roomledger.sources.tables import Tables
@@ -346,3 +348,51 @@ def snapshot_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "snapshot")
     snapshot.export_snapshot(spark, _hotel_tables(spark, data_dir), f"{run}/snapshot")
     return snapshot.restore_snapshot(spark, f"{run}/snapshot", f"{run}/restored")
+
+
+# --- the update feed as streams -----------------------------------------------------------
+
+FEED_FILE = "price_updates.parquet"
+
+
+def _run_trigger_stream(spark: SparkSession, data_dir: str) -> str:
+    """Run the price trigger stream over the feed until it has caught up; returns its output."""
+    run = new_run_dir(spark, "price_feed")
+    query = price_feed.run_price_changes(
+        spark, price_feed.read_feed(spark, data_dir, FEED_FILE),
+        _tables(spark, data_dir).services, f"{run}/changes", f"{run}/checkpoint")
+    query.awaitTermination()
+    return f"{run}/changes"
+
+
+def price_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_feed.price_history(spark, _run_trigger_stream(spark, data_dir))
+
+
+def current_services_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _run_trigger_stream(spark, data_dir)
+    return price_feed.current_services(spark, out, _tables(spark, data_dir).services)
+
+
+def price_feed_quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_feed.quarantine(spark, _run_trigger_stream(spark, data_dir))
+
+
+def daily_price_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_feed.daily_price_changes(spark, _run_trigger_stream(spark, data_dir))
+
+
+def ingest_price_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the feed into a typed table, each update id once."""
+    run = new_run_dir(spark, "ingest_price_feed")
+    query = price_feed.run_ingest(price_feed.read_feed(spark, data_dir, FEED_FILE),
+                                  f"{run}/feed", f"{run}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{run}/feed")
+
+
+# --- the daily chain --------------------------------------------------------------------
+
+def end_of_day_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, validate, bill, purge, reprice and snapshot; returns the snapshot manifest."""
+    return _end_of_day(spark, data_dir, new_run_dir(spark, "end_of_day"))

@@ -236,7 +236,8 @@ def validate_all_tables(t: Tables, report_path: str | None = None) -> DataFrame:
     """Violation counts per (table, rule); the full report is written first when a path is given."""
     report = violation_report(t)
     if report_path is not None:
-        report.write.mode("errorifexists").parquet(report_path)
+        # The report is a union of many small branches; rebalance lets AQE size its files.
+        report.hint("rebalance").write.mode("errorifexists").parquet(report_path)
         report = t.spark.read.parquet(report_path)
     return count_violations(report)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roomledger.plans import billing, catalog, checks, loads
+from roomledger.session import run_concurrently
 from roomledger.sources.snapshot import export_snapshot
 from roomledger.sources.tables import Tables
 
@@ -18,36 +19,46 @@ from roomledger.sources.tables import Tables
 def end_of_day_run(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
     raw = Tables(spark, data_dir)
 
-    # 1. Validate the raw extracts (the report is kept with the run), then load
-    #    parents before children.
-    checks.validate_all_tables(raw, report_path=f"{run_dir}/violations")
+    # 1. Validate the raw extracts (the report is kept with the run) and load the
+    #    parent tables; these steps read only raw tables, so they run side by side.
     loaded_dir = f"{run_dir}/loaded"
-    rooms = loads.load_room_catalog(raw, loaded_dir)
-    svc = loads.load_service_catalog(raw, loaded_dir)
-    guests, _ = loads.load_guests(raw, loaded_dir)
-    employees, _ = loads.load_employees(raw, loaded_dir)
+    first = run_concurrently({
+        "violations": lambda: checks.validate_all_tables(
+            raw, report_path=f"{run_dir}/violations"),
+        "rooms": lambda: loads.load_room_catalog(raw, loaded_dir),
+        "services": lambda: loads.load_service_catalog(raw, loaded_dir),
+        "guests": lambda: loads.load_guests(raw, loaded_dir),
+        "employees": lambda: loads.load_employees(raw, loaded_dir),
+    })
+    rooms, svc = first["rooms"], first["services"]
     loaded = raw.replace(room_types=rooms["room_types"], rooms=rooms["rooms"],
                          service_categories=svc["service_categories"],
-                         services=svc["services"], guests=guests, employees=employees)
-    bookings = loads.load_reservations(loaded, loaded_dir)
-    stays = loads.load_stays(loaded, loaded_dir)
-    history, _ = loads.load_price_history(loaded, loaded_dir)
+                         services=svc["services"], guests=first["guests"][0],
+                         employees=first["employees"][0])
+
+    # 2. Children against the loaded parents.
+    second = run_concurrently({
+        "bookings": lambda: loads.load_reservations(loaded, loaded_dir),
+        "stays": lambda: loads.load_stays(loaded, loaded_dir),
+        "history": lambda: loads.load_price_history(loaded, loaded_dir),
+    })
+    bookings, stays = second["bookings"], second["stays"]
     day = loaded.replace(reservations=bookings["reservations"],
                          reservation_details=bookings["reservation_details"],
                          registration_cards=stays["registration_cards"],
-                         card_services=stays["card_services"], price_history=history)
+                         card_services=stays["card_services"],
+                         price_history=second["history"][0])
 
-    # 2. Bill guests over the loaded tables.
+    # 3. Bill guests, purge unused services (report mode) and reprice the most
+    #    booked room type.  Each reads the loaded tables and writes a new table,
+    #    so running them together gives the same result as running them in order.
     bill_path = f"{run_dir}/guest_bill"
-    billing.write_bill(billing.guest_bill(day), bill_path)
-
-    # 3. Purge unused services (report mode: referenced ones stay and are reported).
-    purge = catalog.purge_unused_services(day, out_dir=f"{run_dir}/purge")
-    day = day.replace(services=purge["remaining"])
-
-    # 4. Reprice the most booked room type.
-    room_types = catalog.reprice_most_booked(day, out_path=f"{run_dir}/room_types")
-    day = day.replace(room_types=room_types)
+    third = run_concurrently({
+        "bill": lambda: billing.write_bill(billing.guest_bill(day), bill_path),
+        "purge": lambda: catalog.purge_unused_services(day, out_dir=f"{run_dir}/purge"),
+        "reprice": lambda: catalog.reprice_most_booked(day, out_path=f"{run_dir}/room_types"),
+    })
+    day = day.replace(services=third["purge"]["remaining"], room_types=third["reprice"])
 
     # 5. Snapshot the day's tables and the bill.
     tables = {name: day[name] for name in

@@ -8,6 +8,8 @@ SparkContext checkpoint dir) and never a machine-local one.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -79,3 +81,14 @@ def new_run_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
     """A fresh folder for one run of a job, under ``base`` or the shared dir."""
     root = (base or shared_dir(spark)).rstrip("/")
     return f"{root}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(steps: dict[str, Callable[[], object]], workers: int = 4) -> dict:
+    """Run independent steps (each submitting its own Spark jobs) from driver threads.
+
+    Spark schedules jobs from several threads side by side, so independent
+    writes overlap instead of queueing; the first failure is re-raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(steps)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in steps.items()}
+        return {name: f.result() for name, f in futures.items()}

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from roomledger.session import run_concurrently
 from roomledger.sources.schemas import ddl
 
 MANIFEST = "_manifest"
@@ -55,10 +56,11 @@ def export_snapshot(spark: SparkSession, tables: dict[str, DataFrame], dest: str
     Refuses to write into an existing snapshot: each table write fails if its
     folder exists, and so does the manifest write.
     """
-    rows = []
-    for name, df in tables.items():
-        count, digest = _write_measured(df, f"{dest}/{name}")
-        rows.append((name, count, ddl(df.schema), digest))
+    measured = run_concurrently({
+        name: (lambda df=df, name=name: _write_measured(df, f"{dest}/{name}"))
+        for name, df in tables.items()})
+    rows = [(name, measured[name][0], ddl(df.schema), measured[name][1])
+            for name, df in tables.items()]
     manifest = spark.createDataFrame(
         rows, "table_name string, row_count bigint, schema_ddl string, content_hash string")
     manifest.coalesce(1).write.mode("errorifexists").json(f"{dest}/{MANIFEST}")
@@ -94,26 +96,31 @@ def restore_snapshot(spark: SparkSession, src: str, target: str | None = None) -
     a target, the copy was published).  A damaged or incomplete table is not
     published.
     """
-    results = []
-    for entry in read_manifest(spark, src):
-        name = entry["table_name"]
-        if target is not None and _published_attempt(spark, target, name) is not None:
-            results.append((name, entry["row_count"], True))
-            continue
-        try:
-            df = spark.read.schema(entry["schema_ddl"]).parquet(f"{src}/{name}")
-            if target is None:
-                m = df.agg(*_measures(df)).first()
-                count, digest = int(m["row_count"]), f"{m['h1']}:{m['h2']}"
-            else:
-                attempt = f"{target}/{name}/attempt-{uuid.uuid4().hex[:12]}"
-                count, digest = _write_measured(df, attempt)
-        except Exception:  # unreadable files or a schema that no longer fits
-            results.append((name, None, False))
-            continue
-        ok = count == entry["row_count"] and digest == entry["content_hash"]
-        if ok and target is not None:
-            spark.createDataFrame([(attempt,)], "attempt string").coalesce(1) \
-                .write.mode("errorifexists").json(f"{target}/{PUBLISHED}/{name}")
-        results.append((name, count, ok))
+    manifest = read_manifest(spark, src)
+    steps = {entry["table_name"]: (lambda entry=entry: _restore_one(spark, src, target, entry))
+             for entry in manifest}
+    done = run_concurrently(steps)
+    results = [done[entry["table_name"]] for entry in manifest]
     return spark.createDataFrame(results, "table_name string, row_count bigint, restored boolean")
+
+
+def _restore_one(spark: SparkSession, src: str, target: str | None, entry) -> tuple:
+    """Verify (and with a target, restore and publish) one table of a snapshot."""
+    name = entry["table_name"]
+    if target is not None and _published_attempt(spark, target, name) is not None:
+        return (name, entry["row_count"], True)
+    try:
+        df = spark.read.schema(entry["schema_ddl"]).parquet(f"{src}/{name}")
+        if target is None:
+            m = df.agg(*_measures(df)).first()
+            count, digest = int(m["row_count"]), f"{m['h1']}:{m['h2']}"
+        else:
+            attempt = f"{target}/{name}/attempt-{uuid.uuid4().hex[:12]}"
+            count, digest = _write_measured(df, attempt)
+    except Exception:  # unreadable files or a schema that no longer fits
+        return (name, None, False)
+    ok = count == entry["row_count"] and digest == entry["content_hash"]
+    if ok and target is not None:
+        spark.createDataFrame([(attempt,)], "attempt string").coalesce(1) \
+            .write.mode("errorifexists").json(f"{target}/{PUBLISHED}/{name}")
+    return (name, count, ok)

@@ -179,7 +179,9 @@ def price_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the update batch as one statement; write services, history and rejects together."""
     out = new_run_dir(spark, "price_change_audit")
     parts = catalog.price_change_audit(_tables(spark, data_dir))
-    return catalog.write_change_set(parts, out, spark)["history"]
+    written = catalog.write_change_set(parts, out, spark)
+    catalog.append_history(written["history"], f"{out}/price_history")
+    return written["history"]
 
 
 def audited_service_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,8 +275,10 @@ def load_stays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the stored log and append the accepted rows to the run's history table."""
     out = new_run_dir(spark, "load_price_history")
-    return loads.load_price_history(_tables(spark, data_dir), out)[0]
+    loads.load_price_history(_tables(spark, data_dir), out, history_table=f"{out}/history")
+    return spark.read.parquet(f"{out}/history")
 
 
 # --- keys and defaults ----------------------------------------------------------------

@@ -78,6 +78,19 @@ def append_with_ids(existing: DataFrame, rows: DataFrame, key: str, mark: Column
     return existing.unionByName(new.select(*existing.columns))
 
 
+def column_defaults(df: DataFrame, defaults: dict[str, Column],
+                    order: Sequence[str] | None = None) -> DataFrame:
+    """Fill columns *omitted* from ``df`` with their default expressions.
+
+    A column present in ``df`` is kept as given, NULLs included, just as an
+    explicit NULL in an insert is not replaced by the column default.
+    ``order`` puts the columns in the target table's order.
+    """
+    missing = {c: e for c, e in defaults.items() if c not in df.columns}
+    out = df.withColumns(missing) if missing else df
+    return out.select(*order) if order else out
+
+
 def uuid_default(df: DataFrame, column: str) -> DataFrame:
     """Give an omitted column a fresh upper-case UUID per row, as ``DEFAULT NEWID()`` would.
 

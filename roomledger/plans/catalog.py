@@ -219,10 +219,9 @@ def audited_service_update(t: Tables) -> dict:
         "service_category_id",
         F.when(applied & assigns_price, F.col("_new")).otherwise(F.col("price"))
         .cast("decimal(10,2)").alias("price"))
-    history = joined.where(applied & assigns_price).select(
-        F.localtimestamp().alias("change_date"), SERVICE,
-        F.col("price").cast("decimal(18,2)").alias("old_price"),
-        F.col("_new").cast("decimal(18,2)").alias("new_price"))
+    history = history_rows(joined.where(applied & assigns_price).select(
+        SERVICE, F.col("price").cast("decimal(18,2)").alias("old_price"),
+        F.col("_new").cast("decimal(18,2)").alias("new_price")))
     rejected = joined.where(rejected_cond).select(
         "update_id", SERVICE, F.col("price").alias("old_price"), F.col("_new").alias("new_price"),
         F.when(~_price_ok(F.col("_new")), F.lit("bad_new_price"))
@@ -230,6 +229,24 @@ def audited_service_update(t: Tables) -> dict:
     return {"services": services, "history": history, "rejected": rejected}
 
 
+HISTORY_COLUMNS = ["change_date", SERVICE, "old_price", "new_price"]
+
+
+def history_rows(changes: DataFrame) -> DataFrame:
+    """Price-log rows from (service_id, old_price, new_price[, change_date]).
+
+    An omitted change_date takes the statement time (the column default); a
+    given one, NULL included, is kept.
+    """
+    from roomledger.operators.identity import column_defaults
+    return column_defaults(changes, {"change_date": F.localtimestamp()}, HISTORY_COLUMNS)
+
+
+def append_history(history: DataFrame, history_table: str) -> None:
+    """Append price-log rows to the log table (it has no key: repeats are kept)."""
+    history.select(*HISTORY_COLUMNS).write.mode("append").parquet(history_table)
+
+
 def write_change_set(parts: dict, out_dir: str, spark) -> dict:
     """Write the outputs of one update statement together, marker last.
 

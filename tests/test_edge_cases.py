@@ -238,3 +238,22 @@ def test_encrypting_equal_texts_differs(spark):
     df = spark.createDataFrame([("same",), ("same",)], "s string")
     a, b = [r.c for r in df.select(encrypt_text("s", key).alias("c")).collect()]
     assert a != b
+
+
+def test_column_defaults_fill_only_omitted_columns(spark):
+    from roomledger.plans.catalog import history_rows
+    given = spark.createDataFrame([(1, D("1.00"), D("2.00"), None)],
+                                  "service_id bigint, old_price decimal(18,2), "
+                                  "new_price decimal(18,2), change_date timestamp_ntz")
+    assert history_rows(given).collect()[0].change_date is None
+    omitted = history_rows(given.drop("change_date")).collect()[0]
+    assert omitted.change_date is not None
+    assert history_rows(given).columns == ["change_date", "service_id", "old_price", "new_price"]
+
+
+def test_named_queries_serve_sql_callers(spark):
+    from roomledger.plans.views import email_flags, register_named_queries
+    t = make_tables(spark)
+    register_named_queries(t, ["validate_emails"])
+    assert spark.sql("SELECT sum(is_valid) AS n FROM validate_emails").first().n == 2
+    assert t.guests.transform(email_flags).count() == 2

@@ -229,6 +229,10 @@ def price_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.price_drift_check(_tables(spark, data_dir))
 
 
+def occupancy_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.occupancy_by_day(_tables(spark, data_dir))
+
+
 def approx_distinct_guests_per_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_distinct_guests_per_room_type(_tables(spark, data_dir))
 

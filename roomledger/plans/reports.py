@@ -118,6 +118,27 @@ def price_drift_check(t: Tables) -> DataFrame:
             .select("service_id", "price", "last_change"))
 
 
+# --- occupancy -----------------------------------------------------------------------
+
+def occupancy_by_day(t: Tables) -> DataFrame:
+    """Rooms occupied and stays in house per night and room type.
+
+    Each stay whose room matches a room occupies the nights from check-in up
+    to the day before check-out (same-day and reversed stays occupy none).
+    Expanding stays into nights multiplies rows only by the length of stay;
+    the counts are partial aggregates on (night, room type).
+    """
+    stays = (t.registration_cards.select("room_id", "check_in_date", "check_out_date")
+             .where(F.col("check_out_date") > F.col("check_in_date"))
+             .join(t.rooms.select("room_id", "room_type_id"), "room_id"))
+    nights_ = stays.select(
+        "room_type_id", "room_id",
+        F.explode(F.sequence("check_in_date", F.date_sub("check_out_date", 1))).alias("day"))
+    return (nights_.groupBy("day", "room_type_id")
+            .agg(F.countDistinct("room_id").alias("occupied_rooms"),
+                 F.count(F.lit(1)).alias("stays")))
+
+
 # --- approximate answers with stated error -------------------------------------------
 
 def approx_distinct_guests_per_room_type(t: Tables, rsd: float = 0.01) -> DataFrame:
@@ -236,3 +257,17 @@ WHERE NOT EXISTS (SELECT 1 FROM price_history h
                   WHERE h.service_id = s.service_id AND h.change_date = l.last_change
                     AND h.new_price = s.price)
 """
+
+OCCUPANCY_BY_DAY_SQL = """
+WITH s AS (
+  SELECT r.room_type_id, rc.room_id, rc.check_in_date, rc.check_out_date
+  FROM registration_cards rc JOIN rooms r ON r.room_id = rc.room_id
+  WHERE rc.check_out_date > rc.check_in_date),
+n AS (
+  SELECT room_type_id, room_id,
+         CAST(unnest(generate_series(check_in_date, check_out_date - 1, INTERVAL 1 DAY)) AS DATE)
+           AS day
+  FROM s)
+SELECT day, room_type_id, count(DISTINCT room_id) AS occupied_rooms, count(*) AS stays
+FROM n GROUP BY day, room_type_id
+"""

@@ -3,7 +3,8 @@
 ``dense_ids`` numbers rows h+1 .. h+n in a caller-given total order without
 funnelling the table through one task.  The table is range-partitioned on the
 order (sampled bounds split even a hot value's range), sorted within each
-partition and checkpointed, so each row's partition and position are fixed.
+partition, and each row's partition and position are written with it to a
+staging table in the shared folder, which fixes them and cuts the lineage.
 Per-partition counts (one row per partition) give each partition its offset,
 broadcast back at a size bounded by the partition count.
 """
@@ -16,16 +17,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from roomledger.session import new_run_dir
+
 _POS_BITS = 33  # monotonically_increasing_id: partition index above bit 33, position below
 
 
 def dense_ids(df: DataFrame, order: Sequence[str | Column], start: int | Column = 0,
-              id_col: str = "new_id", partitions: int | None = None) -> DataFrame:
+              id_col: str = "new_id", partitions: int | None = None,
+              staging: str | None = None) -> DataFrame:
     """Add ``id_col`` = start + 1-based position of the row in ``order``.
 
     ``order`` should be a total order (end it with a unique key); ties are
     numbered in an arbitrary but fixed order.  The result does not depend on
-    how the input is split into files or partitions.
+    how the input is split into files or partitions.  ``staging`` is a new
+    folder for the placed rows (default: a fresh folder in the shared folder).
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -33,7 +38,9 @@ def dense_ids(df: DataFrame, order: Sequence[str | Column], start: int | Column
     placed = (df.repartitionByRange(n, *order_cols)
               .sortWithinPartitions(*order_cols)
               .withColumn("_mid", F.monotonically_increasing_id()))
-    placed = placed.checkpoint(eager=True)
+    path = staging or new_run_dir(spark, "dense_ids") + "/placed"
+    placed.write.mode("errorifexists").parquet(path)
+    placed = spark.read.parquet(path)
     placed = placed.withColumn("_part", F.shiftright("_mid", _POS_BITS)) \
         .withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_part"), _POS_BITS))
     counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))

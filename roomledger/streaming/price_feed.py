@@ -47,8 +47,13 @@ STATE_SCHEMA = "price decimal(10,2), name string, seq bigint"
 OUTPUT_COLUMNS = [c.split()[0] for c in OUTPUT_SCHEMA.split(", ")]
 
 
+# Files per micro-batch: bounds a batch, and so the share of it that one busy
+# service brings to a single pandas group, also when catching up on a backlog.
+MAX_FILES_PER_TRIGGER = 64
+
+
 def read_feed(spark: SparkSession, feed_dir: str, file_glob: str | None = None,
-              max_files_per_trigger: int | None = None) -> DataFrame:
+              max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """The update feed as a stream: every (matching) Parquet file of ``feed_dir``."""
     reader = spark.readStream.schema(FEED_SCHEMA)
     if file_glob:

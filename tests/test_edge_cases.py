@@ -257,3 +257,18 @@ def test_named_queries_serve_sql_callers(spark):
     register_named_queries(t, ["validate_emails"])
     assert spark.sql("SELECT sum(is_valid) AS n FROM validate_emails").first().n == 2
     assert t.guests.transform(email_flags).count() == 2
+
+
+def test_key_stays_out_of_plans(spark, capsys):
+    from roomledger.plans import accounts
+    # A made-up key for the test.
+    key = bytes(range(32))
+    t = make_tables(spark, employees=[("ABC", "Ира", "Котова", None, "Горничная",
+                                       dt.date(1990, 1, 1), "89000000000", "Город", "Улица",
+                                       "1", "2")])
+    users = accounts.generate_accounts(t, key)
+    accounts.decrypt_report(users, key).explain(True)
+    accounts.encrypt_guest_documents(t, key).explain(True)
+    shown = capsys.readouterr().out.upper()
+    assert key.hex().upper() not in shown
+    assert "DECRYPTED_PASSWORD" in shown

@@ -84,10 +84,13 @@ def test_stream_over_several_batches_and_a_restart_equals_batch_result(spark, sf
         (arrival.where(F.col("_part") == part).drop("_part").coalesce(1)
          .write.parquet(str(src / f"part-{part}")))
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    table, ck_ingest = str(tmp_path / "feed_table"), str(tmp_path / "ck_ingest")
     for part in parts[:3]:
         deliver(part)
     price_feed.run_price_changes(spark, price_feed.read_feed(spark, str(src) + "/*", None, 1),
                                  services, out, ck).awaitTermination()
+    price_feed.run_ingest(price_feed.read_feed(spark, str(src) + "/*", None, 1),
+                          table, ck_ingest).awaitTermination()
     for part in parts[3:]:
         deliver(part)
     # Redeliver the first file again: its ids were seen before the restart.
@@ -95,6 +98,9 @@ def test_stream_over_several_batches_and_a_restart_equals_batch_result(spark, sf
      .write.parquet(str(src / "again")))
     price_feed.run_price_changes(spark, price_feed.read_feed(spark, str(src) + "/*", None, 1),
                                  services, out, ck).awaitTermination()
+    price_feed.run_ingest(price_feed.read_feed(spark, str(src) + "/*", None, 1),
+                          table, ck_ingest).awaitTermination()
+    assert_matches_sql(spark.read.parquet(table), sf001, price_feed.INGEST_PRICE_FEED_SQL)
     assert_matches_sql(price_feed.price_history(spark, out), sf001,
                        price_feed.PRICE_AUDIT_STREAM_SQL)
     assert_matches_sql(price_feed.current_services(spark, out, services), sf001,

@@ -3,7 +3,7 @@
 The update trigger of the hotel schema becomes one stateful streaming query:
 
     feed (file source, declared schema)
-      -> dropDuplicates(update_id)            redelivered copies dropped; ids kept in state
+      -> de-duplicate update_id               redelivered copies dropped (see below)
       -> left join the static service catalog  (known service, starting price and name)
       -> groupBy(service_id).applyInPandasWithState
              state per service = current price, name, batch sequence
@@ -21,10 +21,17 @@ first sight).  The group function emits:
 
 Restarting from the checkpoint resumes after the last committed batch; the
 file sink ignores a re-run batch id, so no row is lost or repeated.  The
-state is one small record per service, so it does not grow with the feed;
-the de-duplication state holds one entry per update id (event time is
-zone-less, which ``withWatermark`` does not accept, so no watermark bounds
-it; use the RocksDB state store provider at scale).
+trigger's state is one small record per service, so it does not grow with
+the feed.
+
+De-duplication: a redelivered copy repeats its original exactly, arrival time
+(``received_at``) included, and arrival times only move forward.  So with a
+watermark on the arrival time, ``dropDuplicatesWithinWatermark`` drops every
+copy (one that comes within the horizon hits the state, a later one is
+older than the watermark) while its state holds only the ids of the last
+horizon, not every id ever seen.  ``withWatermark`` needs a zoned timestamp,
+so the zone-less arrival time is cast for the watermark only.  Pass
+``dedupe_horizon=None`` to keep every id instead (unbounded state).
 """
 
 from __future__ import annotations
@@ -63,6 +70,19 @@ def read_feed(spark: SparkSession, feed_dir: str, file_glob: str | None = None,
     return reader.parquet(feed_dir)
 
 
+DEDUPE_HORIZON = "30 days"
+
+
+def deduplicate(feed: DataFrame, horizon: str | None = DEDUPE_HORIZON) -> DataFrame:
+    """Keep each update id once, at its first delivery."""
+    if horizon is None:
+        return feed.dropDuplicates(["update_id"])
+    return (feed.withColumn("_arrival", F.col("received_at").cast("timestamp"))
+            .withWatermark("_arrival", horizon)
+            .dropDuplicatesWithinWatermark(["update_id"])
+            .drop("_arrival"))
+
+
 def _frame(rows: dict) -> dict:
     """One block of output rows as column lists; absent columns are NULL."""
     n = len(next(iter(rows.values())))
@@ -134,12 +154,13 @@ def _apply_updates(key, batches, state):
     yield _stack(out)
 
 
-def price_changes(feed: DataFrame, services: DataFrame) -> DataFrame:
+def price_changes(feed: DataFrame, services: DataFrame,
+                  dedupe_horizon: str | None = DEDUPE_HORIZON) -> DataFrame:
     """The stateful trigger over a feed stream; rows of every output ``kind``."""
     catalog = services.select("service_id", F.col("price").alias("_p0"),
                               F.col("service_name").alias("_name0"),
                               F.lit(True).alias("_known"))
-    updates = (feed.dropDuplicates(["update_id"])
+    updates = (deduplicate(feed, dedupe_horizon)
                .join(catalog, "service_id", "left")
                .withColumn("_known", F.coalesce("_known", F.lit(False))))
     return updates.groupBy("service_id").applyInPandasWithState(
@@ -147,13 +168,14 @@ def price_changes(feed: DataFrame, services: DataFrame) -> DataFrame:
 
 
 def run_price_changes(spark: SparkSession, feed: DataFrame, services: DataFrame, out_dir: str,
-                      checkpoint_dir: str, trigger: dict | None = None):
+                      checkpoint_dir: str, trigger: dict | None = None,
+                      dedupe_horizon: str | None = DEDUPE_HORIZON):
     """Start (or resume) the trigger stream into ``out_dir``; returns the StreamingQuery.
 
     With the default trigger (availableNow) the query processes what has
     arrived and stops; pass e.g. ``{"processingTime": "1 minute"}`` to keep it running.
     """
-    writer = (price_changes(feed, services).writeStream.format("parquet")
+    writer = (price_changes(feed, services, dedupe_horizon).writeStream.format("parquet")
               .option("path", out_dir).option("checkpointLocation", checkpoint_dir)
               .partitionBy("kind").outputMode("append"))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -195,12 +217,13 @@ def current_services(spark: SparkSession, out_dir: str, services: DataFrame) ->
 
 # --- ingestion ------------------------------------------------------------------------
 
-def run_ingest(feed: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None):
+def run_ingest(feed: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None,
+               dedupe_horizon: str | None = DEDUPE_HORIZON):
     """Append each update id once, at its first delivery, to a typed feed table.
 
     Nothing else is filtered; downstream jobs decide what an update means.
     """
-    writer = (feed.dropDuplicates(["update_id"]).writeStream.format("parquet")
+    writer = (deduplicate(feed, dedupe_horizon).writeStream.format("parquet")
               .option("path", table_dir).option("checkpointLocation", checkpoint_dir)
               .outputMode("append"))
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -51,8 +51,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job side tables.
 
     Read from the session: ``spark.checkpoint.dir`` first, then the
-    SparkContext checkpoint directory.  Raises when neither is set, because a
-    machine-local fallback would break on a multi-node cluster.
+    SparkContext checkpoint directory, then the session's warehouse folder
+    (where tables are stored anyway).  Never a machine-local temporary folder.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -60,16 +60,18 @@ def shared_dir(spark: SparkSession) -> str:
     ctx_dir = spark.sparkContext.getCheckpointDir()
     if ctx_dir:
         return ctx_dir.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if warehouse:
+        return warehouse.rstrip("/") + "/roomledger"
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, default: str | None = None) -> str:
-    """Make ``DataFrame.checkpoint()`` usable; keep an existing setting."""
-    try:
-        base = shared_dir(spark)
-    except RuntimeError:
+    """Set ``spark.checkpoint.dir`` to ``default`` only where it is unset; return it."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
         if default is None:
-            raise
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         base = default.rstrip("/")
         spark.conf.set("spark.checkpoint.dir", base)
     if not spark.sparkContext.getCheckpointDir():

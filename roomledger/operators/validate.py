@@ -66,12 +66,6 @@ def failed_rule_names(rules: dict[str, Column]) -> Column:
         lambda x: x.isNotNull())
 
 
-def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Key values held by more than one row, with ``row_count``; NULL keys group together."""
-    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
-            .where(F.col("row_count") > 1))
-
-
 def key_violations(df: DataFrame, key: str) -> DataFrame:
     """Primary-key breaches: values held by several rows, and the NULL key if present."""
     return (df.groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.functions import text
-from roomledger.operators.validate import (Failure, any_true, explode_failures, key_violations,
-                                           missing_parents, rows_differ_by_key)
+from roomledger.operators.validate import (Failure, any_true, explode_failures,
+                                           failed_rule_names, key_violations, missing_parents,
+                                           rows_differ_by_key)
 from roomledger.sources import schemas as S
 from roomledger.sources.tables import Tables
 
@@ -258,8 +259,6 @@ def guest_rules() -> dict[str, Column]:
 
 def guest_violation_report(t: Tables) -> DataFrame:
     """Per guest id, the sorted distinct names of the rules its rows break."""
-    from roomledger.operators.validate import failed_rule_names
-
     guests = t.guests
     rules = dict(guest_rules())
     rules["email"] = text.email_valid("email") == 0

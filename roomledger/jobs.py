@@ -363,9 +363,9 @@ def snapshot_restore(spark: SparkSession, data_dir: str) -> DataFrame:
 FEED_FILE = "price_updates.parquet"
 
 
-def _run_trigger_stream(spark: SparkSession, data_dir: str) -> str:
+def _run_trigger_stream(spark: SparkSession, data_dir: str, run: str | None = None) -> str:
     """Run the price trigger stream over the feed until it has caught up; returns its output."""
-    run = new_run_dir(spark, "price_feed")
+    run = run or new_run_dir(spark, "price_feed")
     query = price_feed.run_price_changes(
         spark, price_feed.read_feed(spark, data_dir, FEED_FILE),
         _tables(spark, data_dir).services, f"{run}/changes", f"{run}/checkpoint")
@@ -378,8 +378,13 @@ def price_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_services_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = _run_trigger_stream(spark, data_dir)
-    return price_feed.current_services(spark, out, _tables(spark, data_dir).services)
+    """Run the trigger stream, then upsert its changes into the catalog table per micro-batch."""
+    run = new_run_dir(spark, "price_feed")
+    changes = _run_trigger_stream(spark, data_dir, run)
+    services = _tables(spark, data_dir).services
+    price_feed.run_catalog_upserts(spark, changes, services, f"{run}/catalog",
+                                   f"{run}/catalog_checkpoint").awaitTermination()
+    return price_feed.latest_catalog(spark, f"{run}/catalog", services)
 
 
 def price_feed_quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:

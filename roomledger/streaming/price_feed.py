@@ -215,6 +215,70 @@ def current_services(spark: SparkSession, out_dir: str, services: DataFrame) ->
         F.when(has, F.col("_c.price")).otherwise(F.col("price")).cast("decimal(10,2)").alias("price"))
 
 
+# --- the catalog table, upserted per micro-batch ----------------------------------------
+
+VERSION_LOG = "_versions"
+VERSION_LOG_SCHEMA = "batch_id bigint, path string"
+
+
+def _version_log(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    from pyspark.sql.utils import AnalysisException
+    try:
+        log = spark.read.schema(VERSION_LOG_SCHEMA).json(f"{catalog_dir}/{VERSION_LOG}")
+        log.limit(0).collect()
+        return log
+    except AnalysisException:
+        return spark.createDataFrame([], VERSION_LOG_SCHEMA)
+
+
+def latest_catalog(spark: SparkSession, catalog_dir: str, services: DataFrame) -> DataFrame:
+    """The newest committed catalog version, or ``services`` before the first batch."""
+    last = _version_log(spark, catalog_dir).orderBy(F.desc("batch_id")).limit(1).collect()
+    return spark.read.parquet(last[0]["path"]) if last else services
+
+
+def _upsert_batch(spark: SparkSession, services: DataFrame, catalog_dir: str):
+    import uuid
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        log = _version_log(spark, catalog_dir)
+        if log.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+            return  # this batch id was committed before a restart
+        previous = latest_catalog(spark, catalog_dir, services)
+        changed = (batch.where(F.col("kind") == "current").groupBy("service_id")
+                   .agg(F.max(F.struct("seq", "service_name", "price")).alias("_c")))
+        merged = previous.join(changed, "service_id", "left")
+        has = F.col("_c").isNotNull()
+        catalog = merged.select(
+            "service_id",
+            F.when(has, F.col("_c.service_name")).otherwise(F.col("service_name"))
+            .alias("service_name"),
+            "service_category_id",
+            F.when(has, F.col("_c.price")).otherwise(F.col("price")).cast("decimal(10,2)")
+            .alias("price"))
+        path = f"{catalog_dir}/v{batch_id:010d}-{uuid.uuid4().hex[:8]}"
+        catalog.write.mode("errorifexists").parquet(path)
+        spark.createDataFrame([(batch_id, path)], VERSION_LOG_SCHEMA).coalesce(1) \
+            .write.mode("append").json(f"{catalog_dir}/{VERSION_LOG}")
+    return upsert
+
+
+def run_catalog_upserts(spark: SparkSession, changes_dir: str, services: DataFrame,
+                        catalog_dir: str, checkpoint_dir: str, trigger: dict | None = None):
+    """Follow the trigger's change log and upsert each micro-batch into the catalog table.
+
+    Every batch writes a new catalog version (the previous version with the
+    batch's services replaced) and then records it in an append-only version
+    log; a batch id already in the log is skipped, so a retried batch after a
+    restart changes nothing.  Readers take the newest logged version.
+    """
+    changes = (spark.readStream.schema(OUTPUT_SCHEMA).parquet(changes_dir)
+               .where(F.col("kind") == "current"))
+    writer = (changes.writeStream.foreachBatch(_upsert_batch(spark, services, catalog_dir))
+              .option("checkpointLocation", checkpoint_dir))
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
 # --- ingestion ------------------------------------------------------------------------
 
 def run_ingest(feed: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None,

@@ -91,6 +91,8 @@ def test_stream_over_several_batches_and_a_restart_equals_batch_result(spark, sf
                                  services, out, ck).awaitTermination()
     price_feed.run_ingest(price_feed.read_feed(spark, str(src) + "/*", None, 1),
                           table, ck_ingest).awaitTermination()
+    catalog, ck_catalog = str(tmp_path / "catalog"), str(tmp_path / "ck_catalog")
+    price_feed.run_catalog_upserts(spark, out, services, catalog, ck_catalog).awaitTermination()
     for part in parts[3:]:
         deliver(part)
     # Redeliver the first file again: its ids were seen before the restart.
@@ -101,6 +103,10 @@ def test_stream_over_several_batches_and_a_restart_equals_batch_result(spark, sf
     price_feed.run_ingest(price_feed.read_feed(spark, str(src) + "/*", None, 1),
                           table, ck_ingest).awaitTermination()
     assert_matches_sql(spark.read.parquet(table), sf001, price_feed.INGEST_PRICE_FEED_SQL)
+    price_feed.run_catalog_upserts(spark, out, services, catalog, ck_catalog).awaitTermination()
+    assert_matches_sql(price_feed.latest_catalog(spark, catalog, services), sf001,
+                       price_feed.CURRENT_SERVICES_STREAM_SQL)
+    assert spark.read.json(f"{catalog}/_versions").count() >= 2
     assert_matches_sql(price_feed.price_history(spark, out), sf001,
                        price_feed.PRICE_AUDIT_STREAM_SQL)
     assert_matches_sql(price_feed.current_services(spark, out, services), sf001,

@@ -19,6 +19,10 @@ first sight).  The group function emits:
 * ``current``   the service's name and price after the batch (an upsert record);
 * ``daily``     logged changes per event day, summed over batches by readers.
 
+A second stream (``run_catalog_upserts``) follows the ``current`` records and
+upserts each micro-batch into the catalog table, one committed version per
+batch id.
+
 Restarting from the checkpoint resumes after the last committed batch; the
 file sink ignores a re-run batch id, so no row is lost or repeated.  The
 trigger's state is one small record per service, so it does not grow with

@@ -233,6 +233,10 @@ def occupancy_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.occupancy_by_day(_tables(spark, data_dir))
 
 
+def monthly_room_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.monthly_room_kpis(_tables(spark, data_dir))
+
+
 def approx_distinct_guests_per_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_distinct_guests_per_room_type(_tables(spark, data_dir))
 

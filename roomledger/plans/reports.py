@@ -139,6 +139,35 @@ def occupancy_by_day(t: Tables) -> DataFrame:
                  F.count(F.lit(1)).alias("stays")))
 
 
+def monthly_room_kpis(t: Tables) -> DataFrame:
+    """Hotel room KPIs per calendar month of the night and room type.
+
+    A night is sold when a stay occupies it (check-in up to the day before
+    check-out), at its room type's current daily rate.  Per (month, type):
+    rooms of the type, nights sold, room revenue, average daily rate
+    (revenue / nights sold), occupancy (nights sold / room-nights available
+    in the month) and revenue per available room-night.
+    """
+    rate = t.rooms.select("room_id", "room_type_id").join(
+        t.room_types.select("room_type_id", "price_day"), "room_type_id")
+    nights_ = (t.registration_cards.select("room_id", "check_in_date", "check_out_date")
+               .where(F.col("check_out_date") > F.col("check_in_date"))
+               .join(rate, "room_id")
+               .select("room_type_id", "price_day",
+                       F.explode(F.sequence("check_in_date", F.date_sub("check_out_date", 1)))
+                       .alias("day")))
+    sold = (nights_.groupBy(F.trunc("day", "month").alias("month"), "room_type_id")
+            .agg(F.count(F.lit(1)).alias("nights_sold"),
+                 money(F.sum("price_day")).alias("room_revenue")))
+    rooms = t.rooms.groupBy("room_type_id").agg(F.count(F.lit(1)).alias("rooms"))
+    available = F.col("rooms") * F.dayofmonth(F.last_day("month"))
+    return (sold.join(rooms, "room_type_id")
+            .select("month", "room_type_id", "rooms", "nights_sold", "room_revenue",
+                    (F.col("room_revenue").cast("double") / F.col("nights_sold")).alias("adr"),
+                    (F.col("nights_sold") / available).cast("double").alias("occupancy"),
+                    (F.col("room_revenue").cast("double") / available).alias("revpar")))
+
+
 # --- approximate answers with stated error -------------------------------------------
 
 def approx_distinct_guests_per_room_type(t: Tables, rsd: float = 0.01) -> DataFrame:
@@ -271,3 +300,25 @@ n AS (
 SELECT day, room_type_id, count(DISTINCT room_id) AS occupied_rooms, count(*) AS stays
 FROM n GROUP BY day, room_type_id
 """
+
+MONTHLY_ROOM_KPIS_SQL = """
+WITH rate AS (
+  SELECT r.room_id, r.room_type_id, rt.price_day
+  FROM rooms r JOIN room_types rt ON rt.room_type_id = r.room_type_id),
+n AS (
+  SELECT rate.room_type_id, rate.price_day,
+         CAST(unnest(generate_series(rc.check_in_date, rc.check_out_date - 1, INTERVAL 1 DAY))
+              AS DATE) AS day
+  FROM registration_cards rc JOIN rate ON rate.room_id = rc.room_id
+  WHERE rc.check_out_date > rc.check_in_date),
+sold AS (
+  SELECT CAST(date_trunc('month', day) AS DATE) AS month, room_type_id, count(*) AS nights_sold,
+         CAST(sum(price_day) AS DECIMAL(38,2)) AS room_revenue
+  FROM n GROUP BY 1, 2),
+rooms_per_type AS (SELECT room_type_id, count(*) AS rooms FROM rooms GROUP BY room_type_id)
+SELECT s.month, s.room_type_id, p.rooms, s.nights_sold, s.room_revenue,
+       CAST(s.room_revenue AS DOUBLE) / s.nights_sold AS adr,
+       s.nights_sold / (p.rooms * day(last_day(s.month)))::DOUBLE AS occupancy,
+       CAST(s.room_revenue AS DOUBLE) / (p.rooms * day(last_day(s.month))) AS revpar
+FROM sold s JOIN rooms_per_type p ON p.room_type_id = s.room_type_id
+"""

@@ -64,6 +64,7 @@ CASES = {
     "price_history_summary": (reports.price_history_summary, reports.PRICE_HISTORY_SUMMARY_SQL),
     "price_drift_check": (reports.price_drift_check, reports.PRICE_DRIFT_CHECK_SQL),
     "occupancy_by_day": (reports.occupancy_by_day, reports.OCCUPANCY_BY_DAY_SQL),
+    "monthly_room_kpis": (reports.monthly_room_kpis, reports.MONTHLY_ROOM_KPIS_SQL),
     "load_guests": (lambda t: loads.load_guests(t)[0], loads.LOAD_GUESTS_SQL),
     "load_employees": (lambda t: loads.load_employees(t)[0], loads.LOAD_EMPLOYEES_SQL),
     "load_room_catalog": (lambda t: loads.load_room_catalog(t)["room_catalog"],

@@ -272,3 +272,53 @@ def test_key_stays_out_of_plans(spark, capsys):
     shown = capsys.readouterr().out.upper()
     assert key.hex().upper() not in shown
     assert "DECRYPTED_PASSWORD" in shown
+
+
+# Made-up staff rows for the tests below.
+STAFF = [
+    ("B-2", "Олег", "Котов", None, "Портье", dt.date(1990, 1, 1), "89000000001", "Город", "Улица",
+     "1", "2"),
+    ("A-1", "олег ", "Лисин", None, "портье ", dt.date(1991, 1, 1), "89000000002", "Город",
+     "Улица", "1", "2"),
+]
+
+
+def _booking(rid, emp, agent, contact="89001112233", rtype="Сайт", status="Оплачено"):
+    d = dt.date(2024, 5, 1)
+    return (rid, emp, agent, rtype, contact, d, d, d, status)
+
+
+def test_employee_references_ignore_case(spark):
+    t = make_tables(spark, employees=STAFF,
+                    reservations=[_booking(1, "b-2", None), _booking(2, "C-3", None)])
+    fks = checks.check_foreign_keys(t).where("table_name = 'reservations'").collect()
+    assert [(r.row_key, r.missing_value) for r in fks] == [("2", "C-3")]
+
+
+def test_missing_agent_resolves_to_lowest_matching_id(spark):
+    t = make_tables(spark, employees=STAFF, reservations=[
+        _booking(1, None, "ОЛЕГ"), _booking(2, None, "Никто"), _booking(3, None, "Олег",
+                                                                         contact="hello")])
+    out = loads.load_reservations(t)
+    assert [(r.reservation_id, r.employee_id) for r in out["reservations"].collect()] == [(1, "A-1")]
+    reasons = {r.reservation_id: sorted(r.failed_rules)
+               for r in out["rejected_reservations"].collect()}
+    assert reasons == {2: ["not_null"], 3: ["contact"]}
+
+
+def test_room_of_rejected_type_is_rejected(spark):
+    rows = seed_rows()
+    types = [rows["room_types"][0], (2, "Люкс", D("0.00"))] + rows["room_types"][2:]
+    out = loads.load_room_catalog(make_tables(spark, rows, room_types=types))
+    assert sorted(r.room_id for r in out["rooms"].collect()) == [1, 3]
+    bad = {r.room_id: list(r.failed_rules) for r in out["rejected_rooms"].collect()}
+    assert bad == {2: ["foreign_key"], 4: ["foreign_key"]}
+    assert [r.room_type_id for r in out["rejected_room_types"].collect()] == [2]
+
+
+def test_stay_ids_continue_from_the_mark(spark, tmp_path):
+    rows = seed_rows()
+    t = make_tables(spark, rows)
+    ids = keys.assign_stay_ids(t, high_water=100, mark_path=str(tmp_path / "mark"))
+    assert sorted((r.registration_card_id, r.new_id) for r in ids.collect()) == [(1, 101), (2, 102)]
+    assert spark.read.json(str(tmp_path / "mark")).first().mark == 102

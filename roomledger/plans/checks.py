@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roomledger.functions import text
 from roomledger.operators.validate import (Failure, any_true, explode_failures,
-                                           failed_rule_names, key_violations, missing_parents,
+                                           failed_rule_names, missing_parents,
                                            rows_differ_by_key)
 from roomledger.sources import schemas as S
 from roomledger.sources.tables import Tables
@@ -95,12 +95,29 @@ def check_not_null(t: Tables) -> DataFrame:
     return _union(parts)
 
 
+def _all_key_counts(t: Tables) -> DataFrame:
+    """Rows per key value for every single-column key, in one aggregation.
+
+    The key columns of all tables are stacked (long keys and text keys in
+    separate typed columns) and counted together: one shuffle instead of one
+    per table, with map-side partial counts.
+    """
+    parts = []
+    for table, key in S.PRIMARY_KEYS.items():
+        is_text = isinstance(S.SCHEMAS[table][key].dataType, type(S.S))
+        parts.append(t[table].select(
+            _lit(table).alias("table_name"),
+            (F.lit(None).cast("bigint") if is_text else F.col(key)).alias("long_key"),
+            (F.col(key) if is_text else F.lit(None).cast("string")).alias("text_key")))
+    keys = _union(parts)
+    return (keys.groupBy("table_name", "long_key", "text_key")
+            .agg(F.count(F.lit(1)).alias("row_count"))
+            .withColumn("row_key", F.coalesce(F.col("long_key").cast("string"), "text_key"))
+            .where((F.col("row_count") > 1) | F.col("row_key").isNull()))
+
+
 def check_primary_keys(t: Tables) -> DataFrame:
-    parts = [key_violations(t[table], key)
-             .select(_lit(table).alias("table_name"), F.col(key).cast("string").alias("row_key"),
-                     "row_count")
-             for table, key in S.PRIMARY_KEYS.items()]
-    return _union(parts)
+    return _all_key_counts(t).select("table_name", "row_key", "row_count")
 
 
 def check_card_service_pairs(t: Tables) -> DataFrame:
@@ -206,13 +223,14 @@ def violation_report(t: Tables) -> DataFrame:
             lambda r, c, v, table=table: {
                 "table_name": _lit(table), "rule": _lit(r), "column_name": _lit(c),
                 "row_key": row_key(table), "value": v, "rows": F.lit(1).cast("bigint")}))
-    for table, key in S.PRIMARY_KEYS.items():
-        parts.append(key_violations(t[table], key).select(
-            _lit(table).alias("table_name"), _lit("primary_key").alias("rule"),
-            _lit(key).alias("column_name"), F.col(key).cast("string").alias("row_key"),
-            F.lit(None).cast("string").alias("value"),
-            F.when(F.col(key).isNull(), F.col("row_count"))
-            .otherwise(F.col("row_count") - 1).alias("rows")))
+    key_columns = F.create_map(*[x for table, key in S.PRIMARY_KEYS.items()
+                                 for x in (F.lit(table), F.lit(key))])
+    parts.append(_all_key_counts(t).select(
+        "table_name", _lit("primary_key").alias("rule"),
+        key_columns[F.col("table_name")].alias("column_name"), "row_key",
+        F.lit(None).cast("string").alias("value"),
+        F.when(F.col("row_key").isNull(), F.col("row_count"))
+        .otherwise(F.col("row_count") - 1).alias("rows")))
     pairs = check_card_service_pairs(t)
     parts.append(pairs.select(
         _lit("card_services").alias("table_name"), _lit("composite_key").alias("rule"),

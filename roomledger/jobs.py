@@ -35,80 +35,99 @@ def guest_bill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def guest_bill_per_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bill each stay separately: nights times its room's rate plus its own services."""
     return billing.guest_bill_per_card(_tables(spark, data_dir))
 
 
 def stay_nights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nights per stay as day boundaries crossed, with sign."""
     return billing.stay_nights(_tables(spark, data_dir))
 
 
 def room_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stay's room charge: nights times its room type's daily rate, exact."""
     return billing.room_charges(_tables(spark, data_dir))
 
 
 def services_total_per_stay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current-price total and count of the distinct services taken per stay."""
     return billing.services_total_per_stay(_tables(spark, data_dir))
 
 
 def stays_without_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays that took no service (billed for the room alone)."""
     return billing.stays_without_services(_tables(spark, data_dir))
 
 
 def guest_lifetime_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each guest's total over all their bill rows."""
     return billing.guest_lifetime_spend(_tables(spark, data_dir))
 
 
 def monthly_stay_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-stay bills summed by check-in month."""
     return billing.monthly_stay_revenue(_tables(spark, data_dir))
 
 
 def room_type_nights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays and nights per room type."""
     return billing.room_type_nights(_tables(spark, data_dir))
 
 
 # --- validation -----------------------------------------------------------------------
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every NULL in a column the schema requires, across the hotel tables."""
     return checks.check_not_null(_tables(spark, data_dir))
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key values held by several rows, and NULL keys, per table."""
     return checks.check_primary_keys(_tables(spark, data_dir))
 
 
 def check_card_service_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(stay, service) pairs recorded more than once."""
     return checks.check_card_service_pairs(_tables(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child rows whose reference matches no parent row, for every reference."""
     return checks.check_foreign_keys(_tables(spark, data_dir))
 
 
 def check_delete_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unused services the price log still refers to, which a purge may not delete."""
     return checks.check_delete_restrict(_tables(spark, data_dir))
 
 
 def check_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guest and staff phones without the '89' prefix or not 11 characters long."""
     return checks.check_phones(_tables(spark, data_dir))
 
 
 def check_passport_digits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passport series not printing as 4 characters, numbers not as 6."""
     return checks.check_passport_digits(_tables(spark, data_dir))
 
 
 def check_enums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values outside the allowed lists (staff type, room type, statuses, booking type)."""
     return checks.check_enums(_tables(spark, data_dir))
 
 
 def check_positive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rates, room numbers, floors and logged prices that are not above zero."""
     return checks.check_positive(_tables(spark, data_dir))
 
 
 def check_contact_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings whose contact is neither an '89' phone nor shaped like an e-mail."""
     return checks.check_contact_info(_tables(spark, data_dir))
 
 
 def check_max_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text longer than its declared limit, counted in UTF-16 units."""
     return checks.check_max_lengths(_tables(spark, data_dir))
 
 
@@ -119,28 +138,34 @@ def validate_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each guest e-mail flagged valid (1) or not (0)."""
     return checks.validate_emails(_tables(spark, data_dir))
 
 
 def reservation_contact_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each booking's contact classified as phone, e-mail or invalid."""
     return checks.reservation_contact_kind(_tables(spark, data_dir))
 
 
 def duplicate_passports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passports registered under more than one guest id."""
     return checks.duplicate_passports(_tables(spark, data_dir))
 
 
 def guest_violation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per guest, the sorted names of the guest rules its rows break."""
     return checks.guest_violation_report(_tables(spark, data_dir))
 
 
 # --- catalog changes ------------------------------------------------------------------
 
 def used_service_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct services taken in any stay."""
     return catalog.used_service_ids(_tables(spark, data_dir))
 
 
 def unused_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Services no stay has taken, and whether the price log refers to them."""
     return catalog.unused_services(_tables(spark, data_dir))
 
 
@@ -154,10 +179,12 @@ def purge_unused_services(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bookings_per_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booking lines per room type through each line's room."""
     return catalog.bookings_per_room_type(_tables(spark, data_dir))
 
 
 def most_booked_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The room type with the most booking lines (ties to the lowest id)."""
     return catalog.most_booked_room_type(_tables(spark, data_dir))
 
 
@@ -168,10 +195,12 @@ def reprice_most_booked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reprice_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most-booked reprice applied three times in a row."""
     return catalog.reprice_rounds(_tables(spark, data_dir), k=3)
 
 
 def reprice_then_bill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reprice the most booked room type, then bill every guest at the new rates."""
     return catalog.reprice_then_bill(_tables(spark, data_dir))
 
 
@@ -194,58 +223,72 @@ def audited_service_update(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- lookups and reports --------------------------------------------------------------
 
 def find_guests_by_first_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guests whose first name matches, ignoring case and trailing spaces."""
     return reports.find_guests_by_first_name(_tables(spark, data_dir))
 
 
 def rooms_of_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rooms whose room type name is in a list, ignoring case and trailing spaces."""
     return reports.rooms_of_types(_tables(spark, data_dir))
 
 
 def resolve_agent_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each booking agent's first name resolved to the lowest matching employee id."""
     return reports.resolve_agent_employees(_tables(spark, data_dir))
 
 
 def bookings_per_employee(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings and paid bookings per employee, after resolving agents by name."""
     return reports.bookings_per_employee(_tables(spark, data_dir))
 
 
 def booking_status_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings per channel and payment status, case and spacing folded."""
     return reports.booking_status_by_channel(_tables(spark, data_dir))
 
 
 def booking_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from application to arrival per channel: count, mean, min, max."""
     return reports.booking_lead_times(_tables(spark, data_dir))
 
 
 def service_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Service uses and revenue per category at current prices."""
     return reports.service_revenue_by_category(_tables(spark, data_dir))
 
 
 def price_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per service in the price log: changes, undated rows, price range, last change."""
     return reports.price_history_summary(_tables(spark, data_dir))
 
 
 def price_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Services whose price differs from the new price of their latest logged change."""
     return reports.price_drift_check(_tables(spark, data_dir))
 
 
 def occupancy_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rooms occupied and stays in house per night and room type."""
     return reports.occupancy_by_day(_tables(spark, data_dir))
 
 
 def monthly_room_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and room type: nights sold, revenue, daily rate, occupancy, RevPAR."""
     return reports.monthly_room_kpis(_tables(spark, data_dir))
 
 
 def approx_distinct_guests_per_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct guests per room type (HyperLogLog++)."""
     return reports.approx_distinct_guests_per_room_type(_tables(spark, data_dir))
 
 
 def approx_bill_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, p90 and p99 of per-stay bill totals from quantile sketches."""
     return reports.approx_bill_quantiles(_tables(spark, data_dir))
 
 
 def approx_top_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Services holding at least 1% of stay-service rows, with their usage."""
     return reports.approx_top_services(_tables(spark, data_dir))
 
 
@@ -258,26 +301,31 @@ def load_guests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load staff; accepted rows and the quarantine are written together."""
     out = new_run_dir(spark, "load_employees")
     return loads.load_employees(_tables(spark, data_dir), out)[0]
 
 
 def load_room_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load room types then rooms; returns accepted rooms with their type's name and rate."""
     out = new_run_dir(spark, "load_room_catalog")
     return loads.load_room_catalog(_tables(spark, data_dir), out)["room_catalog"]
 
 
 def load_service_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load service categories then services; returns the accepted services."""
     out = new_run_dir(spark, "load_service_catalog")
     return loads.load_service_catalog(_tables(spark, data_dir), out)["services"]
 
 
 def load_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load bookings (agents resolved to employees) and their lines; returns accepted bookings."""
     out = new_run_dir(spark, "load_reservations")
     return loads.load_reservations(_tables(spark, data_dir), out)["reservations"]
 
 
 def load_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load stays and their services; returns the accepted stays."""
     out = new_run_dir(spark, "load_stays")
     return loads.load_stays(_tables(spark, data_dir), out)["registration_cards"]
 
@@ -299,11 +347,13 @@ def add_room_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_stay_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number stays densely in check-in order from a high-water mark; store the new mark."""
     out = new_run_dir(spark, "assign_stay_ids")
     return keys.assign_stay_ids(_tables(spark, data_dir), high_water=0, mark_path=f"{out}/mark")
 
 
 def assign_employee_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give employees loaded without ids fresh upper-case UUIDs, written once."""
     out = new_run_dir(spark, "assign_employee_ids")
     return keys.assign_employee_ids(_tables(spark, data_dir), out_path=f"{out}/employees")
 
@@ -313,12 +363,14 @@ def assign_employee_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 # key is made for the run (it never leaves the process).
 
 def generate_accounts(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    """Provision accounts d1..dn for the first employees with encrypted passwords."""
     out = new_run_dir(spark, "generate_accounts")
     return accounts.generate_accounts(_tables(spark, data_dir), key or os.urandom(32),
                                       out_path=f"{out}/users")
 
 
 def decrypt_report(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    """Provision accounts, then list them with decrypted passwords."""
     key = key or os.urandom(32)
     out = new_run_dir(spark, "decrypt_report")
     users = accounts.generate_accounts(_tables(spark, data_dir), key, out_path=f"{out}/users")
@@ -327,6 +379,7 @@ def decrypt_report(spark: SparkSession, data_dir: str, key: bytes | None = None)
 
 def encrypt_guest_documents(spark: SparkSession, data_dir: str,
                             key: bytes | None = None) -> DataFrame:
+    """Encrypt each guest's passport details with AES-256 and write them."""
     out = new_run_dir(spark, "encrypt_guest_documents") + "/guest_documents"
     accounts.encrypt_guest_documents(_tables(spark, data_dir), key or os.urandom(32)) \
         .write.mode("errorifexists").parquet(out)
@@ -335,6 +388,7 @@ def encrypt_guest_documents(spark: SparkSession, data_dir: str,
 
 def decrypt_guest_documents(spark: SparkSession, data_dir: str,
                             key: bytes | None = None) -> DataFrame:
+    """Encrypt passport details, then decrypt them back to text."""
     key = key or os.urandom(32)
     out = new_run_dir(spark, "decrypt_guest_documents") + "/guest_documents"
     accounts.encrypt_guest_documents(_tables(spark, data_dir), key) \
@@ -378,6 +432,7 @@ def _run_trigger_stream(spark: SparkSession, data_dir: str, run: str | None = No
 
 
 def price_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price log kept current from the update feed by the streaming trigger."""
     return price_feed.price_history(spark, _run_trigger_stream(spark, data_dir))
 
 
@@ -392,10 +447,12 @@ def current_services_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_feed_quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Updates from the feed that the trigger rejected, with reasons."""
     return price_feed.quarantine(spark, _run_trigger_stream(spark, data_dir))
 
 
 def daily_price_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged price changes per service and event day from the feed."""
     return price_feed.daily_price_changes(spark, _run_trigger_stream(spark, data_dir))
 
 

@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomledger.plans import accounts, billing, catalog, checks, keys, loads, reports
+from roomledger.plans import accounts, billing, catalog, checks, history, keys, loads, reports
 from roomledger.plans.end_of_day import end_of_day_run as _end_of_day
 from roomledger.sources import snapshot
 from roomledger.streaming import price_feed
@@ -277,6 +277,11 @@ def monthly_room_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_room_kpis(_tables(spark, data_dir))
 
 
+def service_price_at_stay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stay's services at the price in force when the stay began, beside today's price."""
+    return history.service_price_at_stay(_tables(spark, data_dir))
+
+
 def approx_distinct_guests_per_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct guests per room type (HyperLogLog++)."""
     return reports.approx_distinct_guests_per_room_type(_tables(spark, data_dir))

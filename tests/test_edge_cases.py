@@ -322,3 +322,17 @@ def test_stay_ids_continue_from_the_mark(spark, tmp_path):
     ids = keys.assign_stay_ids(t, high_water=100, mark_path=str(tmp_path / "mark"))
     assert sorted((r.registration_card_id, r.new_id) for r in ids.collect()) == [(1, 101), (2, 102)]
     assert spark.read.json(str(tmp_path / "mark")).first().mark == 102
+
+
+def test_price_at_stay_follows_the_log(spark):
+    from roomledger.plans.history import service_price_at_stay
+    log = [(dt.datetime(2024, 5, 1, 9), 1, D("3000.00"), D("2800.00")),
+           (dt.datetime(2024, 5, 10, 8), 1, D("2800.00"), D("2900.00")),   # on check-in day
+           (dt.datetime(2024, 6, 1, 9), 2, D("1500.00"), D("1600.00")),    # after the stay
+           (None, 3, D("2000.00"), D("1.00"))]                             # undated: ignored
+    t = make_tables(spark, price_history=log)
+    got = {r.service_id: r.price_at_stay for r in
+           service_price_at_stay(t).where("registration_card_id = 1").collect()}
+    assert got[1] == D("2800.00")   # the change of the check-in day applies from the next day
+    assert got[2] == D("1500.00")   # before the first change: its old price
+    assert got[3] == D("2000.00")   # no dated change: today's price

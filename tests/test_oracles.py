@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from roomledger.plans import accounts, billing, catalog, checks, keys, loads, reports
+from roomledger.plans import accounts, billing, catalog, checks, history, keys, loads, reports
 from roomledger.sources.tables import Tables
 from tests.oracle import assert_matches_sql
 
@@ -65,6 +65,7 @@ CASES = {
     "price_drift_check": (reports.price_drift_check, reports.PRICE_DRIFT_CHECK_SQL),
     "occupancy_by_day": (reports.occupancy_by_day, reports.OCCUPANCY_BY_DAY_SQL),
     "monthly_room_kpis": (reports.monthly_room_kpis, reports.MONTHLY_ROOM_KPIS_SQL),
+    "service_price_at_stay": (history.service_price_at_stay, history.SERVICE_PRICE_AT_STAY_SQL),
     "load_guests": (lambda t: loads.load_guests(t)[0], loads.LOAD_GUESTS_SQL),
     "load_employees": (lambda t: loads.load_employees(t)[0], loads.LOAD_EMPLOYEES_SQL),
     "load_room_catalog": (lambda t: loads.load_room_catalog(t)["room_catalog"],

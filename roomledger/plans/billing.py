@@ -74,12 +74,12 @@ def guest_bill(t: Tables, room_types: DataFrame | None = None) -> DataFrame:
     """
     grain = (priced_stays(t, room_types)
              .groupBy(GUEST, "check_in_date", "check_out_date", "price_day")
-             .agg(F.first("nights").alias("nights"),
-                  F.sum("services_total").alias("services")))
+             .agg(F.sum("services_total").alias("services")))
     billed = grain.join(guests_once(t.guests), GUEST)
+    room_charge = nights("check_in_date", "check_out_date") * F.col("price_day")
     return billed.select(
         GUEST, "first_name", "last_name", "check_in_date", "check_out_date",
-        money(F.col("nights") * F.col("price_day") + F.col("services")).alias("total_amount"))
+        money(room_charge + F.col("services")).alias("total_amount"))
 
 
 def guest_bill_per_card(t: Tables) -> DataFrame:

@@ -217,7 +217,9 @@ def audited_service_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the latest update per service; write services, history and rejects together."""
     out = new_run_dir(spark, "audited_service_update")
     parts = catalog.audited_service_update(_tables(spark, data_dir))
-    return catalog.write_change_set(parts, out, spark)["services"]
+    written = catalog.write_change_set(parts, out, spark)
+    catalog.append_history(written["history"], f"{out}/price_history")
+    return written["services"]
 
 
 # --- lookups and reports --------------------------------------------------------------

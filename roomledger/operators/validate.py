@@ -89,10 +89,10 @@ def missing_parents(child: DataFrame, child_col: str, parent: DataFrame, parent_
 def rows_differ_by_key(df: DataFrame, key: str) -> DataFrame:
     """Keys whose rows are not all identical (one row per such key).
 
-    The smallest and largest whole rows per key differ exactly when the key's
-    rows differ; both are partial aggregates, so a hot key stays cheap.
+    Counts distinct whole rows per key with two hash aggregates; both combine
+    map-side, so a key or a row with very many copies stays cheap.
     """
-    whole = F.struct(*[F.col(c) for c in df.columns])
-    return (df.groupBy(key).agg(F.min(whole).alias("_lo"), F.max(whole).alias("_hi"))
-            .where(~F.col("_lo").eqNullSafe(F.col("_hi")))
+    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+            .groupBy(key).agg(F.count(F.lit(1)).alias("_variants"))
+            .where(F.col("_variants") > 1)
             .select(key))

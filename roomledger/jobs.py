@@ -28,7 +28,7 @@ def _tables(spark: SparkSession, data_dir: str) -> Tables:
 # --- billing --------------------------------------------------------------------------
 
 def guest_bill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bill every guest at the original grain and write the bill to a new table."""
+    """Bill every guest per (guest, dates, daily rate) and write the bill to a new table."""
     path = new_run_dir(spark, "guest_bill") + "/bill"
     billing.write_bill(billing.guest_bill(_tables(spark, data_dir)), path)
     return spark.read.parquet(path)

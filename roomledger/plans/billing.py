@@ -66,7 +66,7 @@ def priced_stays(t: Tables, room_types: DataFrame | None = None) -> DataFrame:
 
 
 def guest_bill(t: Tables, room_types: DataFrame | None = None) -> DataFrame:
-    """The bill at the original grain (guest, check-in, check-out, daily rate).
+    """The bill at its grain: (guest, check-in, check-out, daily rate).
 
     One room charge per grain row plus the services of every stay in it: two
     equally priced rooms on the same dates are charged once.  The rate is a

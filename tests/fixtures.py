@@ -1,4 +1,4 @@
-"""Small hand-built hotel tables, shaped like the original seed data.
+"""Small hand-built hotel tables: two guests, four rooms, ten services, two stays.
 
 All names, phones and e-mail addresses are made up for the tests.
 """

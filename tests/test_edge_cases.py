@@ -68,6 +68,7 @@ def test_guest_without_stay_is_absent(spark):
     assert {r.guest_id for r in bill.collect()} == {1, 2}
 
 
+# Made-up addresses for the tests.
 VALID = ["kim@host.org", "KIM@HOST.ORG", "a@b.c", "a b@c.d", "a@@b.c", "a@b..c", "a@b.c d!",
          "o'x@b.c", "я1@b.c"]
 INVALID = ["a_@b.c", "a@b-.c", "a@b", "@b.c", "a@.c", "a@b.", "<a@b.c>", 'a"b@c.d',

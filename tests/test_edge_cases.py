@@ -337,3 +337,27 @@ def test_price_at_stay_follows_the_log(spark):
     assert got[1] == D("2800.00")   # the change of the check-in day applies from the next day
     assert got[2] == D("1500.00")   # before the first change: its old price
     assert got[3] == D("2000.00")   # no dated change: today's price
+
+
+def test_differing_guest_copies_bill_once_under_the_smallest_name(spark):
+    rows = seed_rows()
+    g1 = rows["guests"][0]
+    # A made-up second spelling of guest 1.
+    other = (1, "Алла", "Яшина") + g1[3:]
+    t = make_tables(spark, rows, guests=[g1, other, g1, rows["guests"][1]])
+    bill = [r for r in billing.guest_bill(t).collect() if r.guest_id == 1]
+    assert [(r.first_name, r.last_name, r.total_amount) for r in bill] == \
+        [("Алла", "Яшина", D("20500.00"))]
+
+
+def test_restore_refuses_a_missing_table(spark, tmp_path):
+    from roomledger.sources.snapshot import export_snapshot, restore_snapshot
+    t = make_tables(spark)
+    import shutil
+    export_snapshot(spark, {"services": t.services, "rooms": t.rooms}, str(tmp_path / "snap"))
+    # An incomplete copy of the snapshot: the manifest and one of its two tables.
+    for part in ("_manifest", "services"):
+        shutil.copytree(tmp_path / "snap" / part, tmp_path / "partial" / part)
+    status = {r.table_name: r.restored for r in
+              restore_snapshot(spark, str(tmp_path / "partial"), str(tmp_path / "back")).collect()}
+    assert status == {"services": True, "rooms": False}

@@ -6,12 +6,13 @@ so no text leaves the JVM and no shuffle is needed.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomledger.llm.texts import let
+
 WINDOW = 5  # words of a repeated passage
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -45,11 +46,6 @@ RULES = (
 )
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of ``value``, which is computed once however often the body uses it."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def without(text: Column, characters: str) -> Column:
     """How many characters of ``text`` are among ``characters``."""
     return (F.length(text) - F.length(F.translate(text, characters, ""))).cast("long")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from roomledger.session import new_run_dir
+
 #: What makes the function that a task applies to each of its texts.
 Maker = Callable[[], Callable[[str | None], tuple]]
 
@@ -48,6 +50,13 @@ def fold_of(doc_id: Column, folds: int = 5) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to a new table in the shared folder and read back, so made only once."""
+    path = new_run_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def bounded_sample(rows: DataFrame, most: int, key: str = "doc_id") -> DataFrame:
     """About ``most`` rows chosen evenly by a hash of ``key``; all rows if there are fewer.
 

@@ -425,51 +425,44 @@ def snapshot_restore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- the update feed as streams -----------------------------------------------------------
 
-FEED_FILE = "price_updates.parquet"
-
-
-def _run_trigger_stream(spark: SparkSession, data_dir: str, run: str | None = None) -> str:
-    """Run the price trigger stream over the feed until it has caught up; returns its output."""
-    run = run or new_run_dir(spark, "price_feed")
-    query = price_feed.run_price_changes(
-        spark, price_feed.read_feed(spark, data_dir, FEED_FILE),
-        _tables(spark, data_dir).services, f"{run}/changes", f"{run}/checkpoint")
-    query.awaitTermination()
-    return f"{run}/changes"
+def _ingested(spark: SparkSession, data_dir: str) -> str:
+    """Stream the feed into a new typed table until it has caught up; returns the table's folder."""
+    run = new_run_dir(spark, "price_feed")
+    price_feed.run_ingest(price_feed.read_feed(spark, f"{data_dir}/price_updates.parquet"),
+                          f"{run}/feed", f"{run}/checkpoint").awaitTermination()
+    return f"{run}/feed"
 
 
 def price_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price log kept current from the update feed by the streaming trigger."""
-    return price_feed.price_history(spark, _run_trigger_stream(spark, data_dir))
+    """The price log that follows from the update feed, each old price chained from the last."""
+    return price_feed.price_history(spark.read.parquet(_ingested(spark, data_dir)),
+                                    _tables(spark, data_dir).services)
 
 
 def current_services_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the trigger stream, then upsert its changes into the catalog table per micro-batch."""
-    run = new_run_dir(spark, "price_feed")
-    changes = _run_trigger_stream(spark, data_dir, run)
-    services = _tables(spark, data_dir).services
-    price_feed.run_catalog_upserts(spark, changes, services, f"{run}/catalog",
-                                   f"{run}/catalog_checkpoint").awaitTermination()
-    return price_feed.latest_catalog(spark, f"{run}/catalog", services)
+    """Stream the feed into a table, and the table's changes into the service catalog."""
+    feed, services = _ingested(spark, data_dir), _tables(spark, data_dir).services
+    run = new_run_dir(spark, "catalog")
+    price_feed.run_catalog_upserts(spark, feed, services, f"{run}/versions",
+                                   f"{run}/checkpoint").awaitTermination()
+    return price_feed.latest_catalog(spark, f"{run}/versions", services)
 
 
 def price_feed_quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Updates from the feed that the trigger rejected, with reasons."""
-    return price_feed.quarantine(spark, _run_trigger_stream(spark, data_dir))
+    """Updates from the feed that are refused, with reasons."""
+    return price_feed.quarantine(spark.read.parquet(_ingested(spark, data_dir)),
+                                 _tables(spark, data_dir).services)
 
 
 def daily_price_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged price changes per service and event day from the feed."""
-    return price_feed.daily_price_changes(spark, _run_trigger_stream(spark, data_dir))
+    return price_feed.daily_price_changes(spark.read.parquet(_ingested(spark, data_dir)),
+                                          _tables(spark, data_dir).services)
 
 
 def ingest_price_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the feed into a typed table, each update id once."""
-    run = new_run_dir(spark, "ingest_price_feed")
-    query = price_feed.run_ingest(price_feed.read_feed(spark, data_dir, FEED_FILE),
-                                  f"{run}/feed", f"{run}/checkpoint")
-    query.awaitTermination()
-    return spark.read.parquet(f"{run}/feed")
+    return spark.read.parquet(_ingested(spark, data_dir))
 
 
 # --- the daily chain --------------------------------------------------------------------

@@ -25,11 +25,15 @@ CARD, GUEST, SERVICE = "registration_card_id", "guest_id", "service_id"
 
 
 def guests_once(guests: DataFrame) -> DataFrame:
-    """One row per guest id; differing copies give the smallest (first, last) name."""
+    """One row per guest id; differing copies give the smallest (first, last) name.
+
+    The rows are dealt again after grouping: Spark splits a busy guest's stays only
+    where both sides of the join come straight from an exchange.
+    """
     return (guests.where(F.col(GUEST).isNotNull())
             .groupBy(GUEST)
             .agg(F.min(F.struct("first_name", "last_name")).alias("_name"))
-            .select(GUEST, "_name.first_name", "_name.last_name"))
+            .select(GUEST, "_name.first_name", "_name.last_name").hint("rebalance"))
 
 
 def service_totals(card_services: DataFrame, services: DataFrame) -> DataFrame:

@@ -139,7 +139,7 @@ def check_foreign_keys(t: Tables) -> DataFrame:
 
 def unused_service_rows(t: Tables) -> DataFrame:
     """Services no stay has taken (plain key absence)."""
-    return t.services.join(t.card_services.select("service_id"), "service_id", "left_anti")
+    return t.services.join(t.card_services.select("service_id").distinct(), "service_id", "left_anti")
 
 
 def check_delete_restrict(t: Tables) -> DataFrame:

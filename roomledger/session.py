@@ -24,6 +24,9 @@ RECOMMENDED_CONF = {
     # Broadcast only sides Spark has measured below this size; larger sides
     # shuffle.  AQE re-checks the size at run time from shuffle statistics.
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
+    # State of streams on disk, so that remembering every id does not need memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -50,18 +53,17 @@ def local_session(app: str = "roomledger", cores: int = 8, checkpoint_dir: str |
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job side tables.
 
-    Read from the session: ``spark.checkpoint.dir`` first, then the
-    SparkContext checkpoint directory, then the session's warehouse folder
-    (where tables are stored anyway).  Never a machine-local temporary folder.
+    Read from the session: ``spark.checkpoint.dir`` first, then the SparkContext
+    checkpoint directory, then the warehouse folder if it is not a local one.  Only
+    a session with a local master may fall back to a local warehouse.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if conf_dir:
         return conf_dir.rstrip("/")
-    ctx_dir = spark.sparkContext.getCheckpointDir()
-    if ctx_dir:
-        return ctx_dir.rstrip("/")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-    if warehouse:
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None) or ""
+    is_local = warehouse.startswith(("file:", "/")) or ":" not in warehouse
+    master = spark.sparkContext.master
+    if warehouse and (not is_local or master.split("[")[0] == "local"):
         return warehouse.rstrip("/") + "/roomledger"
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 

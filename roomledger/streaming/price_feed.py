@@ -1,222 +1,124 @@
 """The service update feed as Structured Streaming jobs.
 
-The update trigger of the hotel schema becomes one stateful streaming query:
-
-    feed (file source, declared schema)
-      -> de-duplicate update_id               redelivered copies dropped (see below)
-      -> left join the static service catalog  (known service, starting price and name)
-      -> groupBy(service_id).applyInPandasWithState
-             state per service = current price, name, batch sequence
-      -> file sink partitioned by ``kind``     exactly-once per batch id (sink metadata log)
-
-Within a micro-batch each service's updates apply one at a time in arrival
-order (received_at, update_id), starting from the state (or the catalog on
-first sight).  The group function emits:
-
-* ``history``   one row per accepted price assignment, old price chained from
-                the previous accepted one (equal prices included);
-* ``rejected``  the reason for each refused update;
-* ``current``   the service's name and price after the batch (an upsert record);
-* ``daily``     logged changes per event day, summed over batches by readers.
-
-A second stream (``run_catalog_upserts``) follows the ``current`` records and
-upserts each micro-batch into the catalog table, one committed version per
-batch id.
-
-Restarting from the checkpoint resumes after the last committed batch; the
-file sink ignores a re-run batch id, so no row is lost or repeated.  The
-trigger's state is one small record per service, so it does not grow with
-the feed.
-
-De-duplication: a redelivered copy repeats its original exactly, arrival time
-(``received_at``) included, and arrival times only move forward.  So with a
-watermark on the arrival time, ``dropDuplicatesWithinWatermark`` drops every
-copy (one that comes within the horizon hits the state, a later one is
-older than the watermark) while its state holds only the ids of the last
-horizon, not every id ever seen.  ``withWatermark`` needs a zoned timestamp,
-so the zone-less arrival time is cast for the watermark only.  Pass
-``dedupe_horizon=None`` to keep every id instead (unbounded state).
+    feed files -> ``run_ingest``: every update id once, in a typed feed table
+    feed table -> ``price_history``, ``quarantine``, ``daily_price_changes``,
+                  ``current_services``: what the updates did, as DataFrames
+    feed table -> ``run_catalog_upserts``: the catalog, a new version per micro-batch
+
+Updates apply one at a time in arrival order (received_at, update_id).  Files
+may come in any order, late or again, so nothing is decided from one micro-batch
+alone: each result follows from the feed table as a whole, and an update that
+turns up behind newer ones changes the old price of its successor.
+
+Restarts resume after the last committed batch.  De-duplication remembers every
+update id, which is what makes it lossless; keep its state in RocksDB
+(``session.RECOMMENDED_CONF`` sets it), so that it does not have to fit in memory.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from roomledger.sources.schemas import SCHEMAS
 
 FEED_SCHEMA = SCHEMAS["price_updates"]
 
-OUTPUT_SCHEMA = (
-    "kind string, update_id bigint, service_id bigint, change_date timestamp_ntz, "
-    "old_price decimal(18,2), new_price decimal(18,2), reason string, service_name string, "
-    "price decimal(10,2), seq bigint, day date, changes bigint")
-STATE_SCHEMA = "price decimal(10,2), name string, seq bigint"
-OUTPUT_COLUMNS = [c.split()[0] for c in OUTPUT_SCHEMA.split(", ")]
-
 
-# Files per micro-batch: bounds a batch, and so the share of it that one busy
-# service brings to a single pandas group, also when catching up on a backlog.
-MAX_FILES_PER_TRIGGER = 64
+def read_feed(spark: SparkSession, feed_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The update feed as a stream: the Parquet file, or every file of the folder, at ``feed_path``.
 
-
-def read_feed(spark: SparkSession, feed_dir: str, file_glob: str | None = None,
-              max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """The update feed as a stream: every (matching) Parquet file of ``feed_dir``."""
+    Results do not depend on how files fall into micro-batches;
+    ``max_files_per_trigger`` only bounds the size of one.
+    """
     reader = spark.readStream.schema(FEED_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(feed_dir)
-
-
-DEDUPE_HORIZON = "30 days"
-
-
-def deduplicate(feed: DataFrame, horizon: str | None = DEDUPE_HORIZON) -> DataFrame:
-    """Keep each update id once, at its first delivery."""
-    if horizon is None:
-        return feed.dropDuplicates(["update_id"])
-    return (feed.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-            .withWatermark("_arrival", horizon)
-            .dropDuplicatesWithinWatermark(["update_id"])
-            .drop("_arrival"))
-
-
-def _frame(rows: dict) -> dict:
-    """One block of output rows as column lists; absent columns are NULL."""
-    n = len(next(iter(rows.values())))
-    return {c: list(rows[c]) if c in rows else [None] * n for c in OUTPUT_COLUMNS}
-
-
-def _stack(blocks: list[dict]) -> pd.DataFrame:
-    return pd.DataFrame({c: [v for b in blocks for v in b[c]] for c in OUTPUT_COLUMNS})
-
-
-def _apply_updates(key, batches, state):
-    """Apply one service's updates of a micro-batch in arrival order (vectorised)."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(["received_at", "update_id"], kind="mergesort").reset_index(drop=True)
-    service_id = key[0]
-    n = len(pdf)
-    if not bool(pdf["_known"].iloc[0]):
-        yield _stack([_frame({"kind": ["rejected"] * n, "update_id": pdf["update_id"],
-                              "service_id": [service_id] * n,
-                              "reason": ["unknown_service"] * n})])
-        return
-    if state.exists:
-        price, name, seq = state.get
-    else:
-        price, name, seq = pdf["_p0"].iloc[0], pdf["_name0"].iloc[0], 0
-    start_ok = price is not None and not pd.isna(price) and price > 0
-
-    new_prices = pdf["new_price"].to_numpy(dtype=object)
-    assigns = pdf["new_price"].notna().to_numpy()
-    new_positive = (pd.to_numeric(pdf["new_price"], errors="coerce") > 0).to_numpy()
-    accepted_price = assigns & new_positive & start_ok
-    rejected = assigns & ~accepted_price
-
-    # Old price of each accepted assignment: the previous accepted one, else the state's.
-    idx = np.arange(n, dtype=float)
-    prev = pd.Series(np.where(accepted_price, idx, np.nan)).ffill().shift(1).to_numpy()
-    has_prev = ~np.isnan(prev)
-    prev_idx = np.where(has_prev, prev, 0).astype(int)
-    old_prices = np.where(has_prev, new_prices[prev_idx], price)
-
-    out = []
-    if accepted_price.any():
-        acc = pdf[accepted_price]
-        out.append(_frame({
-            "kind": ["history"] * len(acc), "update_id": acc["update_id"].to_numpy(),
-            "service_id": [service_id] * len(acc),
-            "change_date": list(acc["received_at"]),
-            "old_price": old_prices[accepted_price], "new_price": new_prices[accepted_price]}))
-        days = acc["updated_at"].dt.floor("D").value_counts()
-        out.append(_frame({"kind": ["daily"] * len(days), "service_id": [service_id] * len(days),
-                           "day": [d.date() for d in days.index],
-                           "changes": days.to_numpy()}))
-    if rejected.any():
-        rej = pdf[rejected]
-        reasons = np.where(new_positive[rejected], "bad_old_price", "bad_new_price")
-        out.append(_frame({"kind": ["rejected"] * len(rej), "update_id": rej["update_id"].to_numpy(),
-                           "service_id": [service_id] * len(rej), "reason": reasons}))
-
-    if accepted_price.any():
-        price = new_prices[np.flatnonzero(accepted_price)[-1]]
-    names = pdf["new_name"].to_numpy(dtype=object)
-    renamed = ~rejected & pdf["new_name"].notna().to_numpy()
-    if renamed.any():
-        name = names[np.flatnonzero(renamed)[-1]]
-    seq += 1
-    state.update((price, name, seq))
-    out.append(_frame({"kind": ["current"], "service_id": [service_id],
-                       "service_name": [name], "price": [price], "seq": [seq]}))
-    yield _stack(out)
-
-
-def price_changes(feed: DataFrame, services: DataFrame,
-                  dedupe_horizon: str | None = DEDUPE_HORIZON) -> DataFrame:
-    """The stateful trigger over a feed stream; rows of every output ``kind``."""
-    catalog = services.select("service_id", F.col("price").alias("_p0"),
-                              F.col("service_name").alias("_name0"),
-                              F.lit(True).alias("_known"))
-    updates = (deduplicate(feed, dedupe_horizon)
-               .join(catalog, "service_id", "left")
-               .withColumn("_known", F.coalesce("_known", F.lit(False))))
-    return updates.groupBy("service_id").applyInPandasWithState(
-        _apply_updates, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def run_price_changes(spark: SparkSession, feed: DataFrame, services: DataFrame, out_dir: str,
-                      checkpoint_dir: str, trigger: dict | None = None,
-                      dedupe_horizon: str | None = DEDUPE_HORIZON):
-    """Start (or resume) the trigger stream into ``out_dir``; returns the StreamingQuery.
-
-    With the default trigger (availableNow) the query processes what has
-    arrived and stops; pass e.g. ``{"processingTime": "1 minute"}`` to keep it running.
+    # As a pattern, the path may name a single file, which a stream does not accept otherwise.
+    return reader.parquet(f"{feed_path[:-1]}[{feed_path[-1]}]" if feed_path[-1].isalnum() else feed_path)
+
+
+def run_ingest(feed: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None):
+    """Append each update id once to a typed feed table; returns the StreamingQuery.
+
+    Nothing else is filtered; other jobs decide what an update means.  With the
+    default trigger (availableNow) the query processes what has arrived and
+    stops; pass e.g. ``{"processingTime": "1 minute"}`` to keep it running.
     """
-    writer = (price_changes(feed, services, dedupe_horizon).writeStream.format("parquet")
-              .option("path", out_dir).option("checkpointLocation", checkpoint_dir)
-              .partitionBy("kind").outputMode("append"))
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    writer = (feed.dropDuplicates(["update_id"]).writeStream.format("parquet")
+              .option("path", table_dir).option("checkpointLocation", checkpoint_dir)
+              .outputMode("append"))
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-# --- views over the trigger stream's output ---------------------------------------------
+# --- what the updates did -----------------------------------------------------------------
 
-def _kind(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
-    return spark.read.parquet(out_dir).where(F.col("kind") == kind)
+def _arrival() -> Column:
+    return F.struct("received_at", "update_id")
 
 
-def price_history(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _kind(spark, out_dir, "history").select(
-        "update_id", "change_date", "service_id", "old_price", "new_price")
+def judged(updates: DataFrame, services: DataFrame) -> DataFrame:
+    """``updates`` with ``start_price`` from the catalog and the ``reason`` of each refusal.
 
+    A price is refused if it is not positive, or if the service had no positive
+    price to start from: then no update of its price can ever be accepted.
+    """
+    catalog = services.select("service_id", F.col("price").alias("start_price"),
+                              F.lit(True).alias("known"))
+    assigns = F.col("new_price").isNotNull()
+    return updates.join(catalog, "service_id", "left").withColumn(
+        "reason", F.when(F.col("known").isNull(), "unknown_service")
+        .when(assigns & (F.col("new_price") <= 0), "bad_new_price")
+        .when(assigns & ~F.coalesce(F.col("start_price") > 0, F.lit(False)), "bad_old_price")
+    ).drop("known")
 
-def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _kind(spark, out_dir, "rejected").select("update_id", "service_id", "reason")
 
+def accepted_prices(updates: DataFrame, services: DataFrame) -> DataFrame:
+    return judged(updates, services).where("reason is null and new_price is not null")
 
-def daily_price_changes(spark: SparkSession, out_dir: str) -> DataFrame:
-    return (_kind(spark, out_dir, "daily").groupBy("day", "service_id")
-            .agg(F.sum("changes").cast("bigint").alias("changes")))
 
+def price_history(updates: DataFrame, services: DataFrame) -> DataFrame:
+    """One row per accepted price, with the price before it; equal prices included.
 
-def current_services(spark: SparkSession, out_dir: str, services: DataFrame) -> DataFrame:
-    """The catalog with each service's latest upsert record applied."""
-    latest = (_kind(spark, out_dir, "current").groupBy("service_id")
-              .agg(F.max(F.struct("seq", "service_name", "price")).alias("_c")))
-    merged = services.join(latest, "service_id", "left")
-    has = F.col("_c").isNotNull()
-    return merged.select(
-        "service_id",
-        F.when(has, F.col("_c.service_name")).otherwise(F.col("service_name")).alias("service_name"),
+    A busy service is split by day of arrival: the last price of each day is found
+    first and carried over to the next day that has updates.
+    """
+    prices = accepted_prices(updates, services).withColumn("day", F.to_date("received_at"))
+    in_day = Window.partitionBy("service_id", "day").orderBy("received_at", "update_id")
+    carried = prices.groupBy("service_id", "day").agg(
+        F.max_by("new_price", _arrival()).alias("last")).select(
+        "service_id", "day", F.lag("last").over(
+            Window.partitionBy("service_id").orderBy("day")).alias("carried"))
+    return (prices.withColumn("before", F.lag("new_price").over(in_day))
+            .join(carried, ["service_id", "day"])
+            .select("update_id", F.col("received_at").alias("change_date"), "service_id",
+                    F.coalesce("before", "carried", "start_price").cast("decimal(18,2)").alias("old_price"),
+                    F.col("new_price").cast("decimal(18,2)").alias("new_price")))
+
+
+def quarantine(updates: DataFrame, services: DataFrame) -> DataFrame:
+    """The refused updates, with reasons."""
+    return judged(updates, services).where("reason is not null").select(
+        "update_id", "service_id", "reason")
+
+
+def daily_price_changes(updates: DataFrame, services: DataFrame) -> DataFrame:
+    """Accepted prices per service and event day."""
+    return accepted_prices(updates, services).groupBy(
+        F.to_date("updated_at").alias("day"), "service_id").agg(F.count("*").alias("changes"))
+
+
+def current_services(updates: DataFrame, services: DataFrame) -> DataFrame:
+    """The catalog after all updates: each service's last accepted price and name."""
+    latest = judged(updates, services).where("reason is null").groupBy("service_id").agg(
+        F.max_by("new_price", F.when(F.col("new_price").isNotNull(), _arrival())).alias("last_price"),
+        F.max_by("new_name", F.when(F.col("new_name").isNotNull(), _arrival())).alias("last_name"))
+    return services.join(latest, "service_id", "left").select(
+        "service_id", F.coalesce("last_name", "service_name").alias("service_name"),
         "service_category_id",
-        F.when(has, F.col("_c.price")).otherwise(F.col("price")).cast("decimal(10,2)").alias("price"))
+        F.coalesce("last_price", "price").cast("decimal(10,2)").alias("price"))
 
 
 # --- the catalog table, upserted per micro-batch ----------------------------------------
@@ -241,59 +143,29 @@ def latest_catalog(spark: SparkSession, catalog_dir: str, services: DataFrame) -
     return spark.read.parquet(last[0]["path"]) if last else services
 
 
-def _upsert_batch(spark: SparkSession, services: DataFrame, catalog_dir: str):
-    import uuid
+def run_catalog_upserts(spark: SparkSession, table_dir: str, services: DataFrame,
+                        catalog_dir: str, checkpoint_dir: str, trigger: dict | None = None):
+    """Follow the feed table and bring the catalog's touched services up to date.
 
+    Every batch writes a new catalog version and then records it in an append-only
+    log; a batch id already in the log is skipped, so a batch retried after a
+    restart changes nothing.  Readers take the newest logged version.
+    """
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        log = _version_log(spark, catalog_dir)
-        if log.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
-            return  # this batch id was committed before a restart
-        previous = latest_catalog(spark, catalog_dir, services)
-        changed = (batch.where(F.col("kind") == "current").groupBy("service_id")
-                   .agg(F.max(F.struct("seq", "service_name", "price")).alias("_c")))
-        merged = previous.join(changed, "service_id", "left")
-        has = F.col("_c").isNotNull()
-        catalog = merged.select(
-            "service_id",
-            F.when(has, F.col("_c.service_name")).otherwise(F.col("service_name"))
-            .alias("service_name"),
-            "service_category_id",
-            F.when(has, F.col("_c.price")).otherwise(F.col("price")).cast("decimal(10,2)")
-            .alias("price"))
+        if _version_log(spark, catalog_dir).where(F.col("batch_id") == batch_id).limit(1).count():
+            return  # committed before a restart
+        touched = batch.select("service_id").distinct()
+        updates = spark.read.parquet(table_dir).join(touched, "service_id", "left_semi")
+        changed = current_services(updates, services.join(touched, "service_id", "left_semi"))
+        catalog = latest_catalog(spark, catalog_dir, services).join(
+            touched, "service_id", "left_anti").unionByName(changed)
         path = f"{catalog_dir}/v{batch_id:010d}-{uuid.uuid4().hex[:8]}"
         catalog.write.mode("errorifexists").parquet(path)
         spark.createDataFrame([(batch_id, path)], VERSION_LOG_SCHEMA).coalesce(1) \
             .write.mode("append").json(f"{catalog_dir}/{VERSION_LOG}")
-    return upsert
-
-
-def run_catalog_upserts(spark: SparkSession, changes_dir: str, services: DataFrame,
-                        catalog_dir: str, checkpoint_dir: str, trigger: dict | None = None):
-    """Follow the trigger's change log and upsert each micro-batch into the catalog table.
-
-    Every batch writes a new catalog version (the previous version with the
-    batch's services replaced) and then records it in an append-only version
-    log; a batch id already in the log is skipped, so a retried batch after a
-    restart changes nothing.  Readers take the newest logged version.
-    """
-    changes = (spark.readStream.schema(OUTPUT_SCHEMA).parquet(changes_dir)
-               .where(F.col("kind") == "current"))
-    writer = (changes.writeStream.foreachBatch(_upsert_batch(spark, services, catalog_dir))
-              .option("checkpointLocation", checkpoint_dir))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
-
-
-# --- ingestion ------------------------------------------------------------------------
-
-def run_ingest(feed: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None,
-               dedupe_horizon: str | None = DEDUPE_HORIZON):
-    """Append each update id once, at its first delivery, to a typed feed table.
 
-    Nothing else is filtered; downstream jobs decide what an update means.
-    """
-    writer = (deduplicate(feed, dedupe_horizon).writeStream.format("parquet")
-              .option("path", table_dir).option("checkpointLocation", checkpoint_dir)
-              .outputMode("append"))
+    writer = (spark.readStream.schema(FEED_SCHEMA).parquet(table_dir).writeStream
+              .foreachBatch(upsert).option("checkpointLocation", checkpoint_dir))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 

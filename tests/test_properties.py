@@ -73,43 +73,30 @@ def test_purge_law(spark, odd):
         rows_of(Tables(spark, odd).services)
 
 
-def test_stream_over_several_batches_and_a_restart_equals_batch_result(spark, sf001, tmp_path):
+def test_feed_results_do_not_depend_on_file_order_restarts_or_copies(spark, sf001, tmp_path):
     feed = spark.read.parquet(f"{sf001}/price_updates.parquet")
     services = Tables(spark, sf001).services
-    # Split the feed into arrival-ordered files; the second half arrives after a restart.
-    arrival = feed.withColumn("_part", F.ntile(6).over(Window.orderBy("received_at", "update_id")))
-    src = tmp_path / "feed"
-    parts = sorted(r._part for r in arrival.select("_part").distinct().collect())
-    def deliver(part):
-        (arrival.where(F.col("_part") == part).drop("_part").coalesce(1)
-         .write.parquet(str(src / f"part-{part}")))
-    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    table, ck_ingest = str(tmp_path / "feed_table"), str(tmp_path / "ck_ingest")
-    for part in parts[:3]:
-        deliver(part)
-    price_feed.run_price_changes(spark, price_feed.read_feed(spark, str(src) + "/*", None, 1),
-                                 services, out, ck).awaitTermination()
-    price_feed.run_ingest(price_feed.read_feed(spark, str(src) + "/*", None, 1),
-                          table, ck_ingest).awaitTermination()
-    catalog, ck_catalog = str(tmp_path / "catalog"), str(tmp_path / "ck_catalog")
-    price_feed.run_catalog_upserts(spark, out, services, catalog, ck_catalog).awaitTermination()
-    for part in parts[3:]:
-        deliver(part)
-    # Redeliver the first file again: its ids were seen before the restart.
-    (arrival.where(F.col("_part") == parts[0]).drop("_part").coalesce(1)
-     .write.parquet(str(src / "again")))
-    price_feed.run_price_changes(spark, price_feed.read_feed(spark, str(src) + "/*", None, 1),
-                                 services, out, ck).awaitTermination()
-    price_feed.run_ingest(price_feed.read_feed(spark, str(src) + "/*", None, 1),
-                          table, ck_ingest).awaitTermination()
-    assert_matches_sql(spark.read.parquet(table), sf001, price_feed.INGEST_PRICE_FEED_SQL)
-    price_feed.run_catalog_upserts(spark, out, services, catalog, ck_catalog).awaitTermination()
+    source, table, catalog = (str(tmp_path / x) for x in ("feed", "table", "catalog"))
+    # Every file mixes early and late arrivals, and each is a micro-batch of its own.
+    parts = feed.withColumn("_part", F.pmod(F.xxhash64("update_id"), F.lit(6)))
+
+    def deliver(condition):
+        parts.where(condition).repartition("_part").drop("_part").write.mode("append").parquet(source)
+        price_feed.run_ingest(price_feed.read_feed(spark, source, 1), table,
+                              str(tmp_path / "ck")).awaitTermination()
+        price_feed.run_catalog_upserts(spark, table, services, catalog,
+                                       str(tmp_path / "ck_catalog")).awaitTermination()
+
+    deliver("_part >= 3")
+    deliver("_part <= 3")  # after a restart, with one file delivered again
+    updates = spark.read.parquet(table)
+    assert_matches_sql(updates, sf001, price_feed.INGEST_PRICE_FEED_SQL)
+    assert_matches_sql(price_feed.price_history(updates, services), sf001,
+                       price_feed.PRICE_AUDIT_STREAM_SQL)
+    assert_matches_sql(price_feed.quarantine(updates, services), sf001,
+                       price_feed.PRICE_FEED_QUARANTINE_STREAM_SQL)
+    assert_matches_sql(price_feed.daily_price_changes(updates, services), sf001,
+                       price_feed.DAILY_PRICE_CHANGES_STREAM_SQL)
     assert_matches_sql(price_feed.latest_catalog(spark, catalog, services), sf001,
                        price_feed.CURRENT_SERVICES_STREAM_SQL)
     assert spark.read.json(f"{catalog}/_versions").count() >= 2
-    assert_matches_sql(price_feed.price_history(spark, out), sf001,
-                       price_feed.PRICE_AUDIT_STREAM_SQL)
-    assert_matches_sql(price_feed.current_services(spark, out, services), sf001,
-                       price_feed.CURRENT_SERVICES_STREAM_SQL)
-    assert_matches_sql(price_feed.daily_price_changes(spark, out), sf001,
-                       price_feed.DAILY_PRICE_CHANGES_STREAM_SQL)

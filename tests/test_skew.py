@@ -50,3 +50,30 @@ def test_hot_keys_give_exact_results(spark, skewed, name, fn, sql):
 def test_hot_share_is_real(spark, skewed):
     stays = spark.read.parquet(f"{skewed}/registration_cards.parquet")
     assert stays.where("guest_id = 1").count() >= stays.count() // 3
+
+
+@pytest.fixture()
+def small_thresholds(spark):
+    """Settings under which a few thousand rows count as a skewed partition."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
+
+
+def test_a_busy_guests_stays_are_split(spark, skewed, small_thresholds):
+    bill = billing.guest_bill_per_card(Tables(spark, skewed))
+    bill.collect()
+    plan = bill._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin(skew=true) [guest_id" in plan

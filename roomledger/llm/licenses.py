@@ -131,7 +131,8 @@ def scan(text: str | None) -> tuple:
     """The licence facts of one text, in the order of ``FIELDS``."""
     # One character a byte: letters beyond ASCII stay word characters, whatever their bytes.
     words = (text or "").encode("utf-8", "replace").lower().translate(_TO_SPACE).decode("latin-1")
-    words = f" {' '.join(x for x in words.split(' ') if x)} "
+    parts = [x for x in words.split(" ") if x]
+    words = f" {' '.join(parts)} "
     starts, base, labels, tags = [], set(), set(), []
     number = seen = 0
     for end, phrase in sorted((end - len(phrase) - 1, phrase)
@@ -150,7 +151,7 @@ def scan(text: str | None) -> tuple:
     for label in labels:
         doubt *= 1 - WEIGHTS.get(label, USUAL_WEIGHT)
     verdicts = [allows_any_use(e) for e in expressions]
-    return (max(0, words.count(" ") - 1), len(starts), min(starts, default=None),
+    return (len(parts), len(starts), min(starts, default=None),
             max(starts, default=None), ",".join(sorted(base)), ",".join(sorted(labels)), 1 - doubt,
             [" ".join(e) for e in expressions], all(verdicts) if verdicts else None)
 

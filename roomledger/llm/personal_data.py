@@ -27,6 +27,7 @@ ROUNDS = 3
 SURE = 0.7          # score from which a pattern is trusted
 LEAST_SEEDS = 3     # different seeds that a trusted pattern needs
 NEW_KIND = "context"
+BLOCK = 200         # matches of a text that are placed together
 
 
 def digits_of(value: Column) -> Column:
@@ -75,17 +76,26 @@ _SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
 
 def places(text: Column, hint: str, pattern: str) -> Column:
     """Start, end, value and the text just before of all matches, in characters."""
+    def add(done: Column, x: Column) -> Column:
+        return let(done["at"] + F.length(x["b"]), lambda start: F.struct(
+            (start + F.length(x["v"])).alias("at"),
+            F.concat(done["found"], F.array(F.struct(
+                start.alias("start"), (start + F.length(x["v"])).alias("end"),
+                x["v"].alias("value"), F.right(x["b"], F.lit(200)).alias("before")))).alias("found")))
+
+    def add_block(done: Column, block: Column) -> Column:
+        first = F.struct(done["at"].alias("at"), F.array().cast(_SPANS).alias("found"))
+        return let(F.aggregate(block, first, add), lambda new: F.struct(
+            new["at"].alias("at"), F.concat(done["found"], F.array(new["found"])).alias("found")))
+
     def build(between: Column, values: Column) -> Column:
-        return F.aggregate(
-            F.transform(values, lambda v, i: F.struct(F.get(between, i).alias("b"), v.alias("v"))),
-            F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("found")),
-            lambda done, x: let(done["at"] + F.length(x["b"]), lambda start: F.struct(
-                (start + F.length(x["v"])).alias("at"),
-                F.concat(done["found"], F.array(F.struct(
-                    start.alias("start"), (start + F.length(x["v"])).alias("end"),
-                    x["v"].alias("value"), F.right(x["b"], F.lit(200)).alias("before"))))
-                .alias("found"))),
-            lambda done: done["found"])
+        # Every addition copies its list, so lists are kept short: of a block, then of the blocks.
+        pairs = F.transform(values, lambda v, i: F.struct(F.get(between, i).alias("b"), v.alias("v")))
+        return let(pairs, lambda pairs: F.aggregate(
+            F.transform(F.sequence(F.lit(0), F.size(pairs), F.lit(BLOCK)),
+                        lambda at: F.slice(pairs, at + 1, BLOCK)),
+            F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("found")),
+            add_block, lambda done: F.flatten(done["found"])))
 
     found = let(F.split(text, pattern, -1), lambda between: let(
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda values: build(between, values)))

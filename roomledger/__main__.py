@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import os
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +31,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", nargs="?", choices=sorted(registry))
     parser.add_argument("data_dir", nargs="?", help="folder of <table>.parquet inputs")
     parser.add_argument("--output", help="write the result here as Parquet (must not exist)")
+    parser.add_argument("--key-file", help="file with the 32-byte encryption key, raw")
+    parser.add_argument("--key-env", help="environment variable with the key in hexadecimal")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -39,8 +42,17 @@ def main(argv: list[str] | None = None) -> None:
         return
     if not args.data_dir:
         parser.error("data_dir is required")
+    options = {}
+    if "key" in inspect.signature(registry[args.job]).parameters:
+        if not (args.key_file or args.key_env):
+            parser.error("this job needs a key: pass --key-file or --key-env")
+        if args.key_file:
+            with open(args.key_file, "rb") as file:
+                options["key"] = file.read()
+        else:
+            options["key"] = bytes.fromhex(os.environ[args.key_env])
     spark = SparkSession.builder.appName(f"roomledger-{args.job}").getOrCreate()
-    result = registry[args.job](spark, args.data_dir)
+    result = registry[args.job](spark, args.data_dir, **options)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

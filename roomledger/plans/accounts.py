@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomledger.functions.crypto import decrypt_text, encrypt_text, protect_key
+from roomledger.functions.crypto import decrypt_text, encrypt_text, with_key
 from roomledger.sources.tables import Tables
 
 
@@ -21,16 +21,15 @@ def generate_accounts(t: Tables, key: bytes, n: int = 9, out_path: str | None =
 
     Only n rows survive the top-n, so numbering them in one window is bounded.
     """
-    protect_key(t.spark)
     first = (t.employees.select("employee_id").where(F.col("employee_id").isNotNull())
              .distinct().orderBy("employee_id").limit(n))
     ranked = first.withColumn("user_id", F.row_number().over(Window.orderBy("employee_id"))
                               .cast("bigint"))
     password = F.substring(F.upper(F.expr("uuid()")), 1, 8)
-    accounts = ranked.select("user_id",
+    accounts = with_key(ranked, key).select("user_id",
                              F.concat(F.lit("d"), F.col("user_id").cast("string")).alias("user_name"),
                              "employee_id",
-                             encrypt_text(password, key).alias("encrypted_password"))
+                             encrypt_text(password).alias("encrypted_password"))
     if out_path is None:
         return accounts
     accounts.write.mode("errorifexists").parquet(out_path)
@@ -39,9 +38,8 @@ def generate_accounts(t: Tables, key: bytes, n: int = 9, out_path: str | None =
 
 def decrypt_report(accounts: DataFrame, key: bytes) -> DataFrame:
     """Accounts with decrypted passwords, cut to 10 characters; NULL for a wrong key."""
-    protect_key(accounts.sparkSession)
-    return accounts.select("user_id", "user_name",
-                           decrypt_text("encrypted_password", key, 10).alias("decrypted_password"))
+    return with_key(accounts, key).select("user_id", "user_name",
+                           decrypt_text("encrypted_password", 10).alias("decrypted_password"))
 
 
 def passport_text(series: str = "passport_series", number: str = "passport_number"):
@@ -50,13 +48,11 @@ def passport_text(series: str = "passport_series", number: str = "passport_numbe
 
 
 def encrypt_guest_documents(t: Tables, key: bytes) -> DataFrame:
-    protect_key(t.spark)
-    return t.guests.select("guest_id", encrypt_text(passport_text(), key).alias("passport_cipher"))
+    return with_key(t.guests, key).select("guest_id", encrypt_text(passport_text()).alias("passport_cipher"))
 
 
 def decrypt_guest_documents(encrypted: DataFrame, key: bytes) -> DataFrame:
-    protect_key(encrypted.sparkSession)
-    return encrypted.select("guest_id", decrypt_text("passport_cipher", key).alias("passport_text"))
+    return with_key(encrypted, key).select("guest_id", decrypt_text("passport_cipher").alias("passport_text"))
 
 
 DECRYPT_GUEST_DOCUMENTS_SQL = """

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 from roomledger.functions import text
-from roomledger.functions.crypto import decrypt_text, encrypt_text
+from roomledger.functions.crypto import decrypt_text, encrypt_text, with_key
 from roomledger.functions.money import raise_price
 from roomledger.plans import billing, catalog, checks, keys, loads
 from roomledger.sources.schemas import SCHEMAS
@@ -200,11 +200,11 @@ def test_uuid_default_fills_only_omitted_column(spark):
 def test_wrong_key_and_null_decrypt_to_null(spark):
     key, other = os.urandom(32), os.urandom(32)
     df = spark.createDataFrame([("secret",), (None,)], "s string")
-    enc = df.select(encrypt_text("s", key).alias("c"))
-    rows = enc.select(decrypt_text("c", key).alias("ok"), decrypt_text("c", other).alias("bad")) \
-        .collect()
-    assert sorted([r.ok for r in rows], key=str) == sorted(["secret", None], key=str)
-    assert all(r.bad is None for r in rows)
+    enc = with_key(df, key).select(encrypt_text("s").alias("c"))
+    right, wrong = ([r.s for r in with_key(enc, k).select(decrypt_text("c").alias("s")).collect()]
+                    for k in (key, other))
+    assert sorted(right, key=str) == sorted(["secret", None], key=str)
+    assert wrong == [None, None]
 
 
 def test_load_guests_rejects_differing_copies_and_keeps_identical_ones(spark):
@@ -237,7 +237,7 @@ def test_declared_schemas_cover_every_table():
 def test_encrypting_equal_texts_differs(spark):
     key = os.urandom(32)
     df = spark.createDataFrame([("same",), ("same",)], "s string")
-    a, b = [r.c for r in df.select(encrypt_text("s", key).alias("c")).collect()]
+    a, b = [r.c for r in with_key(df, key).select(encrypt_text("s").alias("c")).collect()]
     assert a != b
 
 

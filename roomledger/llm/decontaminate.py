@@ -85,18 +85,22 @@ def _task_sums(rows: DataFrame, function: Callable[[list[np.ndarray]], np.ndarra
             if len(frame):
                 part = function(list(frame.terms))
                 total = part if total is None else total + part
-        yield pd.DataFrame({"part": [] if total is None else [total.astype(np.float64).tobytes()]})
+        yield pd.DataFrame({"part": [] if total is None else [total.astype(np.float32).tobytes()]})
 
-    parts = [np.frombuffer(r.part) for r in rows.coalesce(8).mapInPandas(run, "part binary").collect()]
-    return np.sum(parts, axis=0) if parts else np.zeros(0)
+    # Four tasks, and one sum at a time: the driver never holds more than two of these matrices.
+    total = np.zeros(0)
+    for row in rows.coalesce(4).mapInPandas(run, "part binary").toLocalIterator():
+        part = np.frombuffer(row.part, np.float32)
+        total = total + part if len(total) else part.astype(np.float64)
+    return total
 
 
 def _product(weights: np.ndarray, basis: np.ndarray) -> Callable[[list[np.ndarray]], np.ndarray]:
     """For passages A (weighted), the function to A'A times ``basis``."""
     def multiply(passages: list[np.ndarray]) -> np.ndarray:
         out = np.zeros(basis.shape)
-        for at in range(0, len(passages), 5_000):
-            part = passages[at: at + 5_000]
+        for at in range(0, len(passages), 250):
+            part = passages[at: at + 250]
             terms = np.concatenate(part).astype(np.int64)
             rows = np.repeat(np.arange(len(part)), [len(p) for p in part])
             rows, terms = rows[weights[terms] > 0], terms[weights[terms] > 0]

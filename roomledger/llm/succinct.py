@@ -64,16 +64,23 @@ def find(part: dict[str, np.ndarray], keys: np.ndarray) -> np.ndarray:
         return np.where(bucket > 0, at - bucket, 0)
 
     at, end = begins(buckets), np.minimum(begins(buckets + 1), size)
-    scale = np.array([1 << (8 * i) for i in range(width)], np.int64)
+
+    def low_part(places: np.ndarray) -> np.ndarray:
+        found = np.zeros(len(places), np.int64)
+        for i in range(width):
+            found |= low[places, i].astype(np.int64) << (8 * i)
+        return found
+
+    last = end.copy()
+    while len(left := np.flatnonzero(at < end)):  # halve what is left of each bucket
+        middle = (at[left] + end[left]) // 2
+        smaller = low_part(middle) < wanted[left]
+        at[left[smaller]] = middle[smaller] + 1
+        end[left[~smaller]] = middle[~smaller]
     places = np.full(len(keys), -1, np.int64)
-    left = np.flatnonzero(at < end)
-    while len(left):
-        found = low[at[left]].astype(np.int64) @ scale if width else np.zeros(len(left), np.int64)
-        hit = found == wanted[left]
-        places[inside[left[hit]]] = at[left[hit]]
-        left = left[found < wanted[left]]
-        at[left] += 1
-        left = left[at[left] < end[left]]
+    inside, at, wanted = (x[at < last] for x in (inside, at, wanted))
+    hit = low_part(at) == wanted
+    places[inside[hit]] = at[hit]
     return places
 
 

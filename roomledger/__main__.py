@@ -33,6 +33,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", help="write the result here as Parquet (must not exist)")
     parser.add_argument("--key-file", help="file with the 32-byte encryption key, raw")
     parser.add_argument("--key-env", help="environment variable with the key in hexadecimal")
+    parser.add_argument("--new-key-file", help="file with the key to change to, raw")
+    parser.add_argument("--new-key-env", help="environment variable with the key to change to")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -43,14 +45,16 @@ def main(argv: list[str] | None = None) -> None:
     if not args.data_dir:
         parser.error("data_dir is required")
     options = {}
-    if "key" in inspect.signature(registry[args.job]).parameters:
-        if not (args.key_file or args.key_env):
-            parser.error("this job needs a key: pass --key-file or --key-env")
-        if args.key_file:
-            with open(args.key_file, "rb") as file:
-                options["key"] = file.read()
+    for name in {"key", "new_key"} & {*inspect.signature(registry[args.job]).parameters}:
+        path, variable = getattr(args, f"{name}_file"), getattr(args, f"{name}_env")
+        if not (path or variable):
+            option = name.replace("_", "-")
+            parser.error(f"this job needs a key: pass --{option}-file or --{option}-env")
+        if path:
+            with open(path, "rb") as file:
+                options[name] = file.read()
         else:
-            options["key"] = bytes.fromhex(os.environ[args.key_env])
+            options[name] = bytes.fromhex(os.environ[variable])
     spark = SparkSession.builder.appName(f"roomledger-{args.job}").getOrCreate()
     result = registry[args.job](spark, args.data_dir, **options)
     if args.output:

@@ -12,7 +12,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomledger.plans import accounts, billing, catalog, checks, history, keys, loads, reports
+from roomledger.plans import (accounts, billing, bookings, catalog, checks, companions, history, keys, loads,
+                              register, reports)
 from roomledger.plans.end_of_day import end_of_day_run as _end_of_day
 from roomledger.sources import snapshot
 from roomledger.streaming import price_feed
@@ -299,6 +300,31 @@ def approx_top_services(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_top_services(_tables(spark, data_dir))
 
 
+def double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rooms that two bookings claim for the same nights."""
+    return bookings.double_bookings(_tables(spark, data_dir))
+
+
+def no_show_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, booked guests who arrived or did not, and stays without a booking."""
+    return bookings.no_show_report(_tables(spark, data_dir))
+
+
+def services_taken_together(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The services most often taken in the same stay as each service."""
+    return companions.services_taken_together(_tables(spark, data_dir), k)
+
+
+def linked_guest_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guest accounts grouped by shared passports, phones and e-mails."""
+    return register.linked_guest_accounts(_tables(spark, data_dir))
+
+
+def guest_register_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guest records that differ only in phone, folded into one with its earlier phones."""
+    return register.guest_register_merge(_tables(spark, data_dir))
+
+
 # --- loading --------------------------------------------------------------------------
 
 def load_guests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -344,6 +370,12 @@ def load_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/history")
 
 
+def load_guest_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the text extract of the guest register; quarantine what does not convert."""
+    path = new_run_dir(spark, "load_guest_extract") + "/guests"
+    return register.load_guest_extract(_tables(spark, data_dir), path)[0]
+
+
 # --- keys and defaults ----------------------------------------------------------------
 
 def add_room_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -403,6 +435,16 @@ def decrypt_guest_documents(spark: SparkSession, data_dir: str,
     return accounts.decrypt_guest_documents(spark.read.parquet(out), key)
 
 
+def rotate_document_key(spark: SparkSession, data_dir: str, key: bytes | None = None,
+                        new_key: bytes | None = None) -> DataFrame:
+    """Encrypt passport details, then store them anew under a second key."""
+    key, new_key = key or os.urandom(32), new_key or os.urandom(32)
+    out = new_run_dir(spark, "rotate_document_key")
+    accounts.encrypt_guest_documents(_tables(spark, data_dir), key).write.parquet(f"{out}/before")
+    rotated = accounts.rotate_key(spark.read.parquet(f"{out}/before"), key, new_key, f"{out}/guest_documents")
+    return accounts.documents_after_rotation(rotated, key, new_key)
+
+
 # --- snapshots ------------------------------------------------------------------------
 
 def _hotel_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

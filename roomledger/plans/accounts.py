@@ -55,8 +55,37 @@ def decrypt_guest_documents(encrypted: DataFrame, key: bytes) -> DataFrame:
     return with_key(encrypted, key).select("guest_id", decrypt_text("passport_cipher").alias("passport_text"))
 
 
+def rotate_key(encrypted: DataFrame, key: bytes, new_key: bytes, path: str) -> DataFrame:
+    """Write encrypted documents anew under ``new_key``; refuse before writing if ``key`` fails.
+
+    The whole table is opened once to check the key, so no value turns into NULL.
+    """
+    opened = with_key(encrypted, key).select(
+        "guest_id", "passport_cipher", decrypt_text("passport_cipher").alias("passport_text"))
+    if not opened.where("passport_cipher is not null and passport_text is null").isEmpty():
+        raise ValueError("the old key does not open every document; nothing was written")
+    with_key(opened, new_key).select(
+        "guest_id", encrypt_text("passport_text").alias("passport_cipher")).write.parquet(path)
+    return encrypted.sparkSession.read.parquet(path)
+
+
+def documents_after_rotation(encrypted: DataFrame, key: bytes, new_key: bytes) -> DataFrame:
+    """What the new key reads in each document, and whether the old one still opens it."""
+    read = with_key(encrypted, new_key).select(
+        "guest_id", "passport_cipher", decrypt_text("passport_cipher").alias("passport_text"))
+    return with_key(read, key).select("guest_id", "passport_text",
+                                      decrypt_text("passport_cipher").isNotNull().alias("old_key_opens"))
+
+
 DECRYPT_GUEST_DOCUMENTS_SQL = """
 SELECT guest_id,
        CAST(passport_series AS VARCHAR) || ' ' || CAST(passport_number AS VARCHAR) AS passport_text
 FROM guests
 """
+
+ROTATE_DOCUMENT_KEY_SQL = """
+SELECT guest_id,
+       CAST(passport_series AS VARCHAR) || ' ' || CAST(passport_number AS VARCHAR) AS passport_text,
+       false AS old_key_opens
+FROM guests
+"""

@@ -46,9 +46,13 @@ SCHEMAS: dict[str, T.StructType] = {
                              ("new_price", RATE)),
     "price_updates": _schema(("update_id", L), ("service_id", L), ("new_price", PRICE),
                              ("new_name", S), ("updated_at", TS), ("received_at", TS)),
+    "guest_extract": _schema(("delivery_id", L), ("guest_id", L), ("first_name", S),
+                             ("last_name", S), ("middle_name", S), ("phone", S), ("email", S),
+                             ("passport_series", S), ("passport_number", S), ("issue_date", S),
+                             ("issued_by", S), ("received_at", TS)),
 }
 
-# The eleven tables of the hotel schema (the update feed is not one of them).
+# The eleven tables of the hotel schema (the update feed and the text extract are not among them).
 HOTEL_TABLES = [
     "room_types", "service_categories", "services", "rooms", "employees", "guests",
     "reservations", "reservation_details", "registration_cards", "card_services",

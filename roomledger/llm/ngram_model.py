@@ -1,11 +1,11 @@
 """Score texts with an n-gram model kept as a succinct trie.
 
-The first level has every word of the training texts with its exact count.  The
-second has the pairs of frequent words: under each context, the words that
-follow it, found by a successor search that starts at the context.  Levels are
-Elias-Fano tables, written in parts by Spark and mapped into memory by the
-scoring tasks.  Probabilities are discounted, interpolated with those of the
-level above, and kept in eighths of a power of two.
+The first level has every word of the training texts, the second every pair and
+the third every triple, all with their exact counts.  A level lists under each
+context the words that follow it, so two successor searches tell how many there
+are.  Levels are Elias-Fano tables, written in parts by Spark and mapped into
+memory by the scoring tasks.  Counts are discounted, and what that frees in a
+context is spread over all words as the level above has them.
 """
 
 from __future__ import annotations
@@ -15,19 +15,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.llm.shingles import shingle_sequence, words_of
 from roomledger.llm.succinct import Table, write_table
 from roomledger.llm.texts import fold_of, stored
 
-FREQUENT = 200     # how often a word must occur to take part in pairs
-LEAST_PAIRS = 2    # how often a pair must occur to be kept
+ORDER = 3          # words of the longest n-grams
 DISCOUNT = 0.75
 TOGETHER = 500_000  # tokens that are counted or looked up together
-STEPS = 8          # quantised probabilities are 2 ** (-code / STEPS)
-MOST_CODE = 255
 END = np.array([1], np.int64)  # the token that ends every text
 
 
@@ -35,9 +32,7 @@ END = np.array([1], np.int64)  # the token that ends every text
 class Model:
     """The trie's levels, and the number of training tokens and of distinct ones."""
 
-    words: Table
-    pairs: Table
-    rests: Table     # for each context, the share that its kept pairs leave to single words
+    levels: list[Table]  # words, pairs and so on
     n_tokens: int
     n_words: int
 
@@ -63,10 +58,6 @@ def _batches(texts: Iterator[list[str | None]]) -> Iterator[list[np.ndarray]]:
         yield held
 
 
-def _code(shares: Column) -> Column:
-    return F.least(F.lit(MOST_CODE), F.round(-STEPS * F.log2(shares))).cast("long")
-
-
 def _counted(docs: DataFrame, keys: Callable[[list[np.ndarray]], np.ndarray]) -> DataFrame:
     """(key, value): how often each key that ``keys`` finds in a list of texts occurs in all."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -87,61 +78,64 @@ def _frame(found: list[np.ndarray]) -> pd.DataFrame:
     return pd.DataFrame({"key": keys, "value": times})
 
 
-def _pairs(words: Table, n_words: int, held: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-    """Looked-up tokens of texts: place, count and, for each, the key of the pair it ends (or -1)."""
-    tokens = np.concatenate(held)
-    distinct, back = np.unique(tokens, return_inverse=True)
-    places, times = words.find(distinct)
-    places, times = places[back], times[back]
-    pairs = np.full(len(tokens), -1, np.int64)
-    often = (times >= FREQUENT) & (tokens != END[0])
-    follows = often[:-1] & (times[1:] >= FREQUENT)  # the end is no context, so texts stay apart
-    pairs[1:][follows] = places[:-1][follows] * n_words + places[1:][follows]
-    return places, times, pairs
-
+def _find(level: Table, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and counts of keys that may repeat; -1 and 0 for those that are not there."""
+    distinct, back = np.unique(keys, return_inverse=True)
+    places, times = level.find(distinct)
+    return places[back], times[back]
 
-def fit(docs: DataFrame) -> Model:
-    """Count the words and frequent pairs of all texts of ``docs``, and write the trie."""
-    counts = stored(_counted(docs, np.concatenate), "ngram_model/words")
-    n_words, n_tokens = counts.agg(F.count("*"), F.coalesce(F.sum("value"), F.lit(0))).first()
-    words = write_table(counts, "ngram_model/words-trie")
 
-    def keys(held: list[np.ndarray]) -> np.ndarray:
-        pairs = _pairs(words, n_words, held)[2]
-        return pairs[pairs >= 0]
+def _under(words: np.ndarray, places: np.ndarray, tokens: np.ndarray, n_words: int) -> tuple[np.ndarray, ...]:
+    """For each token, its context's place and its key in the next level, each -1 if unknown.
 
-    pairs = stored(_counted(docs, keys).where(F.col("value") >= LEAST_PAIRS).withColumn(
-        "context", F.expr(f"key div {max(1, n_words)}")), "ngram_model/pairs")
+    ``places`` has the n-grams that end at each token, and ``words`` the tokens alone.
+    """
+    # The end is no context, so texts stay apart.
+    contexts = np.append(-1, np.where(tokens == END[0], -1, places)[:-1])
+    return contexts, np.where((contexts >= 0) & (words >= 0), contexts * n_words + words, -1)
 
-    def context_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            found, times = words.find(frame.key.to_numpy(np.int64))
-            yield pd.DataFrame({"context": found, "total": times})
 
-    totals = counts.where(F.col("value") >= FREQUENT).select("key").mapInPandas(
-        context_counts, "context long, total long")
-    shares = pairs.join(totals, "context").withColumn("share", (F.col("value") - DISCOUNT) / F.col("total"))
-    rests = shares.groupBy("context").agg((1 - F.sum("share")).alias("rest"))
-    return Model(words,
-                 write_table(shares.select("key", _code(F.col("share")).alias("value")), "ngram_model/pairs-trie"),
-                 write_table(rests.select(F.col("context").alias("key"), _code(F.greatest(
-                     "rest", F.lit(1e-6))).alias("value")), "ngram_model/rests-trie"),
-                 n_tokens, n_words)
+def fit(docs: DataFrame) -> Model:
+    """Count all n-grams of all texts of ``docs``, and write the trie."""
+    counts = stored(_counted(docs, np.concatenate), "ngram_model/words")
+    n_words, n_tokens = counts.agg(F.count("*"), F.coalesce(F.sum("value"), F.lit(0))).first()
+    levels = [write_table(counts, "ngram_model/words-trie")]
+    for order in range(2, ORDER + 1):
+        def keys(held: list[np.ndarray], above: tuple[Table, ...] = tuple(levels)) -> np.ndarray:
+            tokens = np.concatenate(held)
+            words = places = _find(above[0], tokens)[0]
+            for level in above[1:]:
+                places = _find(level, _under(words, places, tokens, n_words)[1])[0]
+            found = _under(words, places, tokens, n_words)[1]
+            return found[found >= 0]
+
+        levels.append(write_table(stored(_counted(docs, keys), f"ngram_model/{order}-grams"),
+                                  f"ngram_model/{order}-grams-trie"))
+    return Model(levels, n_tokens, n_words)
+
+
+def probabilities(model: Model, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each token: its training count, its probability alone and that after its context."""
+    words, known = _find(model.levels[0], tokens)
+    alone = (known + 0.5) / (model.n_tokens + 0.5 * (model.n_words + 1))
+    chained, places, times = alone.copy(), words, known
+    for level in model.levels[1:]:
+        contexts, keys = _under(words, places, tokens, model.n_words)
+        totals = np.append(0, times[:-1])
+        places, times = _find(level, keys)
+        at = np.flatnonzero(contexts >= 0)
+        followers = np.ones(len(at), np.int64)  # right for contexts that occur once
+        often = totals[at] > 1
+        distinct, back = np.unique(contexts[at[often]], return_inverse=True)
+        followers[often] = (level.smaller((distinct + 1) * model.n_words)
+                            - level.smaller(distinct * model.n_words))[back]
+        chained[at] = (np.maximum(times[at] - DISCOUNT, 0) + DISCOUNT * followers * chained[at]) / totals[at]
+    return known, alone, chained
 
 
 def scores(model: Model, held: list[np.ndarray]) -> tuple[np.ndarray, ...]:
     """For each of some token sequences: known tokens, base score and the model's score."""
-    places, times, pairs = _pairs(model.words, model.n_words, held)
-    alone = (times + 0.5) / (model.n_tokens + 0.5 * (model.n_words + 1))
-    found = np.flatnonzero(pairs >= 0)
-    distinct, back = np.unique(pairs[found], return_inverse=True)
-    at, codes = model.pairs.find(distinct)
-    shares = np.where(at >= 0, 2.0 ** (-codes / STEPS), 0.0)
-    contexts, of = np.unique(distinct // max(1, model.n_words), return_inverse=True)
-    at, codes = model.rests.find(contexts)
-    rests = np.where(at >= 0, 2.0 ** (-codes / STEPS), 1.0)[of]
-    chained = alone.copy()
-    chained[found] = np.minimum(1.0, shares[back] + rests[back] * alone[found])
+    times, alone, chained = probabilities(model, np.concatenate(held))
     starts = np.cumsum([0, *map(len, held[:-1])])
     return (np.add.reduceat((times > 0).astype(np.int64), starts),
             np.add.reduceat(np.log10(alone), starts), np.add.reduceat(np.log10(chained), starts))

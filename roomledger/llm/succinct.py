@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from roomledger.session import new_run_dir
 
-PART_ENTRIES = 8_000_000  # entries that one task sorts and writes
+PART_ENTRIES = 4_000_000  # entries that one task sorts and writes
 _HEADER = 4_096
 
 
@@ -45,22 +45,23 @@ def encode(keys: np.ndarray, values: np.ndarray) -> dict[str, np.ndarray]:
             "values": values.astype(np.min_scalar_type(int(values.max())))}
 
 
-def find(part: dict[str, np.ndarray], keys: np.ndarray) -> np.ndarray:
-    """Each key's place in the part, or -1: the successor within its bucket, if it is the key."""
+def search(part: dict[str, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many entries of the part are smaller than each key, and whether the next one is the key."""
     low, size = part["low"], len(part["low"])
     gaps = keys - part["first"][0]
     width = low.shape[1]
     buckets = gaps >> (8 * width) if width < 8 else np.zeros_like(gaps)
-    inside = np.flatnonzero((gaps >= 0) & (buckets <= len(part["high"]) * 8 - size))
+    smaller, found = np.where(gaps < 0, 0, size), np.zeros(len(keys), bool)
+    inside = np.flatnonzero((gaps >= 0) & (buckets < len(part["high"]) * 8 - size))
     wanted, buckets = gaps[inside] & ((1 << (8 * width)) - 1 if width < 8 else -1), buckets[inside]
 
     def begins(bucket: np.ndarray) -> np.ndarray:
         """The entries before a bucket: ones before the zero that ends the one in front."""
-        word = np.searchsorted(part["zeros"], bucket, "left") - 1
-        word = np.maximum(word, 0)
+        word = np.maximum(np.searchsorted(part["zeros"], bucket, "left") - 1, 0)
         bits = np.unpackbits(part["high"].reshape(-1, 8)[word], axis=1)
-        ended = np.cumsum(bits == 0, axis=1, dtype=np.int64) + part["zeros"][word][:, None]
-        at = 64 * word + (ended >= bucket[:, None]).argmax(1) + 1
+        ended = np.cumsum(bits ^ 1, axis=1, dtype=np.uint8)
+        left = (bucket - part["zeros"][word]).astype(np.uint8)  # 64 at most
+        at = 64 * word + (ended >= left[:, None]).argmax(1) + 1
         return np.where(bucket > 0, at - bucket, 0)
 
     at, end = begins(buckets), np.minimum(begins(buckets + 1), size)
@@ -74,14 +75,19 @@ def find(part: dict[str, np.ndarray], keys: np.ndarray) -> np.ndarray:
     last = end.copy()
     while len(left := np.flatnonzero(at < end)):  # halve what is left of each bucket
         middle = (at[left] + end[left]) // 2
-        smaller = low_part(middle) < wanted[left]
-        at[left[smaller]] = middle[smaller] + 1
-        end[left[~smaller]] = middle[~smaller]
-    places = np.full(len(keys), -1, np.int64)
-    inside, at, wanted = (x[at < last] for x in (inside, at, wanted))
-    hit = low_part(at) == wanted
-    places[inside[hit]] = at[hit]
-    return places
+        less = low_part(middle) < wanted[left]
+        at[left[less]] = middle[less] + 1
+        end[left[~less]] = middle[~less]
+    smaller[inside] = at
+    some = np.flatnonzero(at < last)
+    found[inside[some]] = low_part(at[some]) == wanted[some]
+    return smaller, found
+
+
+def find(part: dict[str, np.ndarray], keys: np.ndarray) -> np.ndarray:
+    """Each key's place in the part, or -1."""
+    smaller, found = search(part, keys)
+    return np.where(found, smaller, -1)
 
 
 def _save(uri: str, arrays: dict[str, np.ndarray]) -> None:
@@ -137,6 +143,15 @@ class Table:
             places[mine], values[mine] = at + self.offsets[i], part["values"][at]
         return places, values
 
+    def smaller(self, keys: np.ndarray) -> np.ndarray:
+        """How many entries of the whole table are smaller than each key."""
+        counts = np.zeros(len(keys), np.int64)
+        owner = np.searchsorted(self.firsts, keys, "right") - 1
+        for i in np.unique(owner[owner >= 0]):
+            mine = np.flatnonzero(owner == i)
+            counts[mine] = search(_open(self.files[i]), keys[mine])[0] + self.offsets[i]
+        return counts
+
 
 def write_table(rows: DataFrame, name: str) -> Table:
     """Write (key, value) rows, both long and not negative, keys distinct, as a table."""

@@ -11,8 +11,8 @@ import numpy as np
 import pytest
 import sentencepiece
 
-from roomledger.llm import (licenses, near_duplicates, personal_data, pieces, quality_rules, secrets,
-                            succinct)
+from roomledger.llm import (licenses, near_duplicates, ngram_model, personal_data, pieces, quality_rules,
+                            secrets, succinct)
 from roomledger.operators.components import connected_components
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -173,3 +173,28 @@ def test_succinct_tables_find_what_they_hold(size, most):
     asked = np.concatenate([keys, rng.integers(0, most, size), [0, most]])
     places = np.where(np.isin(asked, keys), np.searchsorted(keys, asked), -1)
     assert (succinct.find(succinct.encode(keys, np.arange(len(keys))), asked) == places).all()
+    keys_below = np.searchsorted(keys, asked)
+    assert (succinct.search(succinct.encode(keys, np.arange(len(keys))), asked)[0] == keys_below).all()
+
+
+def test_ngram_probabilities_equal_plain_counts_and_add_up_to_one(spark):
+    texts = ["a b c a b d", "a b c", "b c e", "rare a", None]
+    model = ngram_model.fit(spark.createDataFrame([(t,) for t in texts], "text string"))
+    lists = [[*(t or "").split(), "."] for t in texts]  # the point stands for the end
+    times = Counter(tuple(x[i: i + n]) for x in lists for n in (1, 2, 3) for i in range(len(x) - n + 1))
+    words = {w for x in lists for w in x}
+
+    def plain(context, word):
+        if not context:
+            return (times[word,] + 0.5) / (sum(map(len, lists)) + 0.5 * (len(words) + 1))
+        below, total = plain(context[1:], word), times[context]
+        followers = sum((*context, w) in times for w in words)
+        return (max(times[*context, word] - 0.75, 0) + 0.75 * followers * below) / total if total else below
+
+    for context in [("a",), ("rare",), ("a", "b"), ("b", "c"), ("rare", "a"), ("d", "a"), ("new", "b")]:
+        found = {}
+        for word in [*words, "unknown"]:
+            tokens = ngram_model.tokens_of(" ".join([*context, word] if word != "." else context))
+            found[word] = ngram_model.probabilities(model, tokens)[2][len(context)]
+            assert found[word] == pytest.approx(plain(context, word))
+        assert sum(found.values()) == pytest.approx(1)

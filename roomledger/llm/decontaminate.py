@@ -2,8 +2,9 @@
 
 Texts are cut into overlapping passages, weighted by TF-IDF over the words of
 the benchmark, and projected on the leading singular directions of passages.
-Spark computes these by a randomised SVD: tasks multiply their passages with a
-thin matrix, and only such products meet.  Document passages whose direction is
+Both come from the passages of all documents: Spark counts how many have each
+word and each two words, and a randomised SVD multiplies the table of these
+counts with a thin matrix, each task for its own words.  Document passages whose direction is
 close to that of an item's passage are candidates.  Their words are then
 aligned with the whole item: a longest common subsequence tells how much of it
 is there in order, and its answer, the end of the item, must be there as well
@@ -14,18 +15,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.llm.texts import bounded_sample
-from roomledger.session import new_run_dir
+from roomledger.llm.texts import stored
 
 PASSAGE = 24         # words of a passage; the next one starts half a passage further on
-SAMPLE_TEXTS = 2_000  # documents that word weights and directions are fitted on at most
+TOGETHER = 500_000   # words whose passages are counted together
 DIRECTIONS = 256
 OVERSAMPLED = 16     # further columns of the random start, dropped at the end
 POWER_ROUNDS = 1
@@ -77,21 +77,74 @@ class Index:
     least_weight: float
 
 
-def _task_sums(rows: DataFrame, function: Callable[[list[np.ndarray]], np.ndarray]) -> np.ndarray:
-    """The sum over tasks of a matrix that each computes from its passages (lists of terms)."""
+def _passage_terms(texts: list[np.ndarray]) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of passages of some texts, and their distinct terms as (passage, term), sorted.
+
+    Texts are given as the term of each word, or -1.
+    """
+    step = PASSAGE // 2
+    counts = np.array([len(starts_of(len(t))) for t in texts])
+    firsts = np.repeat(np.cumsum(counts) - counts, [len(t) for t in texts])
+    lasts = firsts + np.repeat(counts, [len(t) for t in texts]) - 1
+    terms = np.concatenate(texts).astype(np.int64)
+    at = firsts + np.concatenate([np.arange(len(t)) // step for t in texts])
+    # A passage is two steps, so each word is in the one that starts with its step and the one before.
+    own, before = (terms >= 0) & (at <= lasts), (terms >= 0) & (at > firsts)
+    size = int(terms.max(initial=0)) + 1
+    return int(counts.sum()), *np.divmod(np.unique(np.concatenate(
+        [at[own] * size + terms[own], (at[before] - 1) * size + terms[before]])), size)
+
+
+def _pairs(passages: np.ndarray, terms: np.ndarray, size: int) -> np.ndarray:
+    """The key a * size + b of each two terms a < b of a passage."""
+    found = [np.empty(0, np.int64)]
+    for step in range(1, PASSAGE):
+        same = passages[:-step] == passages[step:]
+        if not same.any():
+            break
+        found.append(terms[:-step][same] * size + terms[step:][same])
+    return np.concatenate(found)
+
+
+def _counted(docs: DataFrame, terms: dict[bytes, int],
+             keys: Callable[[int, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """(key, value): how often ``keys`` finds each key in the passages of all documents."""
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[np.ndarray] = []
+        found: list[np.ndarray] = []
+        size = 0
+        for frame in chain(frames, [None]):
+            for text in [None] if frame is None else frame.text:
+                if words := words_of(text):
+                    held.append(np.fromiter(map(terms.get, words, repeat(-1)), np.int32, len(words)))
+                    size += len(words)
+                if held and (frame is None or size >= TOGETHER):
+                    found.append(keys(*_passage_terms(held)))
+                    held, size = [], 0
+                if found and (frame is None or sum(map(len, found)) >= 8 * TOGETHER):
+                    distinct, times = np.unique(np.concatenate(found), return_counts=True)
+                    yield pd.DataFrame({"key": distinct, "value": times})
+                    found = []
+
+    return docs.where("text is not null").select("text").mapInPandas(run, "key long, value long").groupBy(
+        "key").agg(F.sum("value").alias("value"))
+
+
+def _pair_product(pairs: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """The part of A'A times ``basis`` that different terms add; ``pairs`` has (a, b, value) both ways."""
+    scaled = (weights[:, None] * basis).astype(np.float32)
+
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = None
         for frame in frames:
             if len(frame):
-                part = function(list(frame.terms))
-                total = part if total is None else total + part
-        yield pd.DataFrame({"part": [] if total is None else [total.astype(np.float32).tobytes()]})
-
-    # Four tasks, and one sum at a time: the driver never holds more than two of these matrices.
-    total = np.zeros(0)
-    for row in rows.coalesce(4).mapInPandas(run, "part binary").toLocalIterator():
-        part = np.frombuffer(row.part, np.float32)
-        total = total + part if len(total) else part.astype(np.float64)
+                a, b = frame.a.to_numpy(), frame.b.to_numpy()
+                first = np.flatnonzero(np.diff(a, prepend=-1))
+                sums = np.add.reduceat(frame.value.to_numpy(np.float32)[:, None] * scaled[b], first)
+                yield pd.DataFrame({"a": a[first], "part": [row.tobytes() for row in sums]})
+
+    total = np.zeros(basis.shape)
+    for row in pairs.mapInPandas(run, "a long, part binary").toLocalIterator():
+        total[row.a] += weights[row.a] * np.frombuffer(row.part, np.float32)
     return total
 
 
@@ -116,55 +169,47 @@ def _product(weights: np.ndarray, basis: np.ndarray) -> Callable[[list[np.ndarra
     return multiply
 
 
-def _directions(passages: DataFrame, extra: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
-    """Leading right singular vectors of the weighted passages, ``extra`` ones included."""
+def _directions(pairs: DataFrame, counts: np.ndarray, extra: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
+    """Leading right singular vectors of the weighted passages, ``extra`` ones included.
+
+    ``pairs`` and ``counts`` tell how many of the other passages have each two terms and each one.
+    """
+    def multiply(basis: np.ndarray) -> np.ndarray:
+        return (_pair_product(pairs, weights, basis) + (counts * np.square(weights))[:, None] * basis
+                + _product(weights, basis)(extra))
+
     size = len(weights)
     basis = np.random.default_rng(7).standard_normal((size, min(size, DIRECTIONS + OVERSAMPLED)))
     for _ in range(POWER_ROUNDS):
-        multiply = _product(weights, basis)
-        sums = _task_sums(passages, multiply)
-        basis, _ = np.linalg.qr((sums.reshape(basis.shape) if len(sums) else 0) + multiply(extra))
-    multiply = _product(weights, basis)
-    sums = _task_sums(passages, multiply)
-    values, vectors = np.linalg.eigh(
-        basis.T @ ((sums.reshape(basis.shape) if len(sums) else 0) + multiply(extra)))
+        basis, _ = np.linalg.qr(multiply(basis))
+    values, vectors = np.linalg.eigh(basis.T @ multiply(basis))
     return basis @ vectors[:, np.argsort(-values)[:DIRECTIONS]]
 
 
 def build_index(docs: DataFrame, items: list[tuple]) -> Index | None:
     """An index of (id, text) benchmark items; None if no item has a word.
 
-    Word weights and directions come from the items and from about
-    ``SAMPLE_TEXTS`` documents, chosen evenly by a hash of their ids.
+    Word weights and directions come from the items and from all documents.
     """
     known = [(i, words) for i, text in items if (words := words_of(text))]
     if not known:
         return None
     terms = {w: n for n, w in enumerate(sorted({w for _, words in known for w in words}))}
 
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = []
-            for words in map(words_of, frame.text):
-                ids = [terms.get(w, -1) for w in words]
-                rows += [sorted({*ids[s: s + PASSAGE]} - {-1}) for s in starts_of(len(words)).tolist()]
-            yield pd.DataFrame({"terms": rows})
-
-    spark = docs.sparkSession
-    path = new_run_dir(spark, "decontaminate") + "/passages"
-    bounded_sample(docs.select("doc_id", "text"), SAMPLE_TEXTS).select("text").mapInPandas(
-        cut, "terms array<int>").write.parquet(path)
-    sample = spark.read.parquet(path)
     own = [np.unique([terms[w] for w in words[s: s + PASSAGE]])
            for _, words in known for s in starts_of(len(words)).tolist()]
     owners = np.repeat(np.arange(len(known)), [len(starts_of(len(words))) for _, words in known])
 
-    def frequency(passages: list[np.ndarray]) -> np.ndarray:
-        return np.bincount(np.concatenate([*passages, [0]]).astype(int), minlength=len(terms))
+    size = len(terms)
+
+    def single(n_passages: int, _: np.ndarray, found: np.ndarray) -> np.ndarray:
+        return np.append(found, np.full(n_passages, size))  # the key after the terms counts passages
 
-    counts = _task_sums(sample, frequency)
-    counts = (counts if len(counts) else np.zeros(len(terms))) + frequency(own)
-    passages = sample.count() + len(own)
+    in_docs = np.zeros(size + 1)
+    for row in _counted(docs, terms, single).toLocalIterator():
+        in_docs[row.key] = row.value
+    in_docs, passages = in_docs[:-1], in_docs[-1] + len(own)
+    counts = in_docs + np.bincount(np.concatenate(own), minlength=size)
     weights = np.log((1 + passages) / counts)
     common = counts > COMMON_SHARE * passages
     for _, words in known:  # an item of common words alone keeps them
@@ -172,7 +217,15 @@ def build_index(docs: DataFrame, items: list[tuple]) -> Index | None:
         if (~common[ids]).sum() < LEAST_TERMS:
             common[ids] = False
     weights[common] = 0
-    places = (weights[:, None] * _directions(sample, own, weights)).astype(np.float32)
+
+    def double(_: int, at: np.ndarray, found: np.ndarray) -> np.ndarray:
+        return _pairs(at[~common[found]], found[~common[found]], size)
+
+    pairs = _counted(docs, terms, double).select(
+        F.expr(f"key div {size}").alias("a"), (F.col("key") % size).alias("b"), "value")
+    both = stored(pairs.union(pairs.select("b", "a", "value")).repartition("a").sortWithinPartitions("a"),
+                  "decontaminate/pairs")
+    places = (weights[:, None] * _directions(both, in_docs, own, weights)).astype(np.float32)
     vectors = np.stack([places[p].sum(0) for p in own])
     lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
     heaviest = np.zeros(len(known))

@@ -11,8 +11,8 @@ import numpy as np
 import pytest
 import sentencepiece
 
-from roomledger.llm import (licenses, near_duplicates, ngram_model, personal_data, pieces, quality_rules,
-                            secrets, succinct)
+from roomledger.llm import (decontaminate, licenses, near_duplicates, ngram_model, personal_data, pieces,
+                            quality_rules, secrets, succinct)
 from roomledger.operators.components import connected_components
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -198,3 +198,22 @@ def test_ngram_probabilities_equal_plain_counts_and_add_up_to_one(spark):
             found[word] = ngram_model.probabilities(model, tokens)[2][len(context)]
             assert found[word] == pytest.approx(plain(context, word))
         assert sum(found.values()) == pytest.approx(1)
+
+
+def test_benchmark_words_are_weighted_and_placed_by_the_passages_of_all_documents(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "DIRECTIONS", 10)
+    monkeypatch.setattr(decontaminate, "OVERSAMPLED", 1_000)  # makes the directions exact
+    rng = np.random.default_rng(3)
+    items = [(i, " ".join(f"t{rng.integers(60)}" for _ in range(30))) for i in range(6)]
+    texts = [" ".join(f"t{n}" if (n := rng.integers(4_000)) < 60 else f"u{n}" for _ in range(rng.integers(1, 90)))
+             for _ in range(3_000)]
+    index = decontaminate.build_index(spark.createDataFrame(
+        list(enumerate([*texts, None])), "doc_id long, text string"), items)
+    passages = [set(words[s: s + 24]) for text in [*texts, *(t for _, t in items)]
+                for words in [text.split()] for s in range(0, max(1, len(words) - 12), 12)]
+    table = np.array([[w in p for w in sorted({w for _, t in items for w in t.split()})] for p in passages], float)
+    weights = np.log((1 + len(passages)) / table.sum(0))
+    weights[table.sum(0) > 0.01 * len(passages)] = 0
+    assert np.allclose(np.sqrt(index.weights), weights) and weights.any()
+    directions = weights[:, None] * np.linalg.svd(table * weights, full_matrices=False)[2][:10].T
+    assert np.allclose(index.places @ index.places.T, directions @ directions.T, atol=0.05)

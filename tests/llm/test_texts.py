@@ -217,3 +217,13 @@ def test_benchmark_words_are_weighted_and_placed_by_the_passages_of_all_document
     assert np.allclose(np.sqrt(index.weights), weights) and weights.any()
     directions = weights[:, None] * np.linalg.svd(table * weights, full_matrices=False)[2][:10].T
     assert np.allclose(index.places @ index.places.T, directions @ directions.T, atol=0.05)
+
+
+def test_late_sets_under_a_crowded_shingle_are_linked_to_the_others(spark):
+    # The smallest set was listed by 60 tasks; the last set comes after all others were handed on.
+    listings = spark.range(110_010).selectExpr(
+        "7L as shingle", "if(id < 60, 0, id) as set_key",
+        "cast(if(id < 60, 10, if(id < 110009, 90, 100)) as int) as size")
+    met = near_duplicates._meetings(listings)
+    assert met.where("a = 110009 and b = 0 or a = 0 and b = 110009").count() > 0
+    assert met.select("a").distinct().count() == 109_951

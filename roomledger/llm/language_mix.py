@@ -25,7 +25,6 @@ from roomledger.llm.texts import bounded_sample, fold_of
 TEXTS = 20_000          # labelled texts used at most, chosen evenly by a hash of their ids
 BUCKETS = 1 << 15       # trigrams are hashed to so many features
 SMOOTHING = 0.05
-MOST_LANGUAGES = 3      # in one document's mixture
 ROUNDS = 12             # of expectation-maximisation
 PENALTY = 2.0           # of a further language, in units of half the log of the text's length
 TOGETHER = 2_000_000    # characters whose documents are estimated together
@@ -105,8 +104,8 @@ def mixtures(texts: list[str], table: np.ndarray) -> np.ndarray:
         return best
     full, _ = _estimate(rows, counts, starts, np.ones((len(texts), table.shape[1]), np.float32))
     ranks = (-full).argsort(1).argsort(1)
-    open_ = np.flatnonzero(np.sort(full, 1)[:, -2] > 0.02)  # the others have one language
-    for size in range(2, min(MOST_LANGUAGES, table.shape[1]) + 1):
+    open_ = np.arange(len(texts))  # those that a further language may still fit better
+    for size in range(2, table.shape[1] + 1):
         if not len(open_):
             break
         picked = np.concatenate([np.arange(starts[i], starts[i] + len(parts[i][0])) for i in open_])

@@ -11,8 +11,8 @@ import numpy as np
 import pytest
 import sentencepiece
 
-from roomledger.llm import (decontaminate, licenses, near_duplicates, ngram_model, personal_data, pieces,
-                            quality_rules, secrets, succinct)
+from roomledger.llm import (decontaminate, language_mix, licenses, near_duplicates, ngram_model, personal_data,
+                            pieces, quality_rules, secrets, succinct)
 from roomledger.operators.components import connected_components
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -227,3 +227,19 @@ def test_late_sets_under_a_crowded_shingle_are_linked_to_the_others(spark):
     met = near_duplicates._meetings(listings)
     assert met.where("a = 110009 and b = 0 or a = 0 and b = 110009").count() > 0
     assert met.select("a").distinct().count() == 109_951
+
+
+@pytest.mark.parametrize("shares", [(0.4, 0.3, 0.2, 0.1, 0), (0.3, 0.25, 0.2, 0.15, 0.1), (0.99, 0.01, 0, 0, 0)])
+def test_mixtures_have_every_language_of_a_text(spark, shares):
+    rng = np.random.default_rng(1)
+
+    def passage(language, size):  # made-up languages with letters of their own
+        letters = list("abcdefghijklmnopqrstuvwxy"[5 * language: 5 * language + 5])
+        return " ".join("".join(rng.choice(letters, 5)) for _ in range(size))
+
+    langs, table = language_mix.fit(spark.createDataFrame(
+        [(i, str(i), passage(i, 2_000)) for i in range(5)], "doc_id long, lang string, text string"))
+    text = " ".join(passage(i, int(3_000 * share)) for i, share in enumerate(shares) if share)
+    found = language_mix.mixtures([text], np.ascontiguousarray(table.T))[0]
+    assert langs == [*"01234"] and np.allclose(found, shares, atol=0.005)
+    assert ((found > 1e-6) == (np.array(shares) > 0)).all()

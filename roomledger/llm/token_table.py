@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ END = 1                   # the id that ends every document
 ROW_GROUP_BYTES = 32 << 20
 PAGE_ROWS = 1_000
 TOGETHER = 4_000_000      # token ids that a task hands on at once
-_KEPT_WORDS = 400_000     # words whose ids a task remembers, none of them longer than
-_LONG_WORD = 64           # this many bytes
+_TEXT_BYTES = 1_000_000   # of texts that are encoded together
+_KEPT_WORDS = 1_000_000   # words whose ids a worker remembers, about 200 bytes each
 
 
 def default_tokenizer() -> str:
@@ -44,30 +45,34 @@ class Encoder:
 
     def __init__(self, definition: str, spaces_drop: bool):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.words = _Words(self.encode_whole) if spaces_drop else None
-
-    def encode_whole(self, text: bytes) -> bytes:
-        ids = self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
-
-    def __call__(self, text: bytes) -> bytes:
-        if self.words is None:
-            return self.encode_whole(text)
-        if len(self.words) > _KEPT_WORDS:
-            self.words.clear()
-        return b"".join(map(self.words.__getitem__, text.split()))
-
-
-class _Words(dict):
-    def __init__(self, encode):
-        super().__init__()
-        self.encode = encode
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self.encode(word)
-        if len(word) <= _LONG_WORD:
-            self[word] = ids
-        return ids
+        self.spaces_drop = spaces_drop
+        self.known: dict[bytes, bytes] = {}
+
+    def learn(self, words: list[bytes]) -> None:
+        """Encode new words, all in one call, and remember the ids of each."""
+        found = self.tokenizer.encode([w.decode("utf-8", "replace") for w in words], is_pretokenized=True,
+                                      add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        ends = 4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1))
+        self.known.update(zip(words, map(ids.__getitem__, map(slice, ends[:-1].tolist(), ends[1:].tolist())),
+                              strict=True))
+
+    def __call__(self, texts: list[bytes]) -> list[bytes]:
+        if not self.spaces_drop:
+            return [np.array(self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids,
+                             "<u4").tobytes() for text in texts]
+        if len(self.known) > _KEPT_WORDS:
+            self.known.clear()
+        split = [text.split() for text in texts]
+        if new := list(set().union(*split).difference(self.known)):
+            self.learn(new)
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str, spaces_drop: bool) -> Encoder:
+    """Kept between the tasks of a worker, with the words that it knows."""
+    return Encoder(definition, spaces_drop)
 
 
 def encoded(docs: DataFrame, tokenizer_file: str, spaces_drop: bool, end: int = END) -> DataFrame:
@@ -83,7 +88,7 @@ def encoded(docs: DataFrame, tokenizer_file: str, spaces_drop: bool, end: int =
     last = np.array([end], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, begin = Encoder(definition.value, spaces_drop), 0
+        encode, begin = _encoder(definition.value, spaces_drop), 0
 
         def rows(keys: pa.Array, held: list[bytes]) -> pa.RecordBatch:
             nonlocal begin
@@ -96,15 +101,16 @@ def encoded(docs: DataFrame, tokenizer_file: str, spaces_drop: bool, end: int =
                  pa.array(np.diff(ends), pa.int32()), ids.cast(arrow[3].type)], schema=arrow)
 
         for batch in batches:
-            done, held, size = 0, [], 0
-            for text in batch.column(1):
-                held.append(encode(text.as_py() or b"") + last)
-                size += len(held[-1])
-                if size >= 4 * TOGETHER:
-                    yield rows(batch.column(0).slice(done, len(held)), held)
-                    done, held, size = done + len(held), [], 0
-            if held:
-                yield rows(batch.column(0).slice(done), held)
+            done, held, waiting, size = 0, [], [], 0
+            for number, text in enumerate(batch.column(1), 1):
+                waiting.append(text.as_py() or b"")
+                size += len(waiting[-1])
+                if size >= _TEXT_BYTES or number == batch.num_rows:
+                    held += [ids + last for ids in encode(waiting)]
+                    waiting, size = [], 0
+                    if sum(map(len, held)) >= 4 * TOGETHER or number == batch.num_rows:
+                        yield rows(batch.column(0).slice(done, len(held)), held)
+                        done, held = number, []
 
     return source.mapInArrow(run, schema)
 

@@ -8,15 +8,18 @@ back from storage, so the result is computed exactly once.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomledger.plans import (accounts, billing, bookings, catalog, checks, companions, history, keys, loads,
-                              register, reports)
+from roomledger.plans import (accounts, backups, billing, bookings, bundles, cascade, catalog, checks, companions,
+                              demand_breaks as demand, document_keys, guest_sketches, history, keys, loads,
+                              misspellings, price_log, references, register, reports, room_demand)
 from roomledger.plans.end_of_day import end_of_day_run as _end_of_day
 from roomledger.sources import snapshot
-from roomledger.streaming import price_feed
+from roomledger.sources.ledger import Ledger
+from roomledger.streaming import price_audit, price_feed
 from roomledger.sources.schemas import HOTEL_TABLES
 from roomledger.session import new_run_dir
 from roomledger.sources.tables import Tables
@@ -206,21 +209,27 @@ def reprice_then_bill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the update batch as one statement; write services, history and rejects together."""
-    out = new_run_dir(spark, "price_change_audit")
-    parts = catalog.price_change_audit(_tables(spark, data_dir))
-    written = catalog.write_change_set(parts, out, spark)
-    catalog.append_history(written["history"], f"{out}/price_history")
-    return written["history"]
+    """Apply the update batch as one statement; publish services, history and rejects together."""
+    ledger = Ledger(spark, new_run_dir(spark, "price_change_audit"))
+    catalog.publish_change_set(catalog.price_change_audit(_tables(spark, data_dir)), ledger, "updates")
+    return ledger.rows("history")
+
+
+def price_log_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the service updates in monthly runs that extend one price log; returns the whole log."""
+    return price_log.price_log(price_log.run_months(_tables(spark, data_dir), new_run_dir(spark, "price_log")))
 
 
 def audited_service_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the latest update per service; write services, history and rejects together."""
-    out = new_run_dir(spark, "audited_service_update")
-    parts = catalog.audited_service_update(_tables(spark, data_dir))
-    written = catalog.write_change_set(parts, out, spark)
-    catalog.append_history(written["history"], f"{out}/price_history")
-    return written["services"]
+    """Apply the latest update per service; publish services, history and rejects together."""
+    ledger = Ledger(spark, new_run_dir(spark, "audited_service_update"))
+    catalog.publish_change_set(catalog.audited_service_update(_tables(spark, data_dir)), ledger, "updates")
+    return ledger.latest("services")
+
+
+def cascade_delete_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row to delete before the references between the tables hold, and in which round."""
+    return cascade.cascade_delete_plan(_tables(spark, data_dir))
 
 
 # --- lookups and reports --------------------------------------------------------------
@@ -315,6 +324,39 @@ def services_taken_together(spark: SparkSession, data_dir: str, k: int = 5) -> D
     return companions.services_taken_together(_tables(spark, data_dir), k)
 
 
+def service_bundles(spark: SparkSession, data_dir: str, min_stays: int = 20) -> DataFrame:
+    """Sets of three or more services that many stays take together."""
+    return bundles.service_bundles(_tables(spark, data_dir), min_stays)
+
+
+def demand_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which demand for each service changed lastingly, and its level in between."""
+    return demand.demand_breaks(_tables(spark, data_dir))
+
+
+def rooms_needed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most rooms of each type that bookings need in one night of each month."""
+    return room_demand.rooms_needed(_tables(spark, data_dir))
+
+
+def guests_in_any_period(spark: SparkSession, data_dir: str,
+                         periods: list[guest_sketches.Period] | None = None) -> DataFrame:
+    """Estimated different guests per room type and period, from a summary of the nights."""
+    summary = new_run_dir(spark, "guests_by_night") + "/summary"
+    guest_sketches.add_nights(_tables(spark, data_dir), summary)
+    return guest_sketches.guests_in_periods(spark, summary, periods)
+
+
+def misspelt_guests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guest names that are one typing error away from another one."""
+    return misspellings.misspelt_guests(_tables(spark, data_dir))
+
+
+def find_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns refer to which key columns, judged by their values alone."""
+    return references.find_references(_tables(spark, data_dir))
+
+
 def linked_guest_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guest accounts grouped by shared passports, phones and e-mails."""
     return register.linked_guest_accounts(_tables(spark, data_dir))
@@ -445,6 +487,19 @@ def rotate_document_key(spark: SparkSession, data_dir: str, key: bytes | None =
     return accounts.documents_after_rotation(rotated, key, new_key)
 
 
+def erase_guest_documents(spark: SparkSession, data_dir: str, key: bytes | None = None,
+                          retention_date: dt.date = document_keys.RETENTION_DATE) -> DataFrame:
+    """Store passport details under a key for each guest, then destroy the keys of guests long gone."""
+    t, key, out = _tables(spark, data_dir), key or os.urandom(32), new_run_dir(spark, "erase_guest_documents")
+    keys = document_keys.make_keys(t.guests, key, f"{out}/keys")
+    documents = document_keys.store_documents(t.guests, keys, key, f"{out}/documents")
+    left = document_keys.surviving_keys(keys, document_keys.past_retention(t, retention_date), f"{out}/keys-left")
+    if left is not None:
+        document_keys.destroy(spark, f"{out}/keys")
+        keys = left
+    return document_keys.read_documents(documents, keys, key)
+
+
 # --- snapshots ------------------------------------------------------------------------
 
 def _hotel_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -465,6 +520,11 @@ def snapshot_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.restore_snapshot(spark, f"{run}/snapshot", f"{run}/restored")
 
 
+def backup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back up an earlier state in full and the current one by its changes, and restore from both."""
+    return backups.backup_report(_tables(spark, data_dir), new_run_dir(spark, "backup_changes"))
+
+
 # --- the update feed as streams -----------------------------------------------------------
 
 def _ingested(spark: SparkSession, data_dir: str) -> str:
@@ -475,10 +535,16 @@ def _ingested(spark: SparkSession, data_dir: str) -> str:
     return f"{run}/feed"
 
 
+def _audited(spark: SparkSession, data_dir: str) -> Ledger:
+    """Stream the feed into a new price ledger until it has caught up."""
+    return price_audit.start_audit(
+        spark, price_feed.read_feed(spark, f"{data_dir}/price_updates.parquet"),
+        _tables(spark, data_dir).services, new_run_dir(spark, "price_audit"))
+
+
 def price_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price log that follows from the update feed, each old price chained from the last."""
-    return price_feed.price_history(spark.read.parquet(_ingested(spark, data_dir)),
-                                    _tables(spark, data_dir).services)
+    """The price log that the update feed leaves, each old price chained from the last."""
+    return price_audit.history(_audited(spark, data_dir))
 
 
 def current_services_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -492,14 +558,12 @@ def current_services_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_feed_quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates from the feed that are refused, with reasons."""
-    return price_feed.quarantine(spark.read.parquet(_ingested(spark, data_dir)),
-                                 _tables(spark, data_dir).services)
+    return price_audit.refused(_audited(spark, data_dir))
 
 
 def daily_price_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged price changes per service and event day from the feed."""
-    return price_feed.daily_price_changes(spark.read.parquet(_ingested(spark, data_dir)),
-                                          _tables(spark, data_dir).services)
+    return price_audit.changes_by_day(_audited(spark, data_dir))
 
 
 def ingest_price_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from roomledger.functions.money import RAISE_FACTOR, raise_price
 from roomledger.plans import billing
+from roomledger.sources.ledger import Ledger
 from roomledger.sources.tables import Tables
 
 SERVICE = "service_id"
@@ -242,23 +243,19 @@ def history_rows(changes: DataFrame) -> DataFrame:
     return column_defaults(changes, {"change_date": F.localtimestamp()}, HISTORY_COLUMNS)
 
 
-def append_history(history: DataFrame, history_table: str) -> None:
-    """Append price-log rows to the log table (it has no key: repeats are kept)."""
-    history.select(*HISTORY_COLUMNS).write.mode("append").parquet(history_table)
+def publish_change_set(parts: dict[str, DataFrame], ledger: Ledger, name: str) -> None:
+    """Publish the outputs of one update statement as the run ``name`` of a ledger.
 
-
-def write_change_set(parts: dict, out_dir: str, spark) -> dict:
-    """Write the outputs of one update statement together, marker last.
-
-    The history and the updated catalog are both staged in ``out_dir``; the
-    ``_COMMITTED`` marker written last tells readers the pair is complete, so
-    a reader never sees one without the other.
+    The ledger's log of price changes is what its runs wrote as ``history``, so the
+    new prices and their log rows appear together or not at all.  A statement whose
+    run is published already changes nothing.
     """
-    for name, df in parts.items():
-        df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
-    spark.createDataFrame([(sorted(parts),)], "tables array<string>") \
-        .write.mode("errorifexists").json(f"{out_dir}/_COMMITTED")
-    return {name: spark.read.parquet(f"{out_dir}/{name}") for name in parts}
+    if name in {run.name for run in ledger.runs()}:
+        return
+    run = ledger.begin()
+    for table, rows in parts.items():
+        run.write(table, rows)
+    run.publish([name])
 
 
 # DuckDB statements of the same results, used by the tests as an independent check.

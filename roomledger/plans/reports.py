@@ -108,7 +108,8 @@ def price_drift_check(t: Tables) -> DataFrame:
     dated = t.price_history.where(F.col("change_date").isNotNull()) \
         .select("service_id", "change_date", "new_price")
     latest = dated.groupBy("service_id").agg(F.max("change_date").alias("last_change"))
-    latest_prices = (dated.join(latest, "service_id")
+    # Dealt anew after its aggregation, or Spark could not split a busy service's changes.
+    latest_prices = (dated.join(latest.hint("rebalance"), "service_id")
                      .where(F.col("change_date") == F.col("last_change"))
                      .select("service_id", F.col("new_price").alias("_logged")).distinct())
     services = t.services.select("service_id", "price").join(latest, "service_id")

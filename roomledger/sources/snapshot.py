@@ -36,7 +36,7 @@ def _row_hashes(df: DataFrame) -> tuple[Column, Column]:
             F.xxhash64(F.lit("roomledger-b"), mask, *cols))
 
 
-def _measures(df: DataFrame) -> list[Column]:
+def content_measures(df: DataFrame) -> list[Column]:
     h1, h2 = _row_hashes(df)
     return [F.count(F.lit(1)).alias("row_count"),
             F.coalesce(F.sum(h1.cast("decimal(38,0)")), F.lit(0)).cast("string").alias("h1"),
@@ -45,7 +45,7 @@ def _measures(df: DataFrame) -> list[Column]:
 
 def _write_measured(df: DataFrame, path: str) -> tuple[int, str]:
     obs = Observation(f"snapshot_{uuid.uuid4().hex[:8]}")
-    df.observe(obs, *_measures(df)).write.mode("errorifexists").parquet(path)
+    df.observe(obs, *content_measures(df)).write.mode("errorifexists").parquet(path)
     m = obs.get
     return int(m["row_count"]), f"{m['h1']}:{m['h2']}"
 
@@ -112,7 +112,7 @@ def _restore_one(spark: SparkSession, src: str, target: str | None, entry) -> tu
     try:
         df = spark.read.schema(entry["schema_ddl"]).parquet(f"{src}/{name}")
         if target is None:
-            m = df.agg(*_measures(df)).first()
+            m = df.agg(*content_measures(df)).first()
             count, digest = int(m["row_count"]), f"{m['h1']}:{m['h2']}"
         else:
             attempt = f"{target}/{name}/attempt-{uuid.uuid4().hex[:12]}"

@@ -9,7 +9,6 @@ after a penalty for each further language is selected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +28,6 @@ ROUNDS = 12             # of expectation-maximisation
 PENALTY = 2.0           # of a further language, in units of half the log of the text's length
 TOGETHER = 2_000_000    # characters whose documents are estimated together
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _CODES = np.arange(256, dtype=np.uint32)
 _CODES[65:91] += 32  # A-Z as a-z
 _CODES[:65] = 32     # digits, signs and white space as one gap
@@ -58,16 +56,16 @@ def fit(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
             for lang, text in zip(frame.lang, frame.text, strict=True):
                 features, counts = trigram_counts(text)
                 totals.setdefault(lang, np.zeros(BUCKETS, np.int64))[features] += counts
-        yield pd.DataFrame([(lang, total.tobytes()) for lang, total in totals.items()],
-                           columns=["lang", "counts"])
-
-    # Eight tasks, so that the driver gets eight arrays for a language at most.
-    found: dict[str, np.ndarray] = {}
-    for row in rows.coalesce(8).select("lang", "text").mapInPandas(
-            count, "lang string, counts binary").collect():
-        found[row.lang] = found.get(row.lang, 0) + np.frombuffer(row.counts, np.int64)
-    langs = sorted(found)
-    counts = np.array([found[x] for x in langs], float).reshape(len(langs), BUCKETS) + SMOOTHING
+        for lang, total in totals.items():
+            features = np.flatnonzero(total)
+            yield pd.DataFrame({"lang": lang, "feature": features, "n": total[features]})
+
+    # The driver gets one row for each language and feature, however many tasks counted.
+    found = rows.select("lang", "text").mapInPandas(count, "lang string, feature int, n long").groupBy(
+        "lang", "feature").agg(F.sum("n").alias("n")).toPandas()
+    langs = sorted(set(found.lang))
+    counts = np.full((len(langs), BUCKETS), SMOOTHING)
+    counts[np.searchsorted(langs, found.lang) if langs else [], found.feature] += found.n
     return langs, (counts / counts.sum(1, keepdims=True)).astype(np.float32)
 
 
@@ -140,7 +138,7 @@ def language_mix(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFr
             size = 0
             for i, text in enumerate(batch.column(1)):
                 text = text.as_py()
-                if langs and text and _LETTER.search(text):
+                if langs and text and any(map(str.isalpha, text)):
                     waiting.append((i, text))
                     size += len(text)
                 if waiting and (size >= TOGETHER or i == batch.num_rows - 1):

@@ -84,8 +84,9 @@ def to_postfix(expression: str) -> list[str]:
             operand_next = False
         else:
             break
-    if operand_next and waiting and waiting[-1] in RANKS:
-        waiting.pop()  # an operator without a right side
+    if operand_next:  # open brackets at the end, and the operator before them, have no right side
+        while waiting and waiting.pop() == "(":
+            pass
     return output + [x for x in reversed(waiting) if x != "("]
 
 
@@ -121,7 +122,8 @@ def _expressions(text: str, word_numbers: list[int]) -> list[list[str]]:
     wanted, found = set(word_numbers), []
     for number, word in enumerate(_WORD.finditer(text)):
         if number in wanted:
-            line = text[word.end():].split("\n", 1)[0].lstrip(" :=\"'")
+            end = text.find("\n", word.end())
+            line = text[word.end():end if end >= 0 else len(text)].lstrip(" :=\"'")
             if postfix := to_postfix(line):
                 found.append(postfix)
     return found

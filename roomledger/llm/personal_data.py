@@ -74,19 +74,29 @@ INSTANCE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
 _SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
-def places(text: Column, hint: str, pattern: str) -> Column:
-    """Start, end, value and the text just before of all matches, in characters."""
+def _last_words(before: Column) -> Column:
+    """The end of a text, with its last ``CONTEXT_WORDS`` whole words at least if it has so many."""
+    near = F.right(before, F.lit(200))  # mostly enough, and quick to search
+    words = rf"(?:\S++\s++){{{CONTEXT_WORDS}}}"
+    return F.when(near.rlike(rf"\s{words}$"), near).otherwise(
+        F.regexp_extract(before, rf"(?:(?<!\S){words}|^\s*+(?:\S++\s++){{0,{CONTEXT_WORDS - 1}}})\S*+$", 0))
+
+
+def places(text: Column, hint: str, pattern: str, context: bool = False) -> Column:
+    """Start, end and value of all matches, in characters; with ``context``, also the last words before."""
     def add(done: Column, x: Column) -> Column:
-        return let(done["at"] + F.length(x["b"]), lambda start: F.struct(
-            (start + F.length(x["v"])).alias("at"),
-            F.concat(done["found"], F.array(F.struct(
-                start.alias("start"), (start + F.length(x["v"])).alias("end"),
-                x["v"].alias("value"), F.right(x["b"], F.lit(200)).alias("before")))).alias("found")))
+        start = done["at"] + F.length(x["b"])
+        before = _last_words(F.concat(done["tail"], x["b"])) if context else F.lit("")
+        return let(F.struct(start.alias("start"), (start + F.length(x["v"])).alias("end"), x["v"].alias("value"),
+                            before.alias("before")), lambda span: F.struct(
+            span["end"].alias("at"), F.concat(done["found"], F.array(span)).alias("found"),
+            (F.concat(span["before"], span["value"]) if context else F.lit("")).alias("tail")))
 
     def add_block(done: Column, block: Column) -> Column:
-        first = F.struct(done["at"].alias("at"), F.array().cast(_SPANS).alias("found"))
+        first = F.struct(done["at"].alias("at"), F.array().cast(_SPANS).alias("found"), done["tail"].alias("tail"))
         return let(F.aggregate(block, first, add), lambda new: F.struct(
-            new["at"].alias("at"), F.concat(done["found"], F.array(new["found"])).alias("found")))
+            new["at"].alias("at"), F.concat(done["found"], F.array(new["found"])).alias("found"),
+            new["tail"].alias("tail")))
 
     def build(between: Column, values: Column) -> Column:
         # Every addition copies its list, so lists are kept short: of a block, then of the blocks.
@@ -94,7 +104,7 @@ def places(text: Column, hint: str, pattern: str) -> Column:
         return let(pairs, lambda pairs: F.aggregate(
             F.transform(F.sequence(F.lit(0), F.size(pairs), F.lit(BLOCK)),
                         lambda at: F.slice(pairs, at + 1, BLOCK)),
-            F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("found")),
+            F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("found"), F.lit("").alias("tail")),
             add_block, lambda done: F.flatten(done["found"])))
 
     found = let(F.split(text, pattern, -1), lambda between: let(
@@ -118,8 +128,9 @@ def _trusted(edges: DataFrame) -> DataFrame:
     for _ in range(ROUNDS):
         patterns = scored.groupBy("pattern").agg(
             F.avg("score").alias("sure"), F.sum("seed").alias("seeds"))
-        best = edges.join(patterns, "pattern").groupBy("value").agg(F.max("sure").alias("best"))
-        scored = edges.join(best, "value").withColumn("score", F.greatest("seed", "best"))
+        # Dealt anew after their aggregation, or Spark could not split a frequent value or pattern.
+        best = edges.join(patterns.hint("rebalance"), "pattern").groupBy("value").agg(F.max("sure").alias("best"))
+        scored = edges.join(best.hint("rebalance"), "value").withColumn("score", F.greatest("seed", "best"))
     return patterns.where((F.col("sure") >= SURE) & (F.col("seeds") >= LEAST_SEEDS)).select("pattern")
 
 
@@ -150,7 +161,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     forms = F.concat(*(_of_kind(text, number) for number in range(len(KINDS))))
     found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
         "doc_id", F.xxhash64("text").alias("text_key"), F.array_sort(forms).alias("forms"),
-        F.transform(places(text, "[0-9@]", INSTANCE), lambda x: F.struct(
+        F.transform(places(text, "[0-9@]", INSTANCE, context=True), lambda x: F.struct(
             x["start"].alias("start"), x["end"].alias("end"), F.lower(x["value"]).alias("value"),
             _context(x["before"]).alias("pattern"))).alias("instances"))
     # Written once: the texts are read a single time, and the rounds run on this small table.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import re
 import zlib
 from collections import Counter
@@ -243,3 +244,35 @@ def test_mixtures_have_every_language_of_a_text(spark, shares):
     found = language_mix.mixtures([text], np.ascontiguousarray(table.T))[0]
     assert langs == [*"01234"] and np.allclose(found, shares, atol=0.005)
     assert ((found > 1e-6) == (np.array(shares) > 0)).all()
+
+
+def test_no_sequence_of_expression_parts_fails():
+    for size in range(1, 6):
+        for parts in itertools.product(("MIT", "GPL-2.0", "OR", "AND", "WITH", "(", ")"), repeat=size):
+            postfix = licenses.to_postfix(" ".join(parts))
+            assert (licenses.allows_any_use(postfix) is None) == (not postfix)
+            assert sum(-1 if x in licenses.RANKS else 1 for x in postfix) in (0, 1)
+
+
+def test_an_open_bracket_after_a_tag_is_no_error():
+    assert licenses.scan("SPDX-License-Identifier: MIT OR (")[7:] == (["mit"], True)
+
+
+@pytest.mark.parametrize("before", ["x" * 210 + " write to", "take 5 to", "1 2 3 4", "y1" * 150 + " z2" * 200])
+def test_context_reaches_over_long_words_and_numbers(spark, before):
+    # Made-up addresses teach the context; the member number has no known form.
+    rows = [(i, f"{before} user{i}@mail.example soon") for i in range(9)]
+    found = personal_data.personal_data(spark.createDataFrame(
+        [*rows, (9, f"{before} M-4471 soon")], "doc_id long, text string")).where("doc_id = 9").first()
+    assert f"context:{len(before) + 1}:{len(before) + 7}" in found.spans.split(",")
+
+
+def test_texts_without_a_letter_have_no_language(spark):
+    model = language_mix.fit(spark.createDataFrame(
+        [(1, "en", "the cat"), (2, "fr", "le chat"), (3, None, "x"), (4, "en", None)], "doc_id long, lang string, text string"))
+    texts = [None, "", "12 _ !", "\u00bd \u00b2 \u2460", "the", "\u65e5"]
+    found = language_mix.language_mix(spark.createDataFrame(
+        [*enumerate(texts), (4, "the")], "doc_id long, text string"), model).collect()
+    assert [r.lang_pred == "und" for r in sorted(found, key=lambda r: r.doc_id)] == [True] * 4 + [False] * 3
+    none = language_mix.fit(spark.createDataFrame([], "doc_id long, lang string, text string"))
+    assert language_mix.language_mix(spark.createDataFrame([(1, "a")], "doc_id long, text string"), none).first().lang_pred == "und"

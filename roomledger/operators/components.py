@@ -23,10 +23,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        links = both.join(least, "a").where("b > a").select(
+        # Dealt anew after its aggregation, or Spark could not split a node with many neighbours.
+        links = both.join(least.hint("rebalance"), "a").where("b > a").select(
             F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = links.groupBy("a").agg(F.min("b").alias("least"))
-        links = links.join(least, "a").where("b <> least").select(
+        links = links.join(least.hint("rebalance"), "a").where("b <> least").select(
             F.col("b").alias("a"), F.col("least").alias("b")).union(least).distinct()
         links.write.parquet(path := f"{folder}/round-{number}")
         links = spark.read.parquet(path)

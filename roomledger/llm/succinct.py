@@ -10,18 +10,17 @@ import json
 import mmap
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyarrow import fs
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from roomledger.session import new_run_dir
 
-PART_ENTRIES = 4_000_000  # entries that one task sorts and writes
 _HEADER = 4_096
 
 
@@ -123,50 +122,127 @@ def _open(uri: str) -> dict[str, np.ndarray]:
     return arrays
 
 
+@dataclass(frozen=True)
+class Ranges:
+    """How (high, low) keys are dealt to parts: where each part starts, and how many lows a high has.
+
+    Inside a part a key is one number, counted from the part's first high, so that
+    neither number limits the size of a whole table.
+    """
+
+    highs: np.ndarray
+    lows: np.ndarray
+    span: int
+
+    def place(self, highs: np.ndarray, lows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The part of each key, and the key inside the part."""
+        # Complex numbers are ordered by their first part and then by their second one.
+        owner = np.searchsorted(self.highs + 1j * self.lows, highs + 1j * lows, "right") - 1
+        return owner.astype(np.int32), (highs - self.highs[owner]) * self.span + lows
+
+
+def by_part(owner: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part that occurs, with the places where it does."""
+    order = np.argsort(owner, kind="stable")
+    ends = np.append(np.flatnonzero(np.diff(owner[order], prepend=-1)), len(owner))
+    for a, b in zip(ends[:-1], ends[1:], strict=True):
+        yield int(owner[order[a]]), order[a:b]
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers as the bytes of the same rank side by side, which compresses well."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+
+
 class Table:
-    """A written table: its parts' first keys, files and sizes."""
-
-    def __init__(self, parts: list[tuple[int, str, int]]):
-        parts = sorted(parts)
-        self.firsts = np.array([p[0] for p in parts], np.int64)
-        self.files = [p[1] for p in parts]
-        self.offsets = np.cumsum([0, *(p[2] for p in parts)])
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each key's place in the whole table, or -1, and its value, or 0."""
-        places, values = np.full(len(keys), -1, np.int64), np.zeros(len(keys), np.int64)
-        owner = np.searchsorted(self.firsts, keys, "right") - 1
-        for i in np.unique(owner[owner >= 0]):
-            part, mine = _open(self.files[i]), np.flatnonzero(owner == i)
-            at = find(part, keys[mine])
-            mine, at = mine[at >= 0], at[at >= 0]
-            places[mine], values[mine] = at + self.offsets[i], part["values"][at]
-        return places, values
-
-    def smaller(self, keys: np.ndarray) -> np.ndarray:
-        """How many entries of the whole table are smaller than each key."""
-        counts = np.zeros(len(keys), np.int64)
-        owner = np.searchsorted(self.firsts, keys, "right") - 1
-        for i in np.unique(owner[owner >= 0]):
-            mine = np.flatnonzero(owner == i)
-            counts[mine] = search(_open(self.files[i]), keys[mine])[0] + self.offsets[i]
+    """A written table: how its keys are dealt, and the file and size of each part."""
+
+    def __init__(self, ranges: Ranges, parts: dict[int, tuple[str, int]]):
+        self.ranges = ranges
+        self.files = [parts.get(i, (None, 0))[0] for i in range(len(ranges.highs))]
+        self.offsets = np.cumsum([0, *(parts.get(i, (None, 0))[1] for i in range(len(ranges.highs)))])
+
+    def __len__(self) -> int:
+        return int(self.offsets[-1])
+
+    def find(self, highs: np.ndarray, lows: np.ndarray, *names: str) -> tuple[np.ndarray, ...]:
+        """Each key's place in the whole table, or -1, and its numbers of these names, or 0."""
+        places, found = np.full(len(highs), -1, np.int64), [np.zeros(len(highs)) for _ in names]
+        owner, keys = self.ranges.place(highs, lows)
+        for i, mine in by_part(owner):
+            if self.files[i] is not None:
+                part = _open(self.files[i])
+                distinct, back = np.unique(keys[mine], return_inverse=True)
+                at = find(part, distinct)[back]
+                mine, at = mine[at >= 0], at[at >= 0]
+                places[mine] = at + self.offsets[i]
+                for name, numbers in zip(names, found, strict=True):
+                    numbers[mine] = _read(part, name, at)
+        return places, *found
+
+    def at(self, places: np.ndarray, name: str) -> np.ndarray:
+        """The numbers of this name at places of the whole table."""
+        found = np.zeros(len(places))
+        owner = np.searchsorted(self.offsets, places, "right") - 1
+        for i, mine in by_part(owner):
+            found[mine] = _read(_open(self.files[i]), name, places[mine] - self.offsets[i])
+        return found
+
+    def smaller(self, highs: np.ndarray) -> np.ndarray:
+        """How many entries of the whole table have a smaller high."""
+        owner, keys = self.ranges.place(highs, np.zeros_like(highs))
+        counts = self.offsets[owner].copy()
+        for i, mine in by_part(owner):
+            if self.files[i] is not None:
+                counts[mine] += search(_open(self.files[i]), keys[mine])[0]
         return counts
 
 
-def write_table(rows: DataFrame, name: str) -> Table:
-    """Write (key, value) rows, both long and not negative, keys distinct, as a table."""
+def _read(part: dict[str, np.ndarray], name: str, at: np.ndarray) -> np.ndarray:
+    """Numbers stored as they are, or as places in a table of the different ones."""
+    numbers = part[name][at]
+    return part[f"{name}_levels"][numbers] if f"{name}_levels" in part else numbers
+
+
+def quantised(numbers: np.ndarray, most: int = 1 << 16) -> tuple[np.ndarray, np.ndarray]:
+    """Positive numbers as places in a table of at most ``most``; if more differ, evenly by their logarithm."""
+    levels, places = np.unique(numbers, return_inverse=True)
+    if len(levels) > most:
+        logs = np.log(levels)
+        step = (logs[-1] - logs[0]) / (most - 1)
+        places = np.round((logs - logs[0]) / step).astype(np.int64)[places]
+        levels = np.exp(logs[0] + step * np.arange(most))
+    return places.astype(np.min_scalar_type(len(levels) - 1)), levels
+
+
+def write_table(rows: DataFrame, ranges: Ranges, name: str,
+                arrays: Callable[[np.ndarray, np.ndarray], dict[str, np.ndarray]],
+                summary: Callable[[np.ndarray], bytes]) -> tuple[Table, dict[int, bytes]]:
+    """Write (part, keys, times) rows, packed and keys ascending in each, as a table.
+
+    Equal keys of a part add up their times.  ``arrays`` makes the numbers to store
+    from the highs of the keys and their times; ``summary`` of the times comes back
+    for each part.
+    """
     folder = new_run_dir(rows.sparkSession, name)
 
-    def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = [frame for frame in frames if len(frame)]
-        if held:
-            frame = pd.concat(held)
-            keys = frame.key.to_numpy(np.int64)
-            # A name of its own for each attempt: a repeated task never touches another's file.
-            _save(uri := f"{folder}/{uuid.uuid4().hex}", encode(keys, frame.value.to_numpy(np.int64)))
-            yield pd.DataFrame({"first": [int(keys[0])], "file": [uri], "entries": [len(keys)]})
-
-    parts = -(-max(1, rows.count()) // PART_ENTRIES)
-    found = rows.select("key", "value").repartitionByRange(parts, "key").sortWithinPartitions(
-        F.col("key")).mapInPandas(write, "first long, file string, entries long")
-    return Table([tuple(r) for r in found.collect()])
+    def write(frame: pd.DataFrame) -> pd.DataFrame:
+        number = int(frame.part.iloc[0])
+        keys = np.concatenate([np.cumsum(unpack(x)) for x in frame["keys"]])
+        order = np.argsort(keys, kind="stable")  # quick on runs that are in order
+        keys, times = keys[order], np.concatenate([unpack(x) for x in frame.times])[order]
+        first = np.flatnonzero(np.diff(keys, prepend=-1))
+        keys, times = keys[first], np.add.reduceat(times, first)
+        part = encode(keys, np.zeros(len(keys), np.int64))
+        del part["values"]
+        part |= arrays(ranges.highs[number] + keys // ranges.span, times)
+        # A name of its own for each attempt: a repeated task never touches another's file.
+        _save(uri := f"{folder}/{uuid.uuid4().hex}", part)
+        return pd.DataFrame({"part": [number], "file": [uri], "entries": [len(keys)], "summary": [summary(times)]})
+
+    found = rows.groupBy("part").applyInPandas(write, "part int, file string, entries long, summary binary").collect()
+    return Table(ranges, {r.part: (r.file, r.entries) for r in found}), {r.part: bytes(r.summary) for r in found}

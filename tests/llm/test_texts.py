@@ -178,9 +178,10 @@ def test_succinct_tables_find_what_they_hold(size, most):
     assert (succinct.search(succinct.encode(keys, np.arange(len(keys))), asked)[0] == keys_below).all()
 
 
-def test_ngram_probabilities_equal_plain_counts_and_add_up_to_one(spark):
+@pytest.mark.parametrize("part_tokens", [2, 1_000])  # the first cuts frequent contexts in two
+def test_ngram_probabilities_equal_plain_counts_and_add_up_to_one(spark, part_tokens):
     texts = ["a b c a b d", "a b c", "b c e", "rare a", None]
-    model = ngram_model.fit(spark.createDataFrame([(t,) for t in texts], "text string"))
+    model = ngram_model.fit(spark.createDataFrame([(t,) for t in texts], "text string"), part_tokens)
     lists = [[*(t or "").split(), "."] for t in texts]  # the point stands for the end
     times = Counter(tuple(x[i: i + n]) for x in lists for n in (1, 2, 3) for i in range(len(x) - n + 1))
     words = {w for x in lists for w in x}
@@ -201,6 +202,40 @@ def test_ngram_probabilities_equal_plain_counts_and_add_up_to_one(spark):
         assert sum(found.values()) == pytest.approx(1)
 
 
+def test_text_scores_equal_plain_counts(spark):
+    rng = np.random.default_rng(2)
+    texts = [None, "", *(" ".join(f"W{int(x)}" for x in rng.zipf(1.3, 60) if x < 500) for _ in range(80))]
+    docs = spark.createDataFrame([(i, t, 0.0) for i, t in [*enumerate(texts), (5, texts[5]), (None, "w1 new")]],
+                                 "doc_id long, text string, score double").repartition(4)
+    model = ngram_model.fit(docs.where("doc_id < 60"), 500)
+    lists = [[*(t or "").lower().split(), "."] for t in texts[:60] + [texts[5]]]
+    times = Counter(tuple(x[i: i + n]) for x in lists for n in (1, 2, 3) for i in range(len(x) - n + 1))
+    words, n_tokens = {w for x in lists for w in x}, sum(map(len, lists))
+    followers = Counter(x[:-1] for x in times)
+
+    def plain(context, word):
+        if not context:
+            return (times[word,] + 0.5) / (n_tokens + 0.5 * (len(words) + 1))
+        below, total = plain(context[1:], word), times[context]
+        return (max(times[*context, word] - 0.75, 0) + 0.75 * followers[context] * below) / total if total else below
+
+    found = ngram_model.score_texts(docs, model).collect()
+    assert len(found) == len(texts) + 2
+    for row in found:
+        tokens = [*("w1 new" if row.doc_id is None else texts[row.doc_id] or "").lower().split(), "."]
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(tokens), sum(t in words for t in tokens), n_tokens)
+        assert row.base_score == pytest.approx(sum(np.log10(plain((), t)) for t in tokens))
+        assert row.score == pytest.approx(sum(np.log10(plain(tuple(tokens[max(0, i - 2): i]), t))
+                                              for i, t in enumerate(tokens)))
+    assert ngram_model.score_texts(docs, ngram_model.fit(docs.where("doc_id < 0"))).count() == len(found)
+
+
+def test_many_different_numbers_are_quantised_closely():
+    numbers = np.random.default_rng(1).random(200_000) + 1e-6
+    places, levels = succinct.quantised(numbers)
+    assert places.dtype == np.uint16 and np.allclose(levels[places], numbers, rtol=2e-4)
+
+
 def test_benchmark_words_are_weighted_and_placed_by_the_passages_of_all_documents(spark, monkeypatch):
     monkeypatch.setattr(decontaminate, "DIRECTIONS", 10)
     monkeypatch.setattr(decontaminate, "OVERSAMPLED", 1_000)  # makes the directions exact

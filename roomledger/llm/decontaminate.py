@@ -1,6 +1,8 @@
 """Find documents that repeat or paraphrase benchmark items, by latent semantic retrieval.
 
-Texts are cut into overlapping passages, weighted by TF-IDF over the words of
+Each text is split into words once, and the places where it has words of the
+benchmark are stored; all further steps read those.  Texts are cut into overlapping
+passages, weighted by TF-IDF over the words of
 the benchmark, and projected on the leading singular directions of passages.
 Both come from the passages of all documents: Spark counts how many have each
 word and each two words, and a randomised SVD multiplies the table of these
@@ -15,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain, repeat
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pandas as pd
@@ -68,15 +70,36 @@ class Index:
     """Benchmark items as word sequences and as directions of their passages."""
 
     item_ids: list
-    items: list[list[bytes]]
-    terms: dict[bytes, int]   # word to row of ``places``
-    places: np.ndarray        # each word's weight times its place in the latent space
+    items: list[list[int]]    # the term of each word
+    terms: dict[bytes, int]   # word to term, which is a row of ``places``
+    common: np.ndarray        # terms that make no candidates
+    places: np.ndarray        # each term's weight times its place in the latent space
     passages: np.ndarray      # unit vectors of the items' passages
     owners: np.ndarray        # the item of each passage
-    weights: np.ndarray       # square of each word's weight
+    weights: np.ndarray       # square of each term's weight
     least_weight: float
 
 
+def terms_in(text: str | None, terms: dict[bytes, int]) -> np.ndarray:
+    """The term of each word of a text, or -1."""
+    words = words_of(text)
+    return np.fromiter(map(terms.get, words, repeat(-1)), np.int32, len(words))
+
+
+def numbered(docs: DataFrame, terms: dict[bytes, int]) -> DataFrame:
+    """(doc_id, terms): the terms of every text's words as 32-bit integers, written to a new table."""
+    shared = docs.sparkSession.sparkContext.broadcast(terms)  # words of ITEMS_AT_ONCE items at most
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield pd.DataFrame({"doc_id": frame.doc_id, "terms": [
+                terms_in(text, shared.value).tobytes() for text in frame.text]})
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return stored(docs.select("doc_id", "text").mapInPandas(run, f"doc_id {id_type}, terms binary"),
+                  "decontaminate/terms")
+
+
 def _passage_terms(texts: list[np.ndarray]) -> tuple[int, np.ndarray, np.ndarray]:
     """The number of passages of some texts, and their distinct terms as (passage, term), sorted.
 
@@ -106,18 +129,17 @@ def _pairs(passages: np.ndarray, terms: np.ndarray, size: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _counted(docs: DataFrame, terms: dict[bytes, int],
-             keys: Callable[[int, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+def _counted(texts: DataFrame, keys: Callable[[int, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
     """(key, value): how often ``keys`` finds each key in the passages of all documents."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[np.ndarray] = []
         found: list[np.ndarray] = []
         size = 0
         for frame in chain(frames, [None]):
-            for text in [None] if frame is None else frame.text:
-                if words := words_of(text):
-                    held.append(np.fromiter(map(terms.get, words, repeat(-1)), np.int32, len(words)))
-                    size += len(words)
+            for terms in [b""] if frame is None else frame.terms:
+                if terms:
+                    held.append(np.frombuffer(terms, np.int32))
+                    size += len(held[-1])
                 if held and (frame is None or size >= TOGETHER):
                     found.append(keys(*_passage_terms(held)))
                     held, size = [], 0
@@ -126,7 +148,7 @@ def _counted(docs: DataFrame, terms: dict[bytes, int],
                     yield pd.DataFrame({"key": distinct, "value": times})
                     found = []
 
-    return docs.where("text is not null").select("text").mapInPandas(run, "key long, value long").groupBy(
+    return texts.select("terms").mapInPandas(run, "key long, value long").groupBy(
         "key").agg(F.sum("value").alias("value"))
 
 
@@ -186,17 +208,21 @@ def _directions(pairs: DataFrame, counts: np.ndarray, extra: list[np.ndarray], w
     return basis @ vectors[:, np.argsort(-values)[:DIRECTIONS]]
 
 
+def terms_of(items: list[tuple]) -> dict[bytes, int]:
+    """The words of (id, text) items, numbered."""
+    return {w: n for n, w in enumerate(sorted({w for _, text in items for w in words_of(text)}))}
+
+
 def build_index(docs: DataFrame, items: list[tuple]) -> Index | None:
-    """An index of (id, text) benchmark items; None if no item has a word.
+    """An index of (id, text) benchmark items; None if no item has a word."""
+    terms = terms_of(items)
+    return fit_index(numbered(docs, terms), items, terms) if terms else None
 
-    Word weights and directions come from the items and from all documents.
-    """
-    known = [(i, words) for i, text in items if (words := words_of(text))]
-    if not known:
-        return None
-    terms = {w: n for n, w in enumerate(sorted({w for _, words in known for w in words}))}
 
-    own = [np.unique([terms[w] for w in words[s: s + PASSAGE]])
+def fit_index(texts: DataFrame, items: list[tuple], terms: dict[bytes, int]) -> Index:
+    """An index of the items, with word weights and directions from them and from all ``numbered`` texts."""
+    known = [(i, words.tolist()) for i, text in items if len(words := terms_in(text, terms))]
+    own = [np.unique(words[s: s + PASSAGE])
            for _, words in known for s in starts_of(len(words)).tolist()]
     owners = np.repeat(np.arange(len(known)), [len(starts_of(len(words))) for _, words in known])
 
@@ -206,14 +232,14 @@ def build_index(docs: DataFrame, items: list[tuple]) -> Index | None:
         return np.append(found, np.full(n_passages, size))  # the key after the terms counts passages
 
     in_docs = np.zeros(size + 1)
-    for row in _counted(docs, terms, single).toLocalIterator():
+    for row in _counted(texts, single).toLocalIterator():
         in_docs[row.key] = row.value
     in_docs, passages = in_docs[:-1], in_docs[-1] + len(own)
     counts = in_docs + np.bincount(np.concatenate(own), minlength=size)
     weights = np.log((1 + passages) / counts)
     common = counts > COMMON_SHARE * passages
     for _, words in known:  # an item of common words alone keeps them
-        ids = np.unique([terms[w] for w in words])
+        ids = np.unique(words)
         if (~common[ids]).sum() < LEAST_TERMS:
             common[ids] = False
     weights[common] = 0
@@ -221,7 +247,7 @@ def build_index(docs: DataFrame, items: list[tuple]) -> Index | None:
     def double(_: int, at: np.ndarray, found: np.ndarray) -> np.ndarray:
         return _pairs(at[~common[found]], found[~common[found]], size)
 
-    pairs = _counted(docs, terms, double).select(
+    pairs = _counted(texts, double).select(
         F.expr(f"key div {size}").alias("a"), (F.col("key") % size).alias("b"), "value")
     both = stored(pairs.union(pairs.select("b", "a", "value")).repartition("a").sortWithinPartitions("a"),
                   "decontaminate/pairs")
@@ -230,22 +256,21 @@ def build_index(docs: DataFrame, items: list[tuple]) -> Index | None:
     lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
     heaviest = np.zeros(len(known))
     np.maximum.at(heaviest, owners, [np.square(weights[p]).sum() for p in own])
-    return Index([i for i, _ in known], [words for _, words in known],
-                 {w: n for w, n in terms.items() if not common[n]}, places,
+    return Index([i for i, _ in known], [words for _, words in known], terms, common, places,
                  (vectors / np.maximum(lengths, 1e-9)).astype(np.float32), owners,
                  np.square(weights), LEAST_WEIGHT * float(heaviest.min()))
 
 
-def matcher(index: Index) -> Callable[[str | None], list[tuple]]:
-    """The function from a text to its leaks: (item id, cosine, share in order, answer found)."""
-    known, step = index.terms.get, PASSAGE // 2
+def matcher(index: Index) -> Callable[[np.ndarray], list[tuple]]:
+    """The function from the terms of a text to its leaks: (item id, cosine, share in order, answer found)."""
+    step = PASSAGE // 2
+    telling = np.append(~index.common, False)  # the last one is for words without a term
 
-    def candidates(words: list[bytes]) -> dict[int, list[tuple[float, int]]]:
+    def candidates(ids: np.ndarray) -> dict[int, list[tuple[float, int]]]:
         """For each item, cosines and starts of the passages that are close to one of its own."""
-        ids = np.fromiter(map(known, words, repeat(-1)), np.int32, len(words))
-        at = np.flatnonzero(ids >= 0)
+        at = np.flatnonzero(telling[ids])
         # A passage is two steps, so each word's place is added up once, for its step.
-        weights = np.bincount(at // step, index.weights[ids[at]], len(words) // step + 2)
+        weights = np.bincount(at // step, index.weights[ids[at]], len(ids) // step + 2)
         enough = np.flatnonzero(weights[:-1] + weights[1:] >= index.least_weight)
         close: dict[int, list[tuple[float, int]]] = {}
         for first in range(0, len(enough), 1_000):
@@ -265,9 +290,9 @@ def matcher(index: Index) -> Callable[[str | None], list[tuple]]:
                     (float(cosines[row, column]), int(part[row]) * step))
         return close
 
-    def leaks(text: str | None) -> list[tuple]:
-        words, found = words_of(text), []
-        if not words:
+    def leaks(words: np.ndarray) -> list[tuple]:
+        found: list[tuple] = []
+        if not len(words):
             return found
         for item, places_ in sorted(candidates(words).items()):
             wanted, tried = index.items[item], set()
@@ -276,7 +301,7 @@ def matcher(index: Index) -> Callable[[str | None], list[tuple]]:
                 if start in tried:
                     continue
                 tried.add(start)
-                near = words[max(0, start - len(wanted)): start + PASSAGE + len(wanted)]
+                near = words[max(0, start - len(wanted)): start + PASSAGE + len(wanted)].tolist()
                 if sum(map(set(near).__contains__, wanted)) < PARAPHRASE * len(wanted):
                     continue  # too few of its words in any order
                 share = common_subsequence(wanted, near) / len(wanted)
@@ -291,22 +316,18 @@ def matcher(index: Index) -> Callable[[str | None], list[tuple]]:
     return leaks
 
 
-def build_indexes(docs: DataFrame, benchmark: DataFrame) -> list[Index]:
-    """Indexes of all benchmark items, in blocks of ``ITEMS_AT_ONCE``.
+def build_indexes(docs: DataFrame, benchmark: DataFrame) -> Iterator[tuple[Index, DataFrame]]:
+    """Indexes of all benchmark items, in blocks of ``ITEMS_AT_ONCE``, each with the ``numbered`` texts.
 
-    Items are the search's stated query set; each block takes one pass over the
-    documents.  Items without a word, or whose id is null, are left out.
+    Items are the search's stated query set; the texts are split into words once for
+    each block.  Items without a word, or whose id is null, are left out.
     """
-    blocks: list[Index | None] = []
-    items: list[tuple] = []
-    for row in benchmark.select("item_id", "text").where(
-            "item_id is not null and text is not null").distinct().orderBy("item_id", "text").toLocalIterator():
-        items.append((row.item_id, row.text))
-        if len(items) == ITEMS_AT_ONCE:
-            blocks.append(build_index(docs, items))
-            items = []
-    blocks.append(build_index(docs, items) if items else None)
-    return [x for x in blocks if x]
+    rows = benchmark.select("item_id", "text").where(
+        "item_id is not null and text is not null").distinct().orderBy("item_id", "text").toLocalIterator()
+    while items := [(row.item_id, row.text) for row in islice(rows, ITEMS_AT_ONCE)]:
+        if terms := terms_of(items):
+            texts = numbered(docs, terms)
+            yield fit_index(texts, items, terms), texts
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -317,34 +338,34 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     there.  Null and empty texts have no leaks, and clean documents no rows.
     Repeated rows give repeated results; other columns are ignored.
     """
-    source = docs.select("doc_id", "text")
+    spark = docs.sparkSession
     kinds = (docs.schema["doc_id"].dataType.simpleString(),
              benchmark.schema["item_id"].dataType.simpleString())
     fields = f"doc_id {kinds[0]}, item_id {kinds[1]}, similarity double, overlap double, answer_found boolean"
-    result = source.sparkSession.createDataFrame([], fields)
-    for index in build_indexes(docs, benchmark):
-        shared = source.sparkSession.sparkContext.broadcast(index)  # ITEMS_AT_ONCE items at most
+    result = spark.createDataFrame([], fields)
+    for index, texts in build_indexes(docs, benchmark):
+        shared = spark.sparkContext.broadcast(index)  # ITEMS_AT_ONCE items at most
 
         def run(frames: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             leaks = matcher(shared.value)
             for frame in frames:
-                yield pd.DataFrame([(i, *leak) for i, text in zip(frame.doc_id, frame.text, strict=True)
-                                    for leak in leaks(text)],
+                yield pd.DataFrame([(i, *leak) for i, terms in zip(frame.doc_id, frame.terms, strict=True)
+                                    for leak in leaks(np.frombuffer(terms, np.int32))],
                                    columns=["doc_id", "item_id", "similarity", "overlap", "answer_found"])
 
-        result = result.union(source.mapInPandas(run, fields))
+        result = result.union(texts.mapInPandas(run, fields))
     return result
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that repeat no benchmark item."""
-    for index in build_indexes(docs, benchmark):
+    """The rows of ``docs``, with all their columns, that repeat no benchmark item; null texts stay."""
+    for index, _ in build_indexes(docs, benchmark):
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
         def clean(batches: Iterator[pd.Series], shared=shared) -> Iterator[pd.Series]:
-            leaks = matcher(shared.value)
+            leaks, terms = matcher(shared.value), shared.value.terms
             for texts in batches:
-                yield texts.map(lambda text: not leaks(text)).astype(bool)
+                yield texts.map(lambda text: not leaks(terms_in(text, terms))).astype(bool)
 
         docs = docs.where(F.pandas_udf(clean, "boolean", F.PandasUDFType.SCALAR_ITER)("text"))
     return docs

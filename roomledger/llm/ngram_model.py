@@ -179,8 +179,9 @@ def probabilities(model: Model, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
         at = np.flatnonzero(contexts >= 0)
         followers = np.ones(len(at), np.int64)  # right for contexts that occur once
         often = totals[at] > 1
-        distinct, back = np.unique(contexts[at[often]], return_inverse=True)
-        followers[often] = (level.smaller(distinct + 1) - level.smaller(distinct))[back]
+        edges = np.unique([contexts[at[often]], contexts[at[often]] + 1])  # neighbours share one
+        smaller, first = level.smaller(edges), np.searchsorted(edges, contexts[at[often]])
+        followers[often] = smaller[np.minimum(first + 1, len(edges) - 1)] - smaller[first]
         chained[at] = shares[at] + DISCOUNT * followers * chained[at] / totals[at]
     return known, alone, chained
 

@@ -22,24 +22,30 @@ from pyspark.sql import DataFrame
 from roomledger.session import new_run_dir
 
 _HEADER = 4_096
+_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
+_ZEROS = (8 - _BITS.sum(1)).astype(np.uint8)  # of each byte
+#: Where each byte has its first, second ... zero, counted from 1.
+_NTH_ZERO = np.array([[0, *np.flatnonzero(bits == 0), *[0] * int(bits.sum())] for bits in _BITS])
 
 
 def encode(keys: np.ndarray, values: np.ndarray) -> dict[str, np.ndarray]:
     """The arrays of a part: keys ascending and distinct, one value for each.
 
-    Of each key's distance to the first one, the low bytes stand in ``low``.  The
-    rest is a bucket number: ``high`` has a one for each entry and a zero where a
-    bucket ends, so that entry counts never fall; ``zeros`` counts the buckets
-    ended before each 64 bits.
+    A key's distance to the first one, without its last ``shift`` bits, is a bucket
+    number: ``high`` has a one for each entry and a zero where a bucket ends, so that
+    entry counts never fall; ``zeros`` counts the buckets ended before each 64 bits.
+    There are about as many buckets as entries.  ``low`` has the last bytes of each
+    distance, which tell the entries of a bucket apart.
     """
     first = keys[0]
     gaps = (keys - first).astype(np.uint64)
-    width = -(-max(0, int(gaps[-1]) // len(keys)).bit_length() // 8)
-    buckets = (gaps >> np.uint64(8 * width)).astype(np.int64) if width < 8 else np.zeros(len(keys), np.int64)
+    shift = (int(gaps[-1]) // len(keys)).bit_length()
+    width = -(-shift // 8)
+    buckets = (gaps >> np.uint64(shift)).astype(np.int64)
     bits = np.zeros(-(-(len(keys) + int(buckets[-1]) + 1) // 64) * 64, np.uint8)
     bits[buckets + np.arange(len(keys))] = 1
     zeros = np.cumsum(64 - bits.reshape(-1, 64).sum(1, dtype=np.int64))
-    return {"first": np.array([first], np.int64), "low": gaps.view(np.uint8).reshape(-1, 8)[:, :width].copy(),
+    return {"first": np.array([first], np.int64), "shift": np.array([shift]), "low": gaps.view(np.uint8).reshape(-1, 8)[:, :width].copy(),
             "high": np.packbits(bits), "zeros": np.append(0, zeros[:-1]),
             "values": values.astype(np.min_scalar_type(int(values.max())))}
 
@@ -49,7 +55,7 @@ def search(part: dict[str, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, n
     low, size = part["low"], len(part["low"])
     gaps = keys - part["first"][0]
     width = low.shape[1]
-    buckets = gaps >> (8 * width) if width < 8 else np.zeros_like(gaps)
+    buckets = gaps >> part["shift"][0]
     smaller, found = np.where(gaps < 0, 0, size), np.zeros(len(keys), bool)
     inside = np.flatnonzero((gaps >= 0) & (buckets < len(part["high"]) * 8 - size))
     wanted, buckets = gaps[inside] & ((1 << (8 * width)) - 1 if width < 8 else -1), buckets[inside]
@@ -57,10 +63,12 @@ def search(part: dict[str, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, n
     def begins(bucket: np.ndarray) -> np.ndarray:
         """The entries before a bucket: ones before the zero that ends the one in front."""
         word = np.maximum(np.searchsorted(part["zeros"], bucket, "left") - 1, 0)
-        bits = np.unpackbits(part["high"].reshape(-1, 8)[word], axis=1)
-        ended = np.cumsum(bits ^ 1, axis=1, dtype=np.uint8)
+        bits = part["high"].reshape(-1, 8)[word]
+        ended = np.cumsum(_ZEROS[bits], axis=1, dtype=np.uint8)
         left = (bucket - part["zeros"][word]).astype(np.uint8)  # 64 at most
-        at = 64 * word + (ended >= left[:, None]).argmax(1) + 1
+        byte, row = (ended >= left[:, None]).argmax(1), np.arange(len(bucket))
+        own = bits[row, byte]
+        at = 64 * word + 8 * byte + _NTH_ZERO[own, left + _ZEROS[own] - ended[row, byte]] + 1
         return np.where(bucket > 0, at - bucket, 0)
 
     at, end = begins(buckets), np.minimum(begins(buckets + 1), size)

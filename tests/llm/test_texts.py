@@ -311,3 +311,36 @@ def test_texts_without_a_letter_have_no_language(spark):
     assert [r.lang_pred == "und" for r in sorted(found, key=lambda r: r.doc_id)] == [True] * 4 + [False] * 3
     none = language_mix.fit(spark.createDataFrame([], "doc_id long, lang string, text string"))
     assert language_mix.language_mix(spark.createDataFrame([(1, "a")], "doc_id long, text string"), none).first().lang_pred == "und"
+
+
+def test_paraphrased_benchmark_items_are_found_as_by_aligning_every_pair(spark):
+    rng = np.random.default_rng(11)
+    words = [f"v{i}" for i in range(3_000)]
+    items = [(i, " ".join(rng.choice(words, 40))) for i in range(60)] + [(None, "v1 v2"), (61, None), (62, " . ")]
+    texts = [None, "", *(" ".join(rng.choice(words, 150)) for _ in range(120))]
+    for i, (_, item) in enumerate(items[:60]):  # planted with up to a third of the words replaced
+        said = item.split()
+        for at in rng.choice(40, i % 14, replace=False):
+            said[at] = rng.choice(words)
+        filler = list(rng.choice(words, 100))
+        texts.append(" ".join([*filler[:i], *said, *filler[i:]]))
+    rows = [*enumerate(texts), (130, texts[130]), (None, texts[131])]
+    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, similarity int")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+
+    def leaks(text, item):
+        said, wanted = (text or "").split(), item.split()
+        for start in range(0, max(1, len(said) - 12), 12):
+            near = said[max(0, start - len(wanted)): start + 24 + len(wanted)]
+            share = decontaminate.common_subsequence(wanted, near) / len(wanted)
+            if share >= 0.85 or (share >= 0.6 and 2 * decontaminate.common_subsequence(wanted[-10:], near) > 10):
+                return True
+        return False
+
+    expected = Counter((i, n) for i, text in rows for n, item in items[:60] if leaks(text, item))
+    found = Counter((r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, benchmark).collect())
+    assert not found - expected and (found & expected).total() >= 0.9 * expected.total() > 40
+    kept = {r.doc_id for r in decontaminate.remove_leaks(docs, benchmark).collect()}
+    assert kept == {i for i, _ in rows} - {i for i, _ in found}
+    assert decontaminate.find_leaks(docs.where("doc_id < 0"), benchmark).count() == 0
+    assert decontaminate.find_leaks(docs, benchmark.where("item_id < 0")).count() == 0

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomledger.plans import (accounts, backups, billing, bookings, bundles, cascade, catalog, checks, companions,
                               demand_breaks as demand, document_keys, guest_sketches, history, keys, loads,
-                              misspellings, price_log, references, register, reports, room_demand)
+                              misspellings, price_log, references, register, rehousing, reports, room_demand, shareable)
 from roomledger.plans.end_of_day import end_of_day_run as _end_of_day
 from roomledger.sources import snapshot
 from roomledger.sources.ledger import Ledger
 from roomledger.streaming import price_audit, price_feed
 from roomledger.sources.schemas import HOTEL_TABLES
-from roomledger.session import new_run_dir
+from roomledger.session import new_run_dir, run_concurrently
 from roomledger.sources.tables import Tables
 
 
@@ -314,6 +314,11 @@ def double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     return bookings.double_bookings(_tables(spark, data_dir))
 
 
+def rehouse_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The room that each booking gets once no room is promised twice for a night."""
+    return rehousing.rehouse_double_bookings(_tables(spark, data_dir))
+
+
 def no_show_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, booked guests who arrived or did not, and stays without a booking."""
     return bookings.no_show_report(_tables(spark, data_dir))
@@ -500,6 +505,15 @@ def erase_guest_documents(spark: SparkSession, data_dir: str, key: bytes | None
     return document_keys.read_documents(documents, keys, key)
 
 
+def shareable_guest_copy(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    """Write guests and bookings with made-up personal data for testers; returns the guests."""
+    out = new_run_dir(spark, "shareable_guest_copy")
+    copies = shareable.shareable_copy(_tables(spark, data_dir), key or os.urandom(32))
+    run_concurrently({name: lambda name=name, rows=rows: rows.write.parquet(f"{out}/{name}")
+                      for name, rows in copies.items()})
+    return spark.read.parquet(f"{out}/guests")
+
+
 # --- snapshots ------------------------------------------------------------------------
 
 def _hotel_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

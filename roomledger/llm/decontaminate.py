@@ -17,7 +17,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain, islice, repeat
+from itertools import chain, groupby, islice, repeat
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from roomledger.llm.texts import stored
 
 PASSAGE = 24         # words of a passage; the next one starts half a passage further on
-TOGETHER = 500_000   # words whose passages are counted together
+TOGETHER = 500_000   # words whose passages are counted or compared together
 DIRECTIONS = 256
 OVERSAMPLED = 16     # further columns of the random start, dropped at the end
 POWER_ROUNDS = 1
@@ -261,40 +262,56 @@ def fit_index(texts: DataFrame, items: list[tuple], terms: dict[bytes, int]) ->
                  np.square(weights), LEAST_WEIGHT * float(heaviest.min()))
 
 
-def matcher(index: Index) -> Callable[[np.ndarray], list[tuple]]:
-    """The function from the terms of a text to its leaks: (item id, cosine, share in order, answer found)."""
+def matcher(index: Index) -> Callable[[list[np.ndarray]], list[list[tuple]]]:
+    """The function from texts, given as terms, to the leaks of each.
+
+    A leak is (item id, cosine, share in order, answer found).
+    """
     step = PASSAGE // 2
     telling = np.append(~index.common, False)  # the last one is for words without a term
 
-    def candidates(ids: np.ndarray) -> dict[int, list[tuple[float, int]]]:
-        """For each item, cosines and starts of the passages that are close to one of its own."""
+    def candidates(texts: list[np.ndarray]) -> list[dict[int, list[tuple[float, int]]]]:
+        """For each text and item, cosines and starts of the passages that are close to one of the item's.
+
+        A passage is two steps, so the places of words are added up once, for their
+        step.  Texts lie behind each other, with an empty step after each.
+        """
+        lasts = np.cumsum([len(t) // step + 2 for t in texts])
+        firsts = np.append(0, lasts[:-1])
+        ids = np.full(lasts[-1] * step, -1, np.int32)
+        for text, first in zip(texts, (firsts * step).tolist(), strict=True):
+            ids[first: first + len(text)] = text
         at = np.flatnonzero(telling[ids])
-        # A passage is two steps, so each word's place is added up once, for its step.
-        weights = np.bincount(at // step, index.weights[ids[at]], len(ids) // step + 2)
-        enough = np.flatnonzero(weights[:-1] + weights[1:] >= index.least_weight)
-        close: dict[int, list[tuple[float, int]]] = {}
+        ids, steps = ids[at], at // step
+        weights = np.bincount(steps, index.weights[ids], lasts[-1] + 1)
+        heavy = weights[:-1] + weights[1:] >= index.least_weight
+        heavy[lasts - 1] = False  # these would reach into the next text
+        enough = np.flatnonzero(heavy)
+        close: list[dict[int, list[tuple[float, int]]]] = [{} for _ in texts]
         for first in range(0, len(enough), 1_000):
             part = enough[first: first + 1_000]
             needed = np.unique(np.append(part, part + 1))
-            inside = at[np.isin(at // step, needed)]
-            steps = inside // step
-            begins = np.flatnonzero(np.diff(steps, prepend=-1))
+            span = slice(*np.searchsorted(steps, (part[0], part[-1] + 2)))
+            inside = np.isin(steps[span], needed)
+            own = steps[span][inside]
+            begins = np.flatnonzero(np.diff(own, prepend=-1))
             sums = np.zeros((len(needed), index.places.shape[1]), np.float32)
-            sums[np.searchsorted(needed, steps[begins])] = np.add.reduceat(
-                index.places[ids[inside]], begins)
+            sums[np.searchsorted(needed, own[begins])] = np.add.reduceat(
+                index.places[ids[span][inside]], begins)
             vectors = sums[np.searchsorted(needed, part)] + sums[np.searchsorted(needed, part + 1)]
             vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
             cosines = vectors @ index.passages.T
-            for row, column in zip(*np.nonzero(cosines >= CLOSE), strict=True):
-                close.setdefault(int(index.owners[column]), []).append(
-                    (float(cosines[row, column]), int(part[row]) * step))
+            rows, columns = np.divmod(np.flatnonzero(cosines >= CLOSE), cosines.shape[1])
+            owners = np.searchsorted(lasts, part[rows], "right")
+            for text, item, cosine, start in zip(
+                    owners.tolist(), index.owners[columns].tolist(), cosines[rows, columns].tolist(),
+                    ((part[rows] - firsts[owners]) * step).tolist(), strict=True):
+                close[text].setdefault(item, []).append((cosine, start))
         return close
 
-    def leaks(words: np.ndarray) -> list[tuple]:
+    def leaks(words: np.ndarray, close: dict[int, list[tuple[float, int]]]) -> list[tuple]:
         found: list[tuple] = []
-        if not len(words):
-            return found
-        for item, places_ in sorted(candidates(words).items()):
+        for item, places_ in sorted(close.items()):
             wanted, tried = index.items[item], set()
             answer = wanted[-max(1, int(ANSWER * len(wanted))):]
             for cosine, start in sorted(places_, reverse=True):
@@ -313,7 +330,15 @@ def matcher(index: Index) -> Callable[[np.ndarray], list[tuple]]:
                     break
         return found
 
-    return leaks
+    def run(texts: list[np.ndarray]) -> list[list[tuple]]:
+        found: list[list[tuple]] = []
+        blocks = np.cumsum([len(t) for t in texts]) // TOGETHER
+        for _, block in groupby(zip(blocks, texts, strict=True), itemgetter(0)):
+            part = [words for _, words in block]
+            found += map(leaks, part, candidates(part))
+        return found
+
+    return run
 
 
 def build_indexes(docs: DataFrame, benchmark: DataFrame) -> Iterator[tuple[Index, DataFrame]]:
@@ -349,8 +374,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         def run(frames: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             leaks = matcher(shared.value)
             for frame in frames:
-                yield pd.DataFrame([(i, *leak) for i, terms in zip(frame.doc_id, frame.terms, strict=True)
-                                    for leak in leaks(np.frombuffer(terms, np.int32))],
+                found = leaks([np.frombuffer(terms, np.int32) for terms in frame.terms])
+                yield pd.DataFrame([(i, *leak) for i, own in zip(frame.doc_id, found, strict=True) for leak in own],
                                    columns=["doc_id", "item_id", "similarity", "overlap", "answer_found"])
 
         result = result.union(texts.mapInPandas(run, fields))
@@ -365,7 +390,7 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         def clean(batches: Iterator[pd.Series], shared=shared) -> Iterator[pd.Series]:
             leaks, terms = matcher(shared.value), shared.value.terms
             for texts in batches:
-                yield texts.map(lambda text: not leaks(terms_in(text, terms))).astype(bool)
+                yield pd.Series([not own for own in leaks([terms_in(text, terms) for text in texts])], dtype=bool)
 
         docs = docs.where(F.pandas_udf(clean, "boolean", F.PandasUDFType.SCALAR_ITER)("text"))
     return docs

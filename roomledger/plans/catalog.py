@@ -74,14 +74,14 @@ def purge_unused_services(t: Tables, out_dir: str | None = None, strict: bool =
     mode a blocked service refuses the whole purge before anything is written.
     """
     flagged = flag_services(t)
+    if strict and not flagged.where("unused and in_history").isEmpty():
+        raise BlockedPurge("unused services are still referred to by the price history")
     if out_dir is not None:
         flagged.write.mode("errorifexists").parquet(f"{out_dir}/_flagged")
         flagged = t.spark.read.parquet(f"{out_dir}/_flagged")
     blocked = flagged.where(F.col("unused") & F.col("in_history")).select(*SERVICE_COLUMNS)
     deleted = flagged.where(F.col("unused") & ~F.col("in_history")).select(*SERVICE_COLUMNS)
     remaining = flagged.where(~F.col("unused") | F.col("in_history")).select(*SERVICE_COLUMNS)
-    if strict and blocked.limit(1).count() > 0:
-        raise BlockedPurge("unused services are still referred to by the price history")
     out = {"remaining": remaining, "deleted": deleted, "blocked": blocked}
     if out_dir is not None:
         for name in ("blocked", "deleted", "remaining"):

@@ -136,7 +136,7 @@ def test_purge_cases(spark, tmp_path):
     assert out["remaining"].count() + out["deleted"].count() == len(services)
     with pytest.raises(catalog.BlockedPurge):
         catalog.purge_unused_services(t, out_dir=str(tmp_path / "p"), strict=True)
-    assert not (tmp_path / "p" / "remaining").exists()
+    assert not (tmp_path / "p").exists()
     empty = make_tables(spark, rows, services=services, card_services=[], price_history=history)
     assert catalog.purge_unused_services(empty)["deleted"].count() == 11
 

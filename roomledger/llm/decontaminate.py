@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomledger.llm.shingles import distinct
 from roomledger.llm.texts import stored
 
 PASSAGE = 24         # words of a passage; the next one starts half a passage further on
@@ -101,22 +102,23 @@ def numbered(docs: DataFrame, terms: dict[bytes, int]) -> DataFrame:
                   "decontaminate/terms")
 
 
-def _passage_terms(texts: list[np.ndarray]) -> tuple[int, np.ndarray, np.ndarray]:
-    """The number of passages of some texts, and their distinct terms as (passage, term), sorted.
+def _passage_terms(texts: list[np.ndarray], wanted: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of passages of some texts, and their distinct wanted terms as (passage, term), sorted.
 
-    Texts are given as the term of each word, or -1.
+    Texts are given as the term of each word, or -1; ``wanted`` tells of each term, and
+    last of words without one, whether it counts.
     """
-    step = PASSAGE // 2
-    counts = np.array([len(starts_of(len(t))) for t in texts])
-    firsts = np.repeat(np.cumsum(counts) - counts, [len(t) for t in texts])
-    lasts = firsts + np.repeat(counts, [len(t) for t in texts]) - 1
-    terms = np.concatenate(texts).astype(np.int64)
-    at = firsts + np.concatenate([np.arange(len(t)) // step for t in texts])
+    sizes = np.array([len(t) for t in texts])
+    counts = np.array([len(starts_of(n)) for n in sizes.tolist()])
+    terms = np.concatenate(texts)
+    places = np.flatnonzero(wanted[terms])
+    terms, text = terms[places].astype(np.int64), np.repeat(np.arange(len(texts)), sizes)[places]
+    step = (places - (np.cumsum(sizes) - sizes)[text]) // (PASSAGE // 2)
     # A passage is two steps, so each word is in the one that starts with its step and the one before.
-    own, before = (terms >= 0) & (at <= lasts), (terms >= 0) & (at > firsts)
-    size = int(terms.max(initial=0)) + 1
-    return int(counts.sum()), *np.divmod(np.unique(np.concatenate(
-        [at[own] * size + terms[own], (at[before] - 1) * size + terms[before]])), size)
+    own, before = step < counts[text], step > 0
+    keys = ((np.cumsum(counts) - counts)[text] + step) * len(wanted) + terms
+    return int(counts.sum()), *np.divmod(distinct(np.concatenate(
+        [keys[own], keys[before] - len(wanted)])), len(wanted))
 
 
 def _pairs(passages: np.ndarray, terms: np.ndarray, size: int) -> np.ndarray:
@@ -130,27 +132,54 @@ def _pairs(passages: np.ndarray, terms: np.ndarray, size: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _counted(texts: DataFrame, keys: Callable[[int, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """(key, value): how often ``keys`` finds each key in the passages of all documents."""
+def _passages(frames: Iterator[pd.DataFrame], wanted: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``_passage_terms`` of all texts of some frames, about TOGETHER words at a time."""
+    held: list[np.ndarray] = []
+    size = 0
+    for frame in frames:
+        for terms in frame.terms:
+            if terms:
+                held.append(np.frombuffer(terms, np.int32))
+                size += len(held[-1])
+            if size >= TOGETHER:
+                yield _passage_terms(held, wanted)
+                held, size = [], 0
+    if held:
+        yield _passage_terms(held, wanted)
+
+
+def _term_counts(texts: DataFrame, size: int) -> np.ndarray:
+    """In how many passages of all documents each of ``size`` terms is, and last the number of passages."""
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(size + 1, np.int64)
+        for passages, _, terms in _passages(frames, np.arange(size + 1) < size):
+            total += np.bincount(terms, minlength=size + 1)
+            total[-1] += passages
+        yield pd.DataFrame({"key": np.flatnonzero(total), "value": total[total > 0]})
+
+    counts = np.zeros(size + 1)
+    for row in texts.select("terms").mapInPandas(run, "key long, value long").groupBy("key").agg(
+            F.sum("value").alias("value")).toLocalIterator():
+        counts[row.key] = row.value
+    return counts
+
+
+def _pair_counts(texts: DataFrame, common: np.ndarray) -> DataFrame:
+    """(a, b, value): in how many passages of all documents each two terms a < b are, without ``common`` ones."""
+    size = len(common)
+
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[np.ndarray] = []
         found: list[np.ndarray] = []
-        size = 0
-        for frame in chain(frames, [None]):
-            for terms in [b""] if frame is None else frame.terms:
-                if terms:
-                    held.append(np.frombuffer(terms, np.int32))
-                    size += len(held[-1])
-                if held and (frame is None or size >= TOGETHER):
-                    found.append(keys(*_passage_terms(held)))
-                    held, size = [], 0
-                if found and (frame is None or sum(map(len, found)) >= 8 * TOGETHER):
-                    distinct, times = np.unique(np.concatenate(found), return_counts=True)
-                    yield pd.DataFrame({"key": distinct, "value": times})
-                    found = []
-
-    return texts.select("terms").mapInPandas(run, "key long, value long").groupBy(
-        "key").agg(F.sum("value").alias("value"))
+        for passages in chain(_passages(frames, np.append(~common, False)), [None]):
+            if passages:
+                found.append(_pairs(*passages[1:], size))
+            if found and (passages is None or sum(map(len, found)) >= 8 * TOGETHER):
+                keys, times = np.unique(np.concatenate(found), return_counts=True)
+                yield pd.DataFrame({"key": keys, "value": times})
+                found = []
+
+    return texts.select("terms").mapInPandas(run, "key long, value long").groupBy("key").agg(
+        F.sum("value").alias("value")).select(F.expr(f"key div {size}").alias("a"), (F.col("key") % size).alias("b"), "value")
 
 
 def _pair_product(pairs: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -228,13 +257,7 @@ def fit_index(texts: DataFrame, items: list[tuple], terms: dict[bytes, int]) ->
     owners = np.repeat(np.arange(len(known)), [len(starts_of(len(words))) for _, words in known])
 
     size = len(terms)
-
-    def single(n_passages: int, _: np.ndarray, found: np.ndarray) -> np.ndarray:
-        return np.append(found, np.full(n_passages, size))  # the key after the terms counts passages
-
-    in_docs = np.zeros(size + 1)
-    for row in _counted(texts, single).toLocalIterator():
-        in_docs[row.key] = row.value
+    in_docs = _term_counts(texts, size)
     in_docs, passages = in_docs[:-1], in_docs[-1] + len(own)
     counts = in_docs + np.bincount(np.concatenate(own), minlength=size)
     weights = np.log((1 + passages) / counts)
@@ -245,11 +268,7 @@ def fit_index(texts: DataFrame, items: list[tuple], terms: dict[bytes, int]) ->
             common[ids] = False
     weights[common] = 0
 
-    def double(_: int, at: np.ndarray, found: np.ndarray) -> np.ndarray:
-        return _pairs(at[~common[found]], found[~common[found]], size)
-
-    pairs = _counted(texts, double).select(
-        F.expr(f"key div {size}").alias("a"), (F.col("key") % size).alias("b"), "value")
+    pairs = _pair_counts(texts, common)
     both = stored(pairs.union(pairs.select("b", "a", "value")).repartition("a").sortWithinPartitions("a"),
                   "decontaminate/pairs")
     places = (weights[:, None] * _directions(both, in_docs, own, weights)).astype(np.float32)

@@ -44,6 +44,14 @@ def mix(values: np.ndarray, salt: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def distinct(numbers: np.ndarray) -> np.ndarray:
+    """The different numbers, ascending; sorting is far quicker than ``np.unique``, which hashes them."""
+    numbers = np.sort(numbers)
+    first = np.ones(len(numbers), bool)
+    np.not_equal(numbers[1:], numbers[:-1], out=first[1:])
+    return numbers[first]
+
+
 def words_of(text: str | None) -> list[bytes]:
     """The words of a text as UTF-8 bytes, A-Z lower-cased."""
     return (text or "").encode("utf-8", "replace").lower().split()
@@ -73,4 +81,4 @@ def shingle_sequence(words: list[bytes], width: int = WIDTH) -> np.ndarray:
 
 def shingle_set(text: str | None, width: int = WIDTH) -> np.ndarray:
     """The distinct shingles of a text as sorted 64-bit fingerprints."""
-    return np.unique(shingle_sequence(words_of(text), width))
+    return distinct(shingle_sequence(words_of(text), width))

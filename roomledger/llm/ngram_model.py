@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.llm.shingles import shingle_sequence, words_of
+from roomledger.llm.shingles import distinct, shingle_sequence, words_of
 from roomledger.llm.succinct import Ranges, Table, by_part, pack, quantised, write_table
 from roomledger.llm.texts import fold_of
 
@@ -74,8 +74,8 @@ def _counted(docs: DataFrame, ranges: Ranges, keys: Keys) -> DataFrame:
         owner, local = (np.concatenate(x) for x in zip(*found, strict=True))
         rows = []
         for part, mine in by_part(owner):
-            distinct, times = np.unique(local[mine], return_counts=True)
-            rows.append((part, pack(np.diff(distinct, prepend=0)), pack(times)))
+            found_keys, times = np.unique(local[mine], return_counts=True)
+            rows.append((part, pack(np.diff(found_keys, prepend=0)), pack(times)))
         return pd.DataFrame(rows, columns=["part", "keys", "times"])
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -147,8 +147,8 @@ def fit(docs: DataFrame, part_tokens: int = PART_TOKENS) -> Model:
 
         def arrays(contexts: np.ndarray, times: np.ndarray, above: Table = levels[-1],
                    last: bool = order == ORDER) -> dict[str, np.ndarray]:
-            distinct, back = np.unique(contexts, return_inverse=True)
-            shares, shares_levels = quantised((times - DISCOUNT) / above.at(distinct, "counts")[back])
+            different, back = np.unique(contexts, return_inverse=True)
+            shares, shares_levels = quantised((times - DISCOUNT) / above.at(different, "counts")[back])
             return {"shares": shares, "shares_levels": shares_levels} | ({} if last else exact(contexts, times))
 
         ranges = _next_ranges(levels[-1], found, n_words)
@@ -179,7 +179,7 @@ def probabilities(model: Model, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
         at = np.flatnonzero(contexts >= 0)
         followers = np.ones(len(at), np.int64)  # right for contexts that occur once
         often = totals[at] > 1
-        edges = np.unique([contexts[at[often]], contexts[at[often]] + 1])  # neighbours share one
+        edges = distinct(np.concatenate([contexts[at[often]], contexts[at[often]] + 1]))  # neighbours share one
         smaller, first = level.smaller(edges), np.searchsorted(edges, contexts[at[often]])
         followers[often] = smaller[np.minimum(first + 1, len(edges) - 1)] - smaller[first]
         chained[at] = shares[at] + DISCOUNT * followers * chained[at] / totals[at]

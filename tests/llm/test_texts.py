@@ -161,6 +161,18 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
         (i, len(s), group[i], sum(links[i])) for i, s in enumerate(sets)]
 
 
+def test_only_texts_in_clusters_are_dealt_out_again(spark):
+    docs = spark.createDataFrame([(i, f"a b c d e f {i % 2}") for i in range(4)] + [(4, "x y z")], "doc_id long, text string")
+    keys = [near_duplicates._set_key(near_duplicates.shingle_set(f"a b c d e f {i}")) for i in range(2)]
+    sets = spark.createDataFrame([(k, 3, i, 2) for i, k in enumerate(keys)],
+                                 "set_key long, size long, doc_id long, copies long")
+    clusters = spark.createDataFrame([(k, 1) for k in keys], "node long, component long").withColumnRenamed(
+        "component", "cluster")
+    members = near_duplicates._members(docs, sets, clusters)
+    assert sorted(r.set_key for r in members.collect()) == sorted(keys)
+    assert "LeftSemi" in members._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 120)] + [(7, 7)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))

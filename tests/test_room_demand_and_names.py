@@ -100,6 +100,21 @@ def test_a_lasting_change_is_found_and_stays_are_counted_once(spark, tmp_path):
     assert found == {(7, first, dt.date(2024, 2, 29), 1.0), (7, dt.date(2024, 3, 1), last, 9.0), (8, first, last, 1 / 120)}
 
 
+def test_services_divided_together_equal_those_divided_alone(spark, tmp_path, monkeypatch):
+    rng, first = np.random.default_rng(8), dt.date(2024, 1, 1)
+    series = np.concatenate([rng.integers(0, 3, (9, 40)), rng.integers(0, 9, (9, 45))], 1)
+    assert demand_breaks.parts_of_each(series) == [demand_breaks.parts_of(one) for one in series]
+    stays = [(i, 1, first + dt.timedelta(days=i // 9), first, 1, "x") for i in range(85 * 9)]
+    taken = [(day * 9 + i, service) for service, one in enumerate(series) for day, n in enumerate(one) for i in range(n)]
+    t = Tables(spark, str(tmp_path)).replace(
+        registration_cards=spark.createDataFrame(stays, SCHEMAS["registration_cards"]),
+        card_services=spark.createDataFrame(taken, SCHEMAS["card_services"]))
+    monkeypatch.setattr(demand_breaks, "ROWS_HELD", 100)
+    monkeypatch.setattr(demand_breaks, "TOGETHER", 2)
+    found = {(r.service_id, (r.first_day - first).days) for r in demand_breaks.demand_breaks(t).collect()}
+    assert found == {(i, a) for i, one in enumerate(series) for a in demand_breaks.parts_of(one)}
+
+
 # --- guests in periods --------------------------------------------------------------------
 
 def test_period_estimates_are_close_and_nights_can_be_added(spark, sf001, tmp_path):

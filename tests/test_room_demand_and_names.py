@@ -150,6 +150,13 @@ def test_calendar_periods_reach_over_the_span():
 
 # --- bundles ------------------------------------------------------------------------------
 
+def test_only_services_in_two_frequent_pairs_are_searched(spark):
+    baskets = [(1, [1, 2, 3, 9]), (2, [1, 2, 3, 8]), (3, [1, 4, 5]), (4, [1, 4, 6]), (5, [1, 5, 7])]
+    left = bundles._in_frequent_pairs(spark.createDataFrame(
+        baskets, "registration_card_id long, items array<long>"), 2).where("size(items) >= 3").collect()
+    assert [sorted(r.items) for r in left] == [[1, 2, 3]] * 2
+
+
 @pytest.mark.parametrize("least", [1, 3, 200])
 def test_bundles_equal_a_plain_count(spark, tmp_path, least):
     rng = np.random.default_rng(3)

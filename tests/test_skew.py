@@ -77,3 +77,10 @@ def test_a_busy_guests_stays_are_split(spark, skewed, small_thresholds):
     bill.collect()
     plan = bill._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin(skew=true) [guest_id" in plan
+
+
+def test_small_partitions_of_stay_services_are_not_merged(spark, skewed):
+    totals = billing.services_total_per_stay(Tables(spark, skewed))
+    totals.collect()
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan

@@ -43,10 +43,12 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def possible_pairs(sketches: DataFrame) -> DataFrame:
-    """(name, key): the pairs of columns that the sketches do not rule out."""
-    columns = sketches.groupBy("kind", "name").agg(
-        F.sum("n").alias("total"), F.hll_sketch_estimate(F.hll_union_agg("different")).alias("different"))
+def possible_pairs(sketches: DataFrame, columns: DataFrame) -> DataFrame:
+    """(name, key): the pairs of columns that the sketches do not rule out.
+
+    ``sketches`` has the number of values of each column by hash, and ``columns``
+    has each column's ``total`` and about how many ``different`` values it holds.
+    """
     keys = columns.where(F.col("different") >= _SURE * F.col("total")).select(F.col("name").alias("key"))
     held = sketches.select("kind", "bucket", F.col("name").alias("key")).join(keys, "key", "left_semi")
     table, key_table = (F.substring_index(c, _SEPARATOR, 1) for c in ("name", "key"))
@@ -63,11 +65,13 @@ def find_references(t: Tables, tables: Sequence[str] = tuple(HOTEL_TABLES)) -> D
     ties go to the column's own name, then by table and column name.
     """
     folder = new_run_dir(t.spark, "references")
-    sketches = _written(
-        _cells(t, {name: t[name].columns for name in tables})
-        .withColumn("bucket", F.pmod(F.xxhash64("value"), F.lit(BUCKETS))).groupBy("kind", "name", "bucket")
-        .agg(F.count("*").alias("n"), F.hll_sketch_agg("value", 8).alias("different")), f"{folder}/sketches")
-    pairs = _written(possible_pairs(sketches), f"{folder}/pairs")
+    cells = _cells(t, {name: t[name].columns for name in tables})
+    # Counted apart: Spark would sort all values to estimate the different ones under each hash.
+    sketches = _written(cells.withColumn("bucket", F.pmod(F.xxhash64("value"), F.lit(BUCKETS))).groupBy(
+        "kind", "name", "bucket").agg(F.count("*").alias("n")), f"{folder}/sketches")
+    sizes = _written(cells.groupBy("kind", "name").agg(F.count("*").alias("total"), F.hll_sketch_estimate(
+        F.hll_sketch_agg("value", 8)).alias("different")), f"{folder}/columns")
+    pairs = _written(possible_pairs(sketches, sizes), f"{folder}/pairs")
     open_ = {row.name for row in pairs.select("name").union(pairs.select("key")).distinct().collect()}
     left = {table: names for table in tables
             if (names := [c for c in t[table].columns if f"{table}{_SEPARATOR}{c}" in open_])}

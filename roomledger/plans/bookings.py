@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomledger.session import new_run_dir
 from roomledger.sources.tables import Tables
 
 
@@ -50,13 +51,15 @@ def double_bookings(t: Tables) -> DataFrame:
 def no_show_report(t: Tables) -> DataFrame:
     """Per month: booked guests, those that arrived or not, stays, and stays without a booking."""
     booked = _claims(t, "guest_id")
-    nights = _by_night(booked)
-    stay_days = t.registration_cards.select("guest_id", F.col("check_in_date").alias("night")).distinct()
-    arrived = nights.join(stay_days, ["guest_id", "night"], "left_semi").select(
-        "reservation_id", "guest_id", "start_date").distinct()
-    booked_days = nights.select("guest_id", "night", F.lit(True).alias("booked")).distinct()
-    stays = t.registration_cards.select("guest_id", F.col("check_in_date").alias("night")).join(
-        booked_days.hint("rebalance"), ["guest_id", "night"], "left")
+    stays = t.registration_cards.select("guest_id", F.col("check_in_date").alias("night"))
+    # Few of the nights see a stay begin.  Those are stored, so that all nights are dealt out only once.
+    path = new_run_dir(t.spark, "no_shows")
+    _by_night(booked).select("reservation_id", "guest_id", "start_date", "night").join(
+        stays.groupBy("guest_id", "night").agg(F.count("*").alias("stays")).hint("rebalance"),
+        ["guest_id", "night"]).write.parquet(path)
+    met = t.spark.read.parquet(path)
+    arrived = met.select("reservation_id", "guest_id", "start_date").distinct()
+    expected = met.select("guest_id", "night", "stays").distinct()
 
     def monthly(rows: DataFrame, day: str, **counts) -> DataFrame:
         names = ("booked", "arrived", "stays", "walk_ins")
@@ -66,7 +69,8 @@ def no_show_report(t: Tables) -> DataFrame:
     one = F.count(F.lit(1))
     total = (monthly(booked, "start_date", booked=one)
              .union(monthly(arrived, "start_date", arrived=one))
-             .union(monthly(stays, "night", stays=one, walk_ins=F.count_if(F.col("booked").isNull()))))
+             .union(monthly(stays, "night", stays=one, walk_ins=one))
+             .union(monthly(expected, "night", walk_ins=-F.sum("stays"))))
     return total.where("month is not null").groupBy("month").agg(
         F.sum("booked").alias("booked"), F.sum("arrived").alias("arrived"),
         (F.sum("booked") - F.sum("arrived")).alias("no_shows"),

@@ -102,3 +102,8 @@ def test_rotation_refuses_a_wrong_old_key(spark, small, tmp_path):
     with pytest.raises(ValueError, match="old key"):
         accounts.rotate_key(store, wrong, new, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
+
+
+def test_booked_nights_are_dealt_out_once(spark, small):
+    report = bookings.no_show_report(Tables(spark, small))
+    assert "Generate" not in report._jdf.queryExecution().optimizedPlan().toString()  # no night is listed again

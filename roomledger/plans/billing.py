@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.functions.money import money, nights
+from roomledger.operators.partitions import dealt_by
 from roomledger.sources.tables import Tables
 
 CARD, GUEST, SERVICE = "registration_card_id", "guest_id", "service_id"
@@ -40,15 +41,8 @@ def service_totals(card_services: DataFrame, services: DataFrame) -> DataFrame:
     """Per stay: distinct (stay, service) pairs and the sum of their current prices.
 
     Unknown services and NULL prices add nothing; they still count as pairs.
-
-    The number of partitions is given, so Spark keeps them all.  It would merge
-    them by their compressed size, and pairs of ids take up to fifty times that
-    in a task's memory.
     """
-    partitions = int(card_services.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = (card_services.select(CARD, SERVICE)
-             .repartition(partitions, CARD)
-             .dropDuplicates([CARD, SERVICE]))
+    pairs = dealt_by(card_services.select(CARD, SERVICE), CARD).dropDuplicates([CARD, SERVICE])
     priced = pairs.join(services.select(SERVICE, "price"), SERVICE, "left")
     return priced.groupBy(CARD).agg(
         F.count(F.lit(1)).alias("service_count"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from roomledger.operators import partitions
 from roomledger.plans import billing, catalog, checks, loads
 from roomledger.sources.schemas import SCHEMAS
 from roomledger.sources.tables import Tables
@@ -84,3 +85,12 @@ def test_small_partitions_of_stay_services_are_not_merged(spark, skewed):
     totals.collect()
     plan = totals._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
+
+
+def test_more_stay_services_make_more_partitions(spark, skewed, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_TOGETHER", 1_000)
+    uses = Tables(spark, skewed).card_services
+    dealt = partitions.dealt_by(uses, "registration_card_id")
+    assert dealt.rdd.getNumPartitions() == uses.count() // 1_000 + 1 > 4
+    bill = billing.guest_bill(Tables(spark, skewed))
+    assert f"{uses.count() // 1_000 + 1}), REPARTITION_BY_NUM" in bill._jdf.queryExecution().toString()

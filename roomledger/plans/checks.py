@@ -130,7 +130,7 @@ def check_foreign_keys(t: Tables) -> DataFrame:
     parts = []
     for child, col, parent, pcol in S.FOREIGN_KEYS:
         missing = missing_parents(t[child], col, t[parent], pcol,
-                                  ignore_case=(col == "employee_id"))
+                                  ignore_case=(col == "employee_id"), many=parent in S.GROWING_PARENTS)
         parts.append(missing.select(_lit(child).alias("table_name"), _lit(col).alias("column_name"),
                                     row_key(child).alias("row_key"),
                                     F.col(col).cast("string").alias("missing_value")))

@@ -94,3 +94,10 @@ def test_more_stay_services_make_more_partitions(spark, skewed, monkeypatch):
     assert dealt.rdd.getNumPartitions() == uses.count() // 1_000 + 1 > 4
     bill = billing.guest_bill(Tables(spark, skewed))
     assert f"{uses.count() // 1_000 + 1}), REPARTITION_BY_NUM" in bill._jdf.queryExecution().toString()
+
+
+def test_keys_of_growing_tables_are_looked_up_without_sorting(spark, skewed, small_thresholds):
+    missing = checks.check_foreign_keys(Tables(spark, skewed))
+    plan = missing._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ShuffledHashJoin [") == 4
+    assert not any("SortMergeJoin [registration_card_id" in line for line in plan.splitlines())

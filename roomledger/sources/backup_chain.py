@@ -15,15 +15,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomledger.operators.quarantine import repeated
 from roomledger.session import run_concurrently
 from roomledger.sources.snapshot import content_measures
 
 MANIFEST = "_manifest"
 _MANIFEST = "table_name string, before string, changed boolean, rows_added bigint, rows_removed bigint"
 _RANGE = "_range"
+_SURPLUS = "_surplus"
 
 
 class DamagedBackup(RuntimeError):
@@ -76,6 +79,12 @@ def differing_ranges(one: DataFrame, other: DataFrame) -> DataFrame:
     return one.exceptAll(other).select(_RANGE).union(other.exceptAll(one).select(_RANGE)).distinct()
 
 
+def surplus_of(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Each different row whose number is not the same in both, and how many more ``new`` has (or less, below 0)."""
+    both = new.withColumn(_SURPLUS, F.lit(1)).unionByName(old.withColumn(_SURPLUS, F.lit(-1)))
+    return both.groupBy(*new.columns).agg(F.sum(_SURPLUS).alias(_SURPLUS)).where(F.col(_SURPLUS) != 0)
+
+
 def full_backup(spark: SparkSession, tables: dict[str, DataFrame], folder: str, columns: dict[str, str]) -> Backup:
     """Store all tables whole in a new folder."""
     backup = Backup(spark, folder, columns)
@@ -102,8 +111,10 @@ def backup_changes(tables: dict[str, DataFrame], before: Backup, folder: str) ->
         differ = backup.read(table, "differ")
         new, old = (backup.ranged(rows, table).join(differ, _RANGE, "left_semi").drop(_RANGE)
                     for rows in (tables[table], state(before, table)))
-        new.exceptAll(old).write.parquet(f"{folder}/{table}/added")
-        old.exceptAll(new).write.parquet(f"{folder}/{table}/removed")
+        surplus = surplus_of(new, old).persist(StorageLevel.DISK_ONLY)
+        for part, times in (("added", F.col(_SURPLUS)), ("removed", -F.col(_SURPLUS))):
+            repeated(surplus.where(times > 0), times).drop(_SURPLUS).write.parquet(f"{folder}/{table}/{part}")
+        surplus.unpersist()
         return (table, before.folder, True, backup.read(table, "added").count(),
                 backup.read(table, "removed").count())
 

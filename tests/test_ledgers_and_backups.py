@@ -252,3 +252,10 @@ def test_a_chain_restores_every_state_and_notices_damage(spark, tmp_path):
     victim.rename(tmp_path / "lost")
     with pytest.raises(backup_chain.DamagedBackup):
         backup_chain.restore(chain[2], str(tmp_path / "refused"))
+
+
+def test_two_states_are_compared_at_once(spark):
+    new = spark.createDataFrame([(1, "a"), (1, "a"), (1, "a"), (2, None), (3, "c")], "id int, name string")
+    old = spark.createDataFrame([(1, "a"), (2, None), (2, None), (3, "c"), (4, "d")], "id int, name string")
+    assert sorted((tuple(row) for row in backup_chain.surplus_of(new, old).collect()), key=lambda row: row[0]) == [
+        (1, "a", 2), (2, None, -1), (4, "d", -1)]

@@ -92,8 +92,16 @@ def test_more_stay_services_make_more_partitions(spark, skewed, monkeypatch):
     uses = Tables(spark, skewed).card_services
     dealt = partitions.dealt_by(uses, "registration_card_id")
     assert dealt.rdd.getNumPartitions() == uses.count() // 1_000 + 1 > 4
-    bill = billing.guest_bill(Tables(spark, skewed))
-    assert f"{uses.count() // 1_000 + 1}), REPARTITION_BY_NUM" in bill._jdf.queryExecution().toString()
+
+
+@pytest.mark.parametrize("bill", [
+    billing.guest_bill,
+])
+def test_bills_deal_stay_services_by_their_number(spark, skewed, monkeypatch, bill):
+    monkeypatch.setattr(partitions, "ROWS_TOGETHER", 1_000)
+    t = Tables(spark, skewed)
+    number = t.card_services.count() // 1_000 + 1
+    assert f"{number}), REPARTITION_BY_NUM" in bill(t)._jdf.queryExecution().toString()
 
 
 def test_keys_of_growing_tables_are_looked_up_without_sorting(spark, skewed, small_thresholds):

@@ -97,6 +97,7 @@ def test_more_stay_services_make_more_partitions(spark, skewed, monkeypatch):
 @pytest.mark.parametrize("bill", [
     billing.guest_bill,
     billing.guest_bill_per_card,
+    billing.guest_lifetime_spend,
 ])
 def test_bills_deal_stay_services_by_their_number(spark, skewed, monkeypatch, bill):
     monkeypatch.setattr(partitions, "ROWS_TOGETHER", 1_000)

@@ -99,6 +99,7 @@ def test_more_stay_services_make_more_partitions(spark, skewed, monkeypatch):
     billing.guest_bill_per_card,
     billing.guest_lifetime_spend,
     billing.monthly_stay_revenue,
+    catalog.reprice_then_bill,
 ])
 def test_bills_deal_stay_services_by_their_number(spark, skewed, monkeypatch, bill):
     monkeypatch.setattr(partitions, "ROWS_TOGETHER", 1_000)

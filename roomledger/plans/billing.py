@@ -75,8 +75,9 @@ def guest_bill(t: Tables, room_types: DataFrame | None = None) -> DataFrame:
     equally priced rooms on the same dates are charged once.  The rate is a
     grouping key but not an output column.
     """
-    grain = (priced_stays(t, room_types)
-             .groupBy(GUEST, "check_in_date", "check_out_date", "price_day")
+    keys = [GUEST, "check_in_date", "check_out_date", "price_day"]
+    grain = (dealt_by(priced_stays(t, room_types), *keys, table=t.registration_cards)
+             .groupBy(*keys)
              .agg(F.sum("services_total").alias("services")))
     billed = grain.join(guests_once(t.guests), GUEST)
     room_charge = nights("check_in_date", "check_out_date") * F.col("price_day")

@@ -108,6 +108,15 @@ def test_bills_deal_stay_services_by_their_number(spark, skewed, monkeypatch, bi
     assert f"{number}), REPARTITION_BY_NUM" in bill(t)._jdf.queryExecution().toString()
 
 
+@pytest.mark.parametrize("bill", [billing.guest_bill, billing.guest_lifetime_spend, catalog.reprice_then_bill])
+def test_bills_are_added_up_in_partitions_that_grow_with_the_stays(spark, skewed, monkeypatch, bill):
+    monkeypatch.setattr(partitions, "ROWS_TOGETHER", 100)
+    t = Tables(spark, skewed)
+    number = t.registration_cards.count() // 100 + 1
+    plan = bill(t)._jdf.queryExecution().executedPlan().toString()
+    assert any("price_day" in line and f"{number}), REPARTITION_BY_NUM" in line for line in plan.splitlines())
+
+
 def test_keys_of_growing_tables_are_looked_up_without_sorting(spark, skewed, small_thresholds):
     missing = checks.check_foreign_keys(Tables(spark, skewed))
     plan = missing._jdf.queryExecution().executedPlan().toString()

@@ -12,6 +12,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ END = 1                   # the id that ends every document
 ROW_GROUP_BYTES = 32 << 20
 PAGE_ROWS = 1_000
 TOGETHER = 4_000_000      # token ids that a task hands on at once
-_TEXT_BYTES = 1_000_000   # of texts that are encoded together
+_TEXT_BYTES = 4_000_000   # of texts that are encoded together
 _KEPT_WORDS = 1_000_000   # words whose ids a worker remembers, about 200 bytes each
 
 
@@ -36,26 +37,55 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def _kinds() -> bytes:
+    """Of each byte: 8 for white space, 1 for letters, 2 for digits and signs, 0 for what no cut may touch."""
+    kinds = np.zeros(256, np.uint8)
+    kinds[ord("!"): ord("~") + 1] = 2
+    for first, last in ("AZ", "az"):
+        kinds[ord(first): ord(last) + 1] = 1
+    kinds[ord("'")] = 0  # "'s" and the like have tokens of their own
+    kinds[list(b" \t\n\r\v\f")] = 8
+    return kinds.tobytes()
+
+
+_KINDS = _kinds()
+
+
 class Encoder:
     """Texts to token ids, as bytes of unsigned 32-bit integers.
 
     With ``spaces_drop``, for a tokenizer in which white space only separates, each
-    word is encoded once and its ids are remembered; the result is the same.
+    word is encoded once and its ids are remembered; the result is the same.  With
+    ``letters_apart``, for one that also lower-cases and never joins letters with
+    digits or signs, words are cut there, so that far fewer of them differ.
     """
 
-    def __init__(self, definition: str, spaces_drop: bool):
+    def __init__(self, definition: str, spaces_drop: bool, letters_apart: bool = False):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.spaces_drop = spaces_drop
+        self.letters_apart = letters_apart
         self.known: dict[bytes, bytes] = {}
 
     def learn(self, words: list[bytes]) -> None:
-        """Encode new words, all in one call, and remember the ids of each."""
-        found = self.tokenizer.encode([w.decode("utf-8", "replace") for w in words], is_pretokenized=True,
-                                      add_special_tokens=False)
-        ids = np.array(found.ids, "<u4").tobytes()
-        ends = 4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1))
-        self.known.update(zip(words, map(ids.__getitem__, map(slice, ends[:-1].tolist(), ends[1:].tolist())),
-                              strict=True))
+        """Encode new words and remember the ids of each."""
+        lower = [w.lower() if self.letters_apart and w.isalpha() else w for w in words]
+        missing = set(lower).difference(self.known)
+        # Letters a to z alone are as the model wants them, which saves most of the work.
+        plain = [w for w in missing if w.isalpha()] if self.letters_apart else []
+        found = [[token.id for token in self.model.tokenize(w.decode())] for w in plain]
+        self._keep(plain, [*chain.from_iterable(found)], np.cumsum([0, *map(len, found)]))
+        if others := [*missing.difference(plain)]:
+            found = self.tokenizer.encode([w.decode("utf-8", "replace") for w in others], is_pretokenized=True,
+                                          add_special_tokens=False)
+            self._keep(others, found.ids,
+                       np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(others) + 1)))
+        self.known.update(zip(words, map(self.known.__getitem__, lower), strict=True))
+
+    def _keep(self, words: list[bytes], ids: list[int], ends: np.ndarray) -> None:
+        data, ends = np.array(ids, "<u4").tobytes(), (4 * ends).tolist()
+        self.known.update(zip(words, map(data.__getitem__, map(slice, ends[:-1], ends[1:])), strict=True))
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         if not self.spaces_drop:
@@ -63,19 +93,39 @@ class Encoder:
                              "<u4").tobytes() for text in texts]
         if len(self.known) > _KEPT_WORDS:
             self.known.clear()
-        split = [text.split() for text in texts]
-        if new := list(set().union(*split).difference(self.known)):
-            self.learn(new)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        data = b" ".join([*texts, b""])
+        kinds = np.frombuffer(data.translate(_KINDS), np.uint8)
+        cut = kinds == 8  # each word keeps the white space after it
+        if self.letters_apart and not any(token in data for token in self.special):
+            cut[:-1] |= kinds[:-1] + kinds[1:] == 3
+        ends = np.flatnonzero(cut) + 1
+        words = pa.Array.from_buffers(pa.large_binary(), len(ends), [
+            None, pa.py_buffer(np.append(0, ends)), pa.py_buffer(data)]).dictionary_encode()
+        different = [w.strip() for w in words.dictionary.to_numpy(zero_copy_only=False)]
+        found = [*map(self.known.get, different)]
+        if new := [i for i, ids in enumerate(found) if ids is None]:
+            self.learn([different[i] for i in new])
+            for i in new:
+                found[i] = self.known[different[i]]
+        sizes = np.array([*map(len, found)], np.int64) // 4
+        ids, at = np.frombuffer(b"".join(found), "<u4"), words.indices.to_numpy()
+        counts = sizes[at]
+        after = np.append(0, np.cumsum(counts))
+        shifts = (np.cumsum(sizes) - sizes)[at] - after[:-1]
+        result = ids[np.arange(after[-1]) + np.repeat(shifts, counts)].tobytes()
+        text_ends = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        bounds = (4 * after[np.searchsorted(ends, text_ends, "right")]).tolist()
+        return [result[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str, spaces_drop: bool) -> Encoder:
+def _encoder(definition: str, spaces_drop: bool, letters_apart: bool) -> Encoder:
     """Kept between the tasks of a worker, with the words that it knows."""
-    return Encoder(definition, spaces_drop)
+    return Encoder(definition, spaces_drop, letters_apart)
 
 
-def encoded(docs: DataFrame, tokenizer_file: str, spaces_drop: bool, end: int = END) -> DataFrame:
+def encoded(docs: DataFrame, tokenizer_file: str, spaces_drop: bool, end: int = END,
+            letters_apart: bool = False) -> DataFrame:
     """(doc_id, begin, n_tokens, ids) of every row; ``begin`` counts the ids before it in its partition."""
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
@@ -88,7 +138,7 @@ def encoded(docs: DataFrame, tokenizer_file: str, spaces_drop: bool, end: int =
     last = np.array([end], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, begin = _encoder(definition.value, spaces_drop), 0
+        encode, begin = _encoder(definition.value, spaces_drop, letters_apart), 0
 
         def rows(keys: pa.Array, held: list[bytes]) -> pa.RecordBatch:
             nonlocal begin
@@ -129,7 +179,8 @@ def write_token_table(docs: DataFrame, folder: str, tokenizer_file: str | None =
         raise ValueError(f"no such encoding: {encoding}")
     spark = docs.sparkSession
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    (encoded(ordered, tokenizer_file or default_tokenizer(), spaces_drop)
+    # The default tokenizer lower-cases, and keeps letters apart from digits and signs.
+    (encoded(ordered, tokenizer_file or default_tokenizer(), spaces_drop, letters_apart=tokenizer_file is None)
      .withColumn("shard", F.spark_partition_id())
      .write.option("compression", "zstd")
      .option("parquet.writer.version", "PARQUET_2_0")  # which has delta encoding

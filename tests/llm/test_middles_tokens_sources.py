@@ -92,6 +92,19 @@ def test_token_table_holds_the_ids_of_the_library(spark, docs, tmp_path, file, s
     assert sums == {(s, zlib.crc32(np.array(ids, "<u4").tobytes())) for _, s, _, ids in expected}
 
 
+def test_words_cut_at_signs_keep_their_ids_and_are_learned_once():
+    with open(token_table.default_tokenizer(), encoding="utf-8") as file:
+        definition = file.read()
+    whole, cut = (token_table.Encoder(definition, apart, apart) for apart in (False, True))
+    # Made up for the test: signs, marks and special tokens where words are cut.
+    texts = [x.encode() for x in ("", " \n", "It's,'s (IT'S) a1b2", "W\u030a w\u030a a<\u0338b", "x<|endoftext|>y, z",
+                                  "\u00c9t\u00e9, \u0130-\u03a3.", "a\x1cb\x0bc\u2003d")]
+    assert [cut([text])[0] for text in texts] == [whole([text])[0] for text in texts] == cut(texts)
+    cut.known.clear()
+    cut([b"word, Word. (word) word"])
+    assert {w.lower() for w in cut.known if w.isalpha()} == {b"word"} and b"word," not in cut.known
+
+
 def test_token_files_can_be_read_in_part(spark, tmp_path):
     rows = spark.range(30_000).selectExpr("id doc_id", "concat_ws(' ', sequence(id, id + 20)) text")
     folder = str(tmp_path / "t")

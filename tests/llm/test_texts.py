@@ -173,6 +173,13 @@ def test_only_texts_in_clusters_are_dealt_out_again(spark):
     assert "LeftSemi" in members._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_shingles_that_are_rare_in_each_task_but_frequent_in_all_are_known(spark):
+    docs = spark.createDataFrame([(i, f"in all of these texts u{i} v{i} w{i}") for i in range(300)],
+                                 "doc_id long, text string").repartitionByRange(150, "doc_id")
+    frequent, _ = near_duplicates._order(near_duplicates._measure(docs))
+    assert frequent.tolist() == near_duplicates.shingle_set("in all of these texts").tolist()
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 120)] + [(7, 7)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))

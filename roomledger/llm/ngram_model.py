@@ -2,13 +2,13 @@
 
 The first level has every word of the training texts with its exact count, the
 second every pair and the third every triple.  A level lists under each context the
-words that follow it, with their discounted probabilities, quantised.  A word is
-searched among the successors of its context, and two such searches tell how many
-there are: what the discount frees is spread over all words as the level above has
-them.
+words that follow it, with their discounted probabilities, quantised.  Pointers tell
+where the successors of a context start, so a word is searched among them alone, and
+how many there are: what the discount frees is spread over all words as the level
+above has them.
 
-Levels are Elias-Fano tables, written in parts by Spark and mapped into memory by the
-scoring tasks.  The counts of a level tell in advance how the next one falls into even
+The words are an Elias-Fano table.  All levels are written in parts by Spark and mapped
+into memory by the scoring tasks.  The counts of a level tell in advance how the next one falls into even
 parts, so its n-grams are shuffled once, packed, and added up where they are written.
 """
 
@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.llm.shingles import distinct, shingle_sequence, words_of
+from roomledger.llm.shingles import shingle_sequence, words_of
 from roomledger.llm.succinct import Ranges, Table, by_part, pack, quantised, write_table
 from roomledger.llm.texts import fold_of
 
@@ -152,7 +152,7 @@ def fit(docs: DataFrame, part_tokens: int = PART_TOKENS) -> Model:
             return {"shares": shares, "shares_levels": shares_levels} | ({} if last else exact(contexts, times))
 
         ranges = _next_ranges(levels[-1], found, n_words)
-        level, found = write_table(_counted(docs, ranges, keys), ranges, f"ngram_model/{order}-grams", arrays, cuts)
+        level, found = write_table(_counted(docs, ranges, keys), ranges, f"ngram_model/{order}-grams", arrays, cuts, True)
         levels.append(level)
     return Model(levels, n_tokens, n_words)
 
@@ -179,9 +179,7 @@ def probabilities(model: Model, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
         at = np.flatnonzero(contexts >= 0)
         followers = np.ones(len(at), np.int64)  # right for contexts that occur once
         often = totals[at] > 1
-        edges = distinct(np.concatenate([contexts[at[often]], contexts[at[often]] + 1]))  # neighbours share one
-        smaller, first = level.smaller(edges), np.searchsorted(edges, contexts[at[often]])
-        followers[often] = smaller[np.minimum(first + 1, len(edges) - 1)] - smaller[first]
+        followers[often] = level.lengths(contexts[at[often]])
         chained[at] = shares[at] + DISCOUNT * followers * chained[at] / totals[at]
     return known, alone, chained
 

@@ -1,4 +1,4 @@
-"""Sorted tables of integers in Elias-Fano form, in files that tasks map into memory.
+"""Sorted tables of integers, in Elias-Fano form or as lists, in files that tasks map into memory.
 
 A table is written in parts, each by one task, and read where it lies: a lookup
 touches a few bytes, however large the table is.
@@ -97,6 +97,41 @@ def find(part: dict[str, np.ndarray], keys: np.ndarray) -> np.ndarray:
     return np.where(found, smaller, -1)
 
 
+def encode_lists(highs: np.ndarray, lows: np.ndarray) -> dict[str, np.ndarray]:
+    """The arrays of a part whose highs are nearly all there, from 0: the lows that each high has.
+
+    ``starts`` points at the first low of each high, and never falls; ``lower`` has the
+    last 16 bits of each low and ``upper`` the others.
+    """
+    upper = lows >> 16
+    return {"starts": np.append(0, np.cumsum(np.bincount(highs))).astype(np.min_scalar_type(len(highs))),
+            "lower": (lows & 0xFFFF).astype(np.uint16), "upper": upper.astype(np.min_scalar_type(int(upper.max())))}
+
+
+def find_in_lists(part: dict[str, np.ndarray], highs: np.ndarray, lows: np.ndarray) -> np.ndarray:
+    """Each (high, low) pair's place in the part, or -1."""
+    starts, lower, upper = part["starts"], part["lower"], part["upper"]
+    places = np.full(len(highs), -1, np.int64)
+
+    def low(at: np.ndarray) -> np.ndarray:
+        return lower[at] | upper[at].astype(np.int64) << 16
+
+    left = np.flatnonzero(highs < len(starts) - 1)
+    at = starts[highs[left]].astype(np.int64)
+    size = starts[highs[left] + 1] - at
+    left, at, size = (x[size > 0] for x in (left, at, size))
+    wanted = lows[left]
+    while len(left):  # halve what is left of each list, until one low is
+        if 2 * np.count_nonzero(one := size == 1) >= len(left):
+            found = low(at[one]) == wanted[one]
+            places[left[one][found]] = at[one][found]
+            left, at, wanted, size = (x[~one] for x in (left, at, wanted, size))
+        half = size >> 1
+        at += half * (low(at + half) <= wanted)
+        size -= half
+    return places
+
+
 def _save(uri: str, arrays: dict[str, np.ndarray]) -> None:
     system, path = fs.FileSystem.from_uri(uri)
     system.create_dir(path.rsplit("/", 1)[0], recursive=True)
@@ -144,14 +179,16 @@ class Ranges:
 
     def place(self, highs: np.ndarray, lows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The part of each key, and the key inside the part."""
+        owner = np.searchsorted(self.highs, highs, "right") - 1
+        before = np.flatnonzero((highs == self.highs[owner]) & (lows < self.lows[owner]))
         # Complex numbers are ordered by their first part and then by their second one.
-        owner = np.searchsorted(self.highs + 1j * self.lows, highs + 1j * lows, "right") - 1
+        owner[before] = np.searchsorted(self.highs + 1j * self.lows, highs[before] + 1j * lows[before], "right") - 1
         return owner.astype(np.int32), (highs - self.highs[owner]) * self.span + lows
 
 
 def by_part(owner: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each part that occurs, with the places where it does."""
-    order = np.argsort(owner, kind="stable")
+    order = np.argsort(owner.astype(np.min_scalar_type(int(owner.max(initial=0)))), kind="stable")  # quick on short numbers
     ends = np.append(np.flatnonzero(np.diff(owner[order], prepend=-1)), len(owner))
     for a, b in zip(ends[:-1], ends[1:], strict=True):
         yield int(owner[order[a]]), order[a:b]
@@ -184,8 +221,11 @@ class Table:
         for i, mine in by_part(owner):
             if self.files[i] is not None:
                 part = _open(self.files[i])
-                distinct, back = np.unique(keys[mine], return_inverse=True)
-                at = find(part, distinct)[back]
+                if "starts" in part:
+                    at = find_in_lists(part, highs[mine] - self.ranges.highs[i], lows[mine])
+                else:
+                    distinct, back = np.unique(keys[mine], return_inverse=True)
+                    at = find(part, distinct)[back]
                 mine, at = mine[at >= 0], at[at >= 0]
                 places[mine] = at + self.offsets[i]
                 for name, numbers in zip(names, found, strict=True):
@@ -201,12 +241,26 @@ class Table:
         return found
 
     def smaller(self, highs: np.ndarray) -> np.ndarray:
-        """How many entries of the whole table have a smaller high."""
-        owner, keys = self.ranges.place(highs, np.zeros_like(highs))
+        """How many entries of the whole table, one of lists, have a smaller high."""
+        owner, _ = self.ranges.place(highs, np.zeros_like(highs))
         counts = self.offsets[owner].copy()
         for i, mine in by_part(owner):
             if self.files[i] is not None:
-                counts[mine] += search(_open(self.files[i]), keys[mine])[0]
+                starts = _open(self.files[i])["starts"]
+                counts[mine] += starts[np.minimum(highs[mine] - self.ranges.highs[i], len(starts) - 1)]
+        return counts
+
+    def lengths(self, highs: np.ndarray) -> np.ndarray:
+        """How many entries each high has in the whole table, one of lists."""
+        counts = np.zeros(len(highs), np.int64)
+        for i, mine in by_part(np.searchsorted(self.ranges.highs, highs, "right") - 1):
+            if self.files[i] is not None:
+                starts = _open(self.files[i])["starts"]
+                at = highs[mine] - self.ranges.highs[i]
+                counts[mine] = starts[np.minimum(at + 1, len(starts) - 1)] - starts[np.minimum(at, len(starts) - 1)]
+        # A high that is cut has entries in several parts.
+        cut = np.flatnonzero(np.isin(highs, self.ranges.highs[self.ranges.lows > 0]))
+        counts[cut] = self.smaller(highs[cut] + 1) - self.smaller(highs[cut])
         return counts
 
 
@@ -229,9 +283,10 @@ def quantised(numbers: np.ndarray, most: int = 1 << 16) -> tuple[np.ndarray, np.
 
 def write_table(rows: DataFrame, ranges: Ranges, name: str,
                 arrays: Callable[[np.ndarray, np.ndarray], dict[str, np.ndarray]],
-                summary: Callable[[np.ndarray], bytes]) -> tuple[Table, dict[int, bytes]]:
+                summary: Callable[[np.ndarray], bytes], lists: bool = False) -> tuple[Table, dict[int, bytes]]:
     """Write (part, keys, times) rows, packed and keys ascending in each, as a table.
 
+    With ``lists``, for highs of which nearly all occur, each high points at its lows.
     Equal keys of a part add up their times.  ``arrays`` makes the numbers to store
     from the highs of the keys and their times; ``summary`` of the times comes back
     for each part.
@@ -245,8 +300,11 @@ def write_table(rows: DataFrame, ranges: Ranges, name: str,
         keys, times = keys[order], np.concatenate([unpack(x) for x in frame.times])[order]
         first = np.flatnonzero(np.diff(keys, prepend=-1))
         keys, times = keys[first], np.add.reduceat(times, first)
-        part = encode(keys, np.zeros(len(keys), np.int64))
-        del part["values"]
+        if lists:
+            part = encode_lists(*np.divmod(keys, ranges.span))
+        else:
+            part = encode(keys, np.zeros(len(keys), np.int64))
+            del part["values"]
         part |= arrays(ranges.highs[number] + keys // ranges.span, times)
         # A name of its own for each attempt: a repeated task never touches another's file.
         _save(uri := f"{folder}/{uuid.uuid4().hex}", part)

@@ -197,6 +197,18 @@ def test_succinct_tables_find_what_they_hold(size, most):
     assert (succinct.search(succinct.encode(keys, np.arange(len(keys))), asked)[0] == keys_below).all()
 
 
+@pytest.mark.parametrize("span", [3, 200_000])
+def test_lists_hold_the_lows_of_each_high(span):
+    rng = np.random.default_rng(span)
+    highs, lows = np.divmod(np.unique(rng.integers(0, 500 * span, 5_000)), span)
+    part = succinct.encode_lists(highs, lows)
+    places = {pair: i for i, pair in enumerate(zip(highs.tolist(), lows.tolist(), strict=True))}
+    asked = np.concatenate([highs, rng.integers(0, 600, 5_000)]), np.concatenate([lows, rng.integers(0, span, 5_000)])
+    assert succinct.find_in_lists(part, *asked).tolist() == [
+        places.get(pair, -1) for pair in zip(*(x.tolist() for x in asked), strict=True)]
+    assert np.diff(part["starts"]).tolist() == np.bincount(highs).tolist()
+
+
 @pytest.mark.parametrize("part_tokens", [2, 1_000])  # the first cuts frequent contexts in two
 def test_ngram_probabilities_equal_plain_counts_and_add_up_to_one(spark, part_tokens):
     texts = ["a b c a b d", "a b c", "b c e", "rare a", None]

find_references: read the tables twice and compare all values at once

Symptom: find_references read its tables three times and the list of their different values three times more, and copied each value once for every key it might belong to. The disk it needed came to about seven times the input.
Evidence: Over 0.11 GB of hotel tables it had read 66.5 million rows and shuffled 722 MB when it was stopped for using 0.73 GB of disk. Over 0.01 GB it read 7.0 million rows and shuffled 62 MB. One pass counted values by hash, a second one only estimated how many are different, and the join with the keys was dealt by key and value.
Fix: One pass now gives both figures, and also the lengths of the values, which rule out more column pairs. The values of the columns left are brought together once, and what each column shares with each key is counted there, without a join.
Effect: at 1 GB of input CPU 2540 -> 1229 s, shuffle 11.18 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 1.92 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 604 -> 571 MB; at 6 GB of input CPU 16355 -> 6144 s, shuffle 59.25 -> 17.17 GB, spill 31.83 -> 1.81 GB, read 26.55 -> 11.51 GB, longest task 76 -> 33 s, peak JVM execution memory of a task 1108 -> 1007 MB; with hot keys, at 1 GB of input CPU 2260 -> 1125 s, shuffle 11.06 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 1.93 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 638 -> 570 MB.

@@ -1,9 +1,10 @@
 """Find which columns refer to which key columns, from their values alone.
 
 Small sketches of all columns come first: how many values fall under each of a few
-thousand hashes.  A key without any value under a hash cannot match the values that
-another column has there, so most pairs of columns are ruled out for certain.  Only
-the columns of the other pairs are compared value by value.
+thousand hashes, and how long they are.  A key without any value of such a length under
+a hash cannot match the values that another column has there, so most pairs of columns
+are ruled out for certain.  Only the columns of the other pairs are compared value by
+value, all at once: rows with the same value are brought together a single time.
 """
 
 from __future__ import annotations
@@ -43,21 +44,55 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
+def sketches_of(cells: DataFrame) -> DataFrame:
+    """For each column and bucket of hashes: the number of values, their least hash and their lengths in bytes."""
+    hashed = cells.withColumn("hash", F.xxhash64("value")).withColumn("size", F.octet_length("value"))
+    return hashed.groupBy("kind", "name", F.pmod("hash", F.lit(BUCKETS)).alias("bucket")).agg(
+        F.count("*").alias("n"), F.min(F.shiftrightunsigned("hash", 32)).alias("least"),
+        F.min("size").alias("shortest"), F.max("size").alias("longest"))
+
+
+def sizes_of(sketches: DataFrame) -> DataFrame:
+    """(name, total, different): each column's number of values, and about how many of them are different.
+
+    The more different values a bucket has, the nearer to 0 is their least hash, however
+    often each value comes.  The estimate is off by 2% or so.
+    """
+    filled, least = F.count("*"), F.sum(F.col("least") / F.lit(2.0**32))
+    return sketches.groupBy("name").agg(
+        F.sum("n").alias("total"), (BUCKETS * filled / (least + BUCKETS - filled)).alias("different"))
+
+
 def possible_pairs(sketches: DataFrame, columns: DataFrame) -> DataFrame:
     """(name, key): the pairs of columns that the sketches do not rule out.
 
-    ``sketches`` has the number of values of each column by hash, and ``columns``
-    has each column's ``total`` and about how many ``different`` values it holds.
+    ``columns`` has each column's ``total`` and about how many ``different`` values it holds.
     """
     keys = columns.where(F.col("different") >= _SURE * F.col("total")).select(F.col("name").alias("key"))
-    held = sketches.select("kind", "bucket", F.col("name").alias("key")).join(keys, "key", "left_semi")
+    held = sketches.select("kind", "bucket", F.col("name").alias("key"), F.col("shortest").alias("from"),
+                           F.col("longest").alias("to")).join(keys, "key", "left_semi")
     table, key_table = (F.substring_index(c, _SEPARATOR, 1) for c in ("name", "key"))
-    met = sketches.join(held, ["kind", "bucket"]).where(table != key_table).groupBy("name", "key").agg(
+    alike = (F.col("shortest") <= F.col("to")) & (F.col("longest") >= F.col("from"))
+    met = sketches.join(held, ["kind", "bucket"]).where((table != key_table) & alike).groupBy("name", "key").agg(
         F.sum("n").alias("most"))
     return met.join(columns.select("name", "total"), "name").where(
         F.col("most") >= MATCH_SHARE * F.col("total")).select("name", "key")
 
 
+def shared_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """(name, key, n, common): what each column shares with each of ``keys``, and with itself.
+
+    ``values`` has one row for each column and different value, with its number ``n``.
+    ``n`` becomes the number of the column's values that occur in the key, ``common`` that
+    of the different ones.
+    """
+    # A value has one row a column here, so no value is crowded.
+    holders = F.collect_list(F.when(F.col("name").isin(*keys), F.col("name"))).over(Window.partitionBy("value"))
+    met = values.withColumn("keys", F.array_union(holders, F.array("name")))
+    return met.select("name", "n", F.explode("keys").alias("key")).groupBy("name", "key").agg(
+        F.sum("n").alias("n"), F.count("*").alias("common"))
+
+
 def find_references(t: Tables, tables: Sequence[str] = tuple(HOTEL_TABLES)) -> DataFrame:
     """One row for each column that refers to a key: both names, and the share of its values that match.
 
@@ -66,25 +101,21 @@ def find_references(t: Tables, tables: Sequence[str] = tuple(HOTEL_TABLES)) -> D
     """
     folder = new_run_dir(t.spark, "references")
     cells = _cells(t, {name: t[name].columns for name in tables})
-    # Counted apart: Spark would sort all values to estimate the different ones under each hash.
-    sketches = _written(cells.withColumn("bucket", F.pmod(F.xxhash64("value"), F.lit(BUCKETS))).groupBy(
-        "kind", "name", "bucket").agg(F.count("*").alias("n")), f"{folder}/sketches")
-    sizes = _written(cells.groupBy("kind", "name").agg(F.count("*").alias("total"), F.hll_sketch_estimate(
-        F.hll_sketch_agg("value", 8)).alias("different")), f"{folder}/columns")
+    sketches = _written(sketches_of(cells), f"{folder}/sketches")
+    sizes = _written(sizes_of(sketches), f"{folder}/columns")
     pairs = _written(possible_pairs(sketches, sizes), f"{folder}/pairs")
-    open_ = {row.name for row in pairs.select("name").union(pairs.select("key")).distinct().collect()}
-    left = {table: names for table in tables
-            if (names := [c for c in t[table].columns if f"{table}{_SEPARATOR}{c}" in open_])}
+    names, keys = ({row[0] for row in pairs.select(c).distinct().collect()} for c in ("name", "key"))
+    left = {table: open_ for table in tables
+            if (open_ := [c for c in t[table].columns if f"{table}{_SEPARATOR}{c}" in names | keys])}
     if not left:
         return t.spark.createDataFrame([], "table_name string, column_name string, key_table string, "
                                            "key_column string, matched double")
-    values = _written(_cells(t, left).groupBy("kind", "name", "value").agg(F.count("*").alias("n")), f"{folder}/values")
-    columns = values.groupBy("name").agg(F.sum("n").alias("total"), F.count("*").alias("different")).withColumn(
-        "is_key", F.col("different") >= KEY_SHARE * F.col("total"))
-    # Each value has one row a column here, so no value is crowded.
-    found = values.join(pairs, "name").join(
-        values.select(F.col("name").alias("key"), "value"), ["key", "value"]).groupBy("name", "key").agg(
-        F.sum("n").alias("n"), F.count("*").alias("common"))
+    values = _cells(t, left).groupBy("name", "value").agg(F.count("*").alias("n"))
+    shared = _written(shared_values(values, sorted(keys)), f"{folder}/shared")
+    columns = shared.where("name = key").select(
+        "name", F.col("n").alias("total"), F.col("common").alias("different"),
+        (F.col("common") >= KEY_SHARE * F.col("n")).alias("is_key"))
+    found = shared.join(pairs, ["name", "key"])
     matches = found.join(columns.where("not is_key"), "name").join(
         columns.where("is_key").select(F.col("name").alias("key"), F.col("different").alias("key_size")), "key").where(
         F.col("n") >= MATCH_SHARE * F.col("total")).select(

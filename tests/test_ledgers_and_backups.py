@@ -218,6 +218,50 @@ def test_declared_references_are_found_on_clean_tables(spark, tmp_path):
     assert {tuple(r[:4]) for r in found.collect()} == set(FOREIGN_KEYS)
 
 
+def test_odd_columns_are_compared_as_plainly(spark, tmp_path):
+    ids = [(i, str(i), f"Name {i}") for i in range(300)]
+    frames = {
+        "a": spark.createDataFrame(
+            ids + ids[:20] + [(None, None, None), (None, " ", "")], "id long, code string, name string"),
+        "b": spark.createDataFrame(
+            [(i % 90, f"{i % 70}  ", f"NAME {i % 50} ", None) for i in range(400)] + [(None, "", " ", None)] * 2,
+            "id long, code string, name string, none string"),
+        "c": spark.createDataFrame([], "id long, name string")}
+    t = Tables(spark, str(tmp_path)).replace(**frames)
+    found = set(rows_of(references.find_references(t, ("a", "b", "c"))))
+    assert found == _plain_references(frames) and len(found) == 3
+    assert references.find_references(t, ("b", "c")).collect() == []
+
+
+def test_sketches_tell_sizes_and_lengths(spark):
+    sizes = {"a.few": (10, 500), "b.some": (3_000, 7), "c.many": (60_000, 2)}  # different values, repeats of each
+    cells = None
+    for name, (different, repeats) in sizes.items():
+        rows = spark.range(different * repeats).selectExpr(
+            "'string' kind", f"'{name}' name", f"concat('{name[0] * 9}', id % {different}) value")
+        cells = rows if cells is None else cells.union(rows)
+    short, long = (spark.range(n).selectExpr("'string' kind", f"'{name}' name", f"{value} value") for n, name, value in (
+        (20_000, "d.short", "lpad(id % 500, 3, '0')"), (90_000, "e.long", "lpad(id, 12, '0')")))
+    sketches = references.sketches_of(cells.union(short).union(long)).cache()
+    found = {r.name: r for r in references.sizes_of(sketches).collect()}
+    for name, (different, repeats) in sizes.items():
+        assert found[name].total == different * repeats
+        assert abs(found[name].different - different) < 0.06 * different
+    pairs = references.possible_pairs(sketches, references.sizes_of(sketches))
+    assert "d.short" not in {r.name for r in pairs.collect()}
+
+
+def test_shared_values_are_found_without_joining_columns(spark):
+    values = spark.createDataFrame(
+        [("a.id", "1", 1), ("a.id", "2", 1), ("b.a_id", "1", 5), ("b.a_id", "3", 2), ("c.id", "3", 1), ("d.x", "9", 4)],
+        "name string, value string, n long")
+    shared = references.shared_values(values, ["a.id", "c.id"])
+    assert {tuple(r) for r in shared.collect()} == {
+        ("a.id", "a.id", 2, 2), ("b.a_id", "b.a_id", 7, 2), ("b.a_id", "a.id", 5, 1), ("b.a_id", "c.id", 2, 1),
+        ("c.id", "c.id", 1, 1), ("d.x", "d.x", 4, 1)}
+    assert "Join" not in shared._jdf.queryExecution().executedPlan().toString()
+
+
 # --- backup chains ------------------------------------------------------------------------
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])

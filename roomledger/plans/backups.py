@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,9 +43,16 @@ def backup_report(t: Tables, folder: str, day: dt.date = dt.date(2025, 1, 1)) ->
     whether the restored table equals the current one.
     """
     first = backup_chain.full_backup(t.spark, state_before(t, day), f"{folder}/full", RANGE_COLUMNS)
-    second = backup_chain.backup_changes(state_after_changes(t), first, f"{folder}/changes")
-    restored, records = backup_chain.restore(second, f"{folder}/restored"), second.manifest()
-    rows = [(name, restored[name].count(), records[name].rows_added, records[name].rows_removed, True)
-            for name in HOTEL_TABLES]  # restore() refuses tables that differ
+    current = state_after_changes(t)
+    # Small tables made from large ones: computed once, though a backup reads a changed table twice.
+    made = [name for name in current if current[name] is not t[name]]
+    current |= {name: current[name].persist(StorageLevel.DISK_ONLY) for name in made}
+    second = backup_chain.backup_changes(current, first, f"{folder}/changes")
+    for name in made:
+        current[name].unpersist()
+    backup_chain.restore(second, f"{folder}/restored")  # refuses tables that differ from what was backed up
+    records = second.manifest()
+    rows = [(name, second.row_count(name), records[name].rows_added, records[name].rows_removed, True)
+            for name in HOTEL_TABLES]
     return t.spark.createDataFrame(
         rows, "table_name string, row_count bigint, rows_added bigint, rows_removed bigint, restored boolean")

@@ -62,6 +62,10 @@ class Backup:
         """The row count and content hash of each range."""
         return self.ranged(rows, table).groupBy(_RANGE).agg(*content_measures(rows))
 
+    def row_count(self, table: str) -> int:
+        """The table's number of rows when it was backed up."""
+        return self.read(table, "ranges").agg(F.sum("row_count")).first()[0] or 0
+
 
 def _range_of(column: Column, kind: str) -> Column:
     """Months for days and times, 4096 neighbouring numbers, or two first letters; empty text for null."""
@@ -74,17 +78,17 @@ def _range_of(column: Column, kind: str) -> Column:
     return F.coalesce(name, F.lit(""))
 
 
-def differing_ranges(one: DataFrame, other: DataFrame) -> DataFrame:
-    """The names of the ranges that are not the same in both."""
-    return one.exceptAll(other).select(_RANGE).union(other.exceptAll(one).select(_RANGE)).distinct()
-
-
 def surplus_of(new: DataFrame, old: DataFrame) -> DataFrame:
     """Each different row whose number is not the same in both, and how many more ``new`` has (or less, below 0)."""
     both = new.withColumn(_SURPLUS, F.lit(1)).unionByName(old.withColumn(_SURPLUS, F.lit(-1)))
     return both.groupBy(*new.columns).agg(F.sum(_SURPLUS).alias(_SURPLUS)).where(F.col(_SURPLUS) != 0)
 
 
+def differing_ranges(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The names of the ranges that are not the same in both; each side is computed once."""
+    return surplus_of(one, other).select(_RANGE).distinct()
+
+
 def full_backup(spark: SparkSession, tables: dict[str, DataFrame], folder: str, columns: dict[str, str]) -> Backup:
     """Store all tables whole in a new folder."""
     backup = Backup(spark, folder, columns)
@@ -100,7 +104,7 @@ def full_backup(spark: SparkSession, tables: dict[str, DataFrame], folder: str,
 
 def backup_changes(tables: dict[str, DataFrame], before: Backup, folder: str) -> Backup:
     """Store in a new folder only what makes the tables differ from the backup ``before``."""
-    backup = Backup(before.spark, folder, before.columns)
+    backup, chain = Backup(before.spark, folder, before.columns), chain_of(before)
 
     def store(table: str) -> tuple:
         backup.measured(tables[table], table).write.parquet(f"{folder}/{table}/ranges")
@@ -110,37 +114,48 @@ def backup_changes(tables: dict[str, DataFrame], before: Backup, folder: str) ->
         differ.write.parquet(f"{folder}/{table}/differ")
         differ = backup.read(table, "differ")
         new, old = (backup.ranged(rows, table).join(differ, _RANGE, "left_semi").drop(_RANGE)
-                    for rows in (tables[table], state(before, table)))
+                    for rows in (tables[table], state(chain, table)))
         surplus = surplus_of(new, old).persist(StorageLevel.DISK_ONLY)
-        for part, times in (("added", F.col(_SURPLUS)), ("removed", -F.col(_SURPLUS))):
+        parts = {"added": F.col(_SURPLUS), "removed": -F.col(_SURPLUS)}
+        counts = surplus.agg(*(F.coalesce(F.sum(F.greatest(times, F.lit(0))), F.lit(0)) for times in parts.values()))
+        rows_added, rows_removed = counts.first()
+        for part, times in parts.items():
             repeated(surplus.where(times > 0), times).drop(_SURPLUS).write.parquet(f"{folder}/{table}/{part}")
         surplus.unpersist()
-        return (table, before.folder, True, backup.read(table, "added").count(),
-                backup.read(table, "removed").count())
+        return table, before.folder, True, rows_added, rows_removed
 
     backup.finish([*run_concurrently({name: lambda name=name: store(name) for name in tables}).values()])
     return backup
 
 
-def state(backup: Backup, table: str) -> DataFrame:
+def chain_of(backup: Backup) -> list[tuple[Backup, dict]]:
+    """The full backup, then each later one up to ``backup``, with their manifests."""
+    records = backup.manifest()
+    before = next((record.before for record in records.values()), None)
+    earlier = [] if before is None else chain_of(Backup(backup.spark, before, backup.columns))
+    return [*earlier, (backup, records)]
+
+
+def state(chain: list[tuple[Backup, dict]], table: str) -> DataFrame:
     """The rows of a table as they were backed up, from the whole chain; not verified."""
-    record = backup.manifest()[table]
-    if record.before is None:
-        return backup.read(table, "rows")
-    rows = state(Backup(backup.spark, record.before, backup.columns), table)
-    if not record.changed:
-        return rows
-    ranged, differ = backup.ranged(rows, table), backup.read(table, "differ")
-    kept = ranged.join(differ, _RANGE, "left_anti").drop(_RANGE)
-    changed = ranged.join(differ, _RANGE, "left_semi").drop(_RANGE)
-    return kept.unionByName(changed.exceptAll(backup.read(table, "removed"))).unionByName(backup.read(table, "added"))
+    rows = chain[0][0].read(table, "rows")
+    for backup, records in chain[1:]:
+        if not records[table].changed:
+            continue
+        differ, removed, added = (backup.read(table, part) for part in ("differ", "removed", "added"))
+        if records[table].rows_removed:  # else the rows before stay as they are, and are read once
+            ranged = backup.ranged(rows, table)
+            kept = ranged.join(differ, _RANGE, "left_anti").drop(_RANGE)
+            rows = kept.unionByName(ranged.join(differ, _RANGE, "left_semi").drop(_RANGE).exceptAll(removed))
+        rows = rows.unionByName(added)
+    return rows
 
 
 def restore(backup: Backup, folder: str) -> dict[str, DataFrame]:
     """Write all tables of a backup to a new folder; refuse if one is not what was backed up."""
     def one(table: str) -> DataFrame:
         try:
-            state(backup, table).write.mode("errorifexists").parquet(f"{folder}/{table}")
+            state(chain, table).write.mode("errorifexists").parquet(f"{folder}/{table}")
             rows = backup.spark.read.parquet(f"{folder}/{table}")
             sound = differing_ranges(backup.measured(rows, table), backup.read(table, "ranges")).isEmpty()
         except Exception as error:  # a lost file, or one that cannot be read
@@ -149,4 +164,8 @@ def restore(backup: Backup, folder: str) -> dict[str, DataFrame]:
             raise DamagedBackup(f"{table} is not what was backed up in {backup.folder}")
         return rows
 
-    return run_concurrently({name: lambda name=name: one(name) for name in backup.manifest()})
+    try:
+        chain = chain_of(backup)
+    except Exception as error:
+        raise DamagedBackup(f"{backup.folder}, or a backup before it, has no manifest") from error
+    return run_concurrently({name: lambda name=name: one(name) for name in chain[-1][1]})

@@ -303,3 +303,30 @@ def test_two_states_are_compared_at_once(spark):
     old = spark.createDataFrame([(1, "a"), (2, None), (2, None), (3, "c"), (4, "d")], "id int, name string")
     assert sorted((tuple(row) for row in backup_chain.surplus_of(new, old).collect()), key=lambda row: row[0]) == [
         (1, "a", 2), (2, None, -1), (4, "d", -1)]
+
+
+def test_ranges_of_two_states_are_each_computed_once(spark):
+    kind = "_range string, row_count long, h1 string, h2 string"
+    one = spark.createDataFrame([("", 2, "1", "1"), ("a", 1, "5", "5"), ("b", 1, "7", "7")], kind)
+    other = spark.createDataFrame([("", 2, "1", "1"), ("a", 1, "6", "6"), ("c", 1, "7", "7")], kind)
+    differ = backup_chain.differing_ranges(one, other)
+    assert sorted(r[0] for r in differ.collect()) == ["a", "b", "c"]
+    assert differ._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 2
+
+
+def test_rows_before_are_read_once_if_none_was_removed(spark, tmp_path):
+    def table(rows):
+        return {"t": spark.createDataFrame(rows, "id long, name string")}
+
+    rows = [(i, "x") for i in range(50)] + [(None, None)] * 2 + [(7, "")] * 3
+    first = backup_chain.full_backup(spark, table(rows), str(tmp_path / "0"), {})
+    second = backup_chain.backup_changes(table(rows + [(7, ""), (9_000, None)]), first, str(tmp_path / "1"))
+    record = second.manifest()["t"]
+    assert (record.rows_added, record.rows_removed, second.row_count("t")) == (2, 0, 57)
+    plan = backup_chain.state(backup_chain.chain_of(second), "t")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 2 and "Join" not in plan
+    assert rows_of(backup_chain.restore(second, str(tmp_path / "2"))["t"]) == rows_of(
+        table(rows + [(7, ""), (9_000, None)])["t"])
+    (tmp_path / "1" / "t" / "removed").rename(tmp_path / "lost")
+    with pytest.raises(backup_chain.DamagedBackup):
+        backup_chain.restore(second, str(tmp_path / "refused"))

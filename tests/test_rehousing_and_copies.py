@@ -5,13 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import random
 from collections import defaultdict
+from hashlib import shake_256
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from roomledger import jobs
-from roomledger.functions.disguise import disguised_number, disguised_text
+from roomledger.functions import disguise
+from roomledger.functions.disguise import disguised_number, disguised_numbers, disguised_text, disguised_texts
 from roomledger.plans import checks, rehousing, shareable
 from roomledger.sources.tables import Tables
 
@@ -118,6 +120,24 @@ def test_every_short_value_gets_another_of_its_own():
         assert abs(disguised_number(number, KEY)) < 2**31
 
 
+def test_the_same_key_gives_the_same_copy_however_values_are_grouped():
+    texts = {"89001234567": "89284761459", "Anna.K@mail.ru ": "Qksx.B@vqkq.op ", "Ёлкина-Смит": "Рчфтсф-Скаб",
+             "ab12": "ga95", "": "", "?!": "?!"}  # made up for the test
+    numbers = {4510: 5099, 123456: 988235, -7: -3, 0: 0, 2147483647: 1129349945}
+    for values, together, alone in ((texts, disguised_texts, disguised_text),
+                                    (numbers, disguised_numbers, disguised_number)):
+        assert together([*values, *values], KEY) == [*values.values()] * 2
+        assert [alone(v, KEY) for v in values] == [*values.values()]
+        assert together([], KEY) == []
+
+
+def test_halves_that_come_often_are_hashed_once(monkeypatch):
+    hashed = []
+    monkeypatch.setattr(disguise, "shake_256", lambda seed: hashed.append(seed) or shake_256(seed))
+    disguised_numbers([*range(1_000, 10_000)], KEY)
+    assert len(hashed) == len(set(hashed)) <= disguise.ROUNDS * 100  # there are 100 halves of two digits
+
+
 def _violations(t):
     return [sorted(job(t).groupBy(*by).count().collect()) for job, by in (
         (checks.check_phones, ["table_name"]), (checks.check_contact_info, []), (checks.validate_emails, ["is_valid"]),
